@@ -41,3 +41,13 @@ def grid_cell(degrees: Column | str, cells_per_degree: int = 100) -> Column:
     """
     exact = _col(degrees).cast("decimal(20,10)")
     return F.floor(exact * F.lit(cells_per_degree)).cast("int")
+
+
+def haversine_km_duckdb_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The same distance as DuckDB SQL text over the four named columns (for reference queries)."""
+    a = (
+        f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
+    )
+    capped = f"(CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END)"
+    return f"(6371.0 * 2 * atan2(sqrt({capped}), sqrt(1 - {capped})))"

@@ -79,3 +79,15 @@ def is_firearm(weapon_code: Column | str) -> Column:
 
 def is_arrest(status: Column | str) -> Column:
     return F.coalesce(_col(status).isin(*ARREST_STATUSES), F.lit(False))
+
+
+def descent_label_duckdb_sql(code: str) -> str:
+    """The descent decoding as DuckDB SQL text (for reference queries)."""
+    branches = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DESCENT_LABELS.items())
+    return f"(CASE {code} {branches} ELSE {code} END)"
+
+
+def day_part_duckdb_sql(t: str) -> str:
+    """The day-part rule as DuckDB SQL text (for reference queries)."""
+    branches = " ".join(f"WHEN {t} >= {lo} AND {t} < {hi} THEN '{name}'" for name, lo, hi in DAY_PARTS)
+    return f"(CASE WHEN {t} IS NULL THEN NULL {branches} ELSE '{NIGHT}' END)"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.geo import grid_cell, is_located
 from beatlens.functions.labels import descent_label, is_arrest
+from beatlens.functions.labels import descent_label_duckdb_sql
 from beatlens.functions.parsing import (
     DECIMAL_SHAPE,
     INTEGER_SHAPE,
@@ -19,6 +20,7 @@ from beatlens.functions.parsing import (
 )
 from beatlens.operators.ranking import top_k_with_ties
 from beatlens.sources.exports import PARSED_COLUMNS, REPORT_COLUMNS, TYPED_INCIDENT_SCHEMA, type_reports
+from beatlens.sources.duckdb_views import LOCATED_DUCKDB, with_typed_tables
 
 
 def key_uniqueness(df: DataFrame, keys: Sequence[str] = ("dr_no",)) -> DataFrame:
@@ -297,3 +299,139 @@ def approx_victim_age_median(incidents: DataFrame, accuracy: int = 10_000) -> Da
             F.percentile_approx("victim_age", 0.5, accuracy).cast("int").alias("median_age"),
         )
     )
+
+
+# --- DuckDB reference SQL over views of the raw tables (compared with the plans above in the tests) ---
+
+_DATE_SHAPE_DUCKDB = "'[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)'"
+
+
+def _unparsed_duckdb(c: str) -> str:
+    """DuckDB predicate: the raw text is present but does not parse."""
+    if c in ("date_rptd", "date_occ"):
+        ok = f"(regexp_full_match({c}, {_DATE_SHAPE_DUCKDB}) AND try_strptime({c}, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL)"
+    elif c in ("lat", "lon"):
+        ok = f"(regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') AND TRY_CAST({c} AS DOUBLE) IS NOT NULL)"
+    else:
+        ok = f"(regexp_full_match({c}, '-?[0-9]+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL)"
+    return f"({c} IS NOT NULL AND NOT {ok})"
+
+
+KEY_UNIQUENESS_DUCKDB_SQL = with_typed_tables("""
+SELECT count(*) AS row_count, count(DISTINCT ROW(dr_no)) AS distinct_count,
+       count(*) = count(DISTINCT ROW(dr_no)) AS is_unique
+FROM raw_reports
+""")
+
+INCIDENT_PROFILE_DUCKDB_SQL = with_typed_tables(
+    "SELECT c.column_name, c.data_type, t.row_count FROM (VALUES "
+    + ", ".join(f"('{n}', '{t}')" for n, t in TYPED_INCIDENT_SCHEMA)
+    + ") AS c(column_name, data_type), (SELECT count(*) AS row_count FROM typed_incidents) AS t"
+)
+
+VALIDATION_SUMMARY_DUCKDB_SQL = with_typed_tables(
+    " UNION ALL ".join(
+        f"SELECT export, '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+        f"count(*) FILTER (WHERE {_unparsed_duckdb(c)}) AS unparsed_rows FROM raw_reports GROUP BY export"
+        for c in PARSED_COLUMNS
+    )
+)
+
+QUARANTINE_BAD_ROWS_DUCKDB_SQL = with_typed_tables(
+    "SELECT dr_no AS incident_id, export, failed_columns FROM (SELECT dr_no, export, list_filter(["
+    + ", ".join(f"CASE WHEN {_unparsed_duckdb(c)} THEN '{c}' END" for c in PARSED_COLUMNS)
+    + "], lambda x: x IS NOT NULL) AS failed_columns FROM raw_reports) WHERE len(failed_columns) > 0"
+)
+
+DUPLICATE_REPORT_IDS_DUCKDB_SQL = with_typed_tables(
+    "SELECT dr_no AS incident_id, count(*) AS row_count, count(DISTINCT ROW("
+    + ", ".join(REPORT_COLUMNS)
+    + ")) AS distinct_versions, CAST(count(DISTINCT export) AS INTEGER) AS export_count "
+    "FROM raw_reports GROUP BY dr_no HAVING count(*) > 1"
+)
+
+EXACT_DUPLICATE_REMOVAL_DUCKDB_SQL = with_typed_tables("""
+SELECT * FROM typed_incidents WHERE FALSE
+""").replace("SELECT 'hist' AS export, * FROM crimes_hist", "SELECT DISTINCT 'hist' AS export, * FROM crimes_hist").replace(
+    "SELECT 'recent' AS export, * FROM crimes_recent", "SELECT DISTINCT 'recent' AS export, * FROM crimes_recent"
+).replace("SELECT * FROM typed_incidents WHERE FALSE", "SELECT * FROM typed_incidents")
+
+EXPORT_OVERLAP_IDS_DUCKDB_SQL = with_typed_tables("""
+SELECT h.dr_no AS incident_id, h.n AS hist_rows, r.n AS recent_rows
+FROM (SELECT dr_no, count(*) AS n FROM crimes_hist GROUP BY 1) h
+JOIN (SELECT dr_no, count(*) AS n FROM crimes_recent GROUP BY 1) r ON h.dr_no = r.dr_no
+""")
+
+AREA_NAME_CONFLICTS_DUCKDB_SQL = with_typed_tables("""
+SELECT area_id, count(DISTINCT area_name) AS name_count, count(*) AS report_count
+FROM (SELECT CASE WHEN regexp_full_match(area, '-?[0-9]+') THEN TRY_CAST(area AS INTEGER) END AS area_id, area_name
+      FROM raw_reports)
+WHERE area_id IS NOT NULL AND area_name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT area_name) > 1
+""")
+
+STATUS_OUTCOMES_BY_AREA_DUCKDB_SQL = with_typed_tables("""
+SELECT area_id, count(*) AS report_count, count(*) FILTER (WHERE status IN ('AA', 'JA')) AS arrest_count,
+       count(*) FILTER (WHERE status IN ('AA', 'JA')) / count(*) AS arrest_share
+FROM (SELECT CASE WHEN regexp_full_match(area, '-?[0-9]+') THEN TRY_CAST(area AS INTEGER) END AS area_id, status
+      FROM raw_reports)
+GROUP BY 1
+""")
+
+MOCODE_FREQUENCY_DUCKDB_SQL = with_typed_tables(r"""
+SELECT mocode, count(*) AS report_rows
+FROM (SELECT unnest(list_distinct(list_filter(regexp_split_to_array(mocodes, '\s+'), lambda x: x <> ''))) AS mocode
+      FROM raw_reports WHERE mocodes IS NOT NULL)
+GROUP BY 1 ORDER BY report_rows DESC, mocode
+""")
+
+VICTIM_SEX_DESCENT_CUBE_DUCKDB_SQL = with_typed_tables("""
+SELECT CASE grouping(vict_sex, vict_descent) WHEN 0 THEN 'both' WHEN 1 THEN 'sex' WHEN 2 THEN 'descent' ELSE 'all' END
+         AS grouping,
+       vict_sex, vict_descent, count(*) AS report_count
+FROM raw_reports GROUP BY CUBE (vict_sex, vict_descent)
+""")
+
+GEOCODE_COVERAGE_DUCKDB_SQL = with_typed_tables(f"""
+SELECT export, CAST(year(occurred_on) AS INTEGER) AS year, count(*) AS incident_count,
+       count(*) FILTER (WHERE {LOCATED_DUCKDB}) AS located_count,
+       count(*) FILTER (WHERE {LOCATED_DUCKDB}
+                        AND EXISTS (SELECT 1 FROM typed_geocodes g WHERE g.lat = i.lat AND g.lon = i.lon))
+         AS geocoded_count
+FROM typed_incidents i GROUP BY 1, 2
+""")
+
+INCIDENTS_WITHOUT_STATION_DUCKDB_SQL = with_typed_tables("""
+SELECT area_id, count(*) AS incident_count FROM typed_incidents i
+WHERE NOT EXISTS (SELECT 1 FROM typed_stations s WHERE s.prec = i.area_id)
+GROUP BY 1
+""")
+
+VICTIM_DESCENT_BY_AREA_DUCKDB_SQL = with_typed_tables(f"""
+SELECT area_id, {descent_label_duckdb_sql("descent_code")} AS victim_descent, count(*) AS victim_count
+FROM typed_incidents WHERE descent_code IS NOT NULL GROUP BY 1, 2
+""")
+
+DESCENT_LABELS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT incident_id, descent_code, {descent_label_duckdb_sql("descent_code")} AS victim_descent FROM typed_incidents
+""")
+
+TOP_PREMISES_DUCKDB_SQL = with_typed_tables("""
+SELECT premise, report_count, CAST(premise_rank AS INTEGER) AS premise_rank FROM (
+  SELECT premise, count(*) AS report_count, rank() OVER (ORDER BY count(*) DESC) AS premise_rank
+  FROM typed_incidents WHERE premise IS NOT NULL GROUP BY premise
+) WHERE premise_rank <= 10 ORDER BY report_count DESC, premise
+""")
+
+BUSIEST_LOCATIONS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT lat, lon, report_count, CAST(location_rank AS INTEGER) AS location_rank FROM (
+  SELECT lat, lon, count(*) AS report_count, rank() OVER (ORDER BY count(*) DESC) AS location_rank
+  FROM typed_incidents WHERE {LOCATED_DUCKDB} GROUP BY lat, lon
+) WHERE location_rank <= 20 ORDER BY report_count DESC, lat, lon
+""")
+
+GRID_CELL_COUNTS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT CAST(floor(CAST(lat AS DECIMAL(20, 10)) * 100) AS INTEGER) AS cell_lat,
+       CAST(floor(CAST(lon AS DECIMAL(20, 10)) * 100) AS INTEGER) AS cell_lon, count(*) AS incident_count
+FROM typed_incidents WHERE {LOCATED_DUCKDB} GROUP BY 1, 2
+""")

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatlens.functions.labels import age_band, is_firearm
+from beatlens.functions.labels import AGE_BANDS, OLDEST_BAND, UNKNOWN_AGE, age_band, is_firearm
+from beatlens.functions.parsing import parse_report_date
 from beatlens.operators.ranking import top_k_with_ties
+from beatlens.sources.duckdb_views import with_typed_tables
 
 PIVOT_YEARS = tuple(range(2010, 2025))
 
@@ -32,10 +34,6 @@ ORDER BY year, crime_total DESC, month
 """
 
 
-def with_year(incidents: DataFrame, date_col: str = "occurred_on") -> DataFrame:
-    return incidents.withColumn("year", F.year(date_col))
-
-
 def top_months(incidents: DataFrame, k: int = 3) -> DataFrame:
     """Months ranked within each year by crime count, rank <= k with ties kept (NULL dates: one group)."""
     monthly = incidents.groupBy(
@@ -158,8 +156,6 @@ def weapon_share_by_year(incidents: DataFrame) -> DataFrame:
 
 def top_crime_types_per_year(raw_reports: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent crime descriptions per occurrence year, dense ranks so ties never leave gaps."""
-    from beatlens.functions.parsing import parse_report_date
-
     counts = (
         raw_reports.select(F.year(parse_report_date("date_occ")).alias("year"), "crm_cd_desc")
         .where(F.col("year").isNotNull() & F.col("crm_cd_desc").isNotNull())
@@ -167,3 +163,101 @@ def top_crime_types_per_year(raw_reports: DataFrame, k: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("report_count"))
     )
     return top_k_with_ties(counts, [F.desc("report_count")], k, "crime_rank", partition_by=["year"], dense=True)
+
+
+# --- DuckDB reference SQL over views of the raw tables (compared with the plans above in the tests) ---
+
+
+_AGE_BAND_DUCKDB = (
+    f"CASE WHEN victim_age IS NULL OR victim_age <= 0 THEN '{UNKNOWN_AGE}' "
+    + " ".join(f"WHEN victim_age BETWEEN {lo} AND {hi} THEN '{name}'" for name, lo, hi in AGE_BANDS)
+    + f" ELSE '{OLDEST_BAND}' END"
+)
+
+TOP_MONTHS_DUCKDB_SQL = with_typed_tables("""
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, crime_total,
+       CAST(month_rank AS INTEGER) AS month_rank
+FROM (
+  SELECT year, month, crime_total, rank() OVER (PARTITION BY year ORDER BY crime_total DESC) AS month_rank
+  FROM (SELECT year(occurred_on) AS year, month(occurred_on) AS month, count(*) AS crime_total
+        FROM typed_incidents GROUP BY 1, 2)
+)
+WHERE month_rank <= 3
+ORDER BY year NULLS FIRST, crime_total DESC, month NULLS FIRST
+""")
+
+DAILY_COUNTS_FILLED_DUCKDB_SQL = with_typed_tables("""
+SELECT CAST(d.day AS DATE) AS day, COALESCE(c.n, 0) AS incident_count
+FROM (SELECT unnest(generate_series(CAST(min(occurred_on) AS TIMESTAMP), CAST(max(occurred_on) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS day
+      FROM typed_incidents) AS d
+LEFT JOIN (SELECT occurred_on AS day, count(*) AS n FROM typed_incidents
+           WHERE occurred_on IS NOT NULL GROUP BY 1) AS c
+  ON CAST(d.day AS DATE) = c.day
+ORDER BY 1
+""")
+
+MONTHLY_COUNTS_BY_AREA_DUCKDB_SQL = with_typed_tables("""
+SELECT area_id, CAST(year(occurred_on) AS INTEGER) AS year, CAST(month(occurred_on) AS INTEGER) AS month,
+       count(*) AS incident_count
+FROM typed_incidents GROUP BY 1, 2, 3
+""")
+
+ROLLING_AREA_MONTHS_DUCKDB_SQL = with_typed_tables("""
+SELECT a.area_id, a.month, a.incident_count,
+  COALESCE(p.incident_count, 0) AS prev_month_count,
+  (a.incident_count + COALESCE(p.incident_count, 0) + COALESCE(q.incident_count, 0)) / 3.0 AS trailing_3m_mean
+FROM area_months a
+LEFT JOIN area_months p ON p.area_id = a.area_id AND p.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+LEFT JOIN area_months q ON q.area_id = a.area_id AND q.month = CAST(a.month - INTERVAL 2 MONTH AS DATE)
+""")
+
+AREA_YEAR_PIVOT_DUCKDB_SQL = with_typed_tables(
+    "SELECT area_id, "
+    + ", ".join(f"count(*) FILTER (WHERE year(occurred_on) = {y}) AS y{y}" for y in PIVOT_YEARS)
+    + " FROM typed_incidents WHERE area_id IS NOT NULL GROUP BY area_id"
+)
+
+YEAR_AREA_ROLLUP_DUCKDB_SQL = with_typed_tables("""
+SELECT CASE grouping(year, area_id) WHEN 0 THEN 'year_area' WHEN 1 THEN 'year' ELSE 'all' END AS level,
+       CAST(year AS INTEGER) AS year, area_id, count(*) AS incident_count
+FROM (SELECT year(occurred_on) AS year, area_id FROM typed_incidents)
+GROUP BY ROLLUP (year, area_id)
+""")
+
+VICTIM_AGE_BANDS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT CAST(year(occurred_on) AS INTEGER) AS year, {_AGE_BAND_DUCKDB} AS band, count(*) AS report_count
+FROM typed_incidents GROUP BY 1, 2
+""")
+
+REPORT_DELAY_SUMMARY_DUCKDB_SQL = with_typed_tables("""
+SELECT CAST(year(occurred_on) AS INTEGER) AS year, count(*) AS report_count,
+  count(*) FILTER (WHERE reported_on IS NOT NULL AND occurred_on IS NOT NULL) AS dated_count,
+  avg(reported_on - occurred_on) AS mean_delay_days,
+  CAST(max(reported_on - occurred_on) AS INTEGER) AS max_delay_days,
+  count(*) FILTER (WHERE reported_on - occurred_on >= 365) AS late_count
+FROM typed_incidents GROUP BY 1
+""")
+
+WEAPON_SHARE_BY_YEAR_DUCKDB_SQL = with_typed_tables("""
+SELECT CAST(year(occurred_on) AS INTEGER) AS year, count(*) AS report_count,
+  count(*) FILTER (WHERE starts_with(weapon_code, '1')) AS firearm_count,
+  count(*) FILTER (WHERE weapon_code IS NOT NULL AND NOT starts_with(weapon_code, '1')) AS other_weapon_count,
+  count(*) FILTER (WHERE weapon_code IS NULL) AS unarmed_count,
+  count(*) FILTER (WHERE starts_with(weapon_code, '1')) / count(*) AS firearm_share
+FROM typed_incidents GROUP BY 1
+""")
+
+TOP_CRIME_TYPES_PER_YEAR_DUCKDB_SQL = with_typed_tables(r"""
+SELECT CAST(year AS INTEGER) AS year, crm_cd_desc, report_count, CAST(crime_rank AS INTEGER) AS crime_rank
+FROM (
+  SELECT year, crm_cd_desc, report_count,
+         dense_rank() OVER (PARTITION BY year ORDER BY report_count DESC) AS crime_rank
+  FROM (
+    SELECT year(CASE WHEN regexp_full_match(date_occ, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)')
+                     THEN CAST(try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p') AS DATE) END) AS year,
+           crm_cd_desc, count(*) AS report_count
+    FROM raw_reports GROUP BY 1, 2
+  ) WHERE year IS NOT NULL AND crm_cd_desc IS NOT NULL
+) WHERE crime_rank <= 5
+""")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from beatlens.functions.labels import day_part
 from beatlens.functions.parsing import parse_integer
 from beatlens.functions.udfs import default_day_part, integer_to_text_udf
+from beatlens.functions.labels import day_part_duckdb_sql
+from beatlens.sources.duckdb_views import with_typed_tables
 
 STREET = "STREET"
 # Zero-based positions of the time and premise columns in a report export.
@@ -64,3 +66,22 @@ def day_part_with_function(
     """Apply a caller-supplied Python function of the HHMM time to every row (Arrow-batched Pandas UDF)."""
     udf = integer_to_text_udf(fn or default_day_part())
     return incidents.select("incident_id", "time_hhmm", udf(F.col("time_hhmm")).alias("period"))
+
+
+# --- DuckDB reference SQL over views of the raw tables (compared with the plans above in the tests) ---
+
+_PERIOD = day_part_duckdb_sql("time_hhmm")
+
+STREET_DAY_PARTS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT {_PERIOD} AS period, count(*) AS incident_count
+FROM typed_incidents WHERE premise = 'STREET'
+GROUP BY 1 ORDER BY incident_count DESC, period NULLS FIRST
+""")
+
+INCIDENT_DAY_PARTS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT incident_id, time_hhmm, {_PERIOD} AS period FROM typed_incidents
+""")
+
+DAY_PART_BY_AREA_DUCKDB_SQL = with_typed_tables(f"""
+SELECT area_id, {_PERIOD} AS period, count(*) AS incident_count FROM typed_incidents GROUP BY 1, 2
+""")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.functions.geo import is_located
+from beatlens.functions.geo import haversine_km_duckdb_sql
 from beatlens.functions.labels import is_firearm
 from beatlens.functions.udfs import default_haversine, four_doubles_udf
 from beatlens.operators.stations import (
@@ -26,6 +27,7 @@ from beatlens.operators.stations import (
     located_stations,
     stations_within_radius,
 )
+from beatlens.sources.duckdb_views import LOCATED_DUCKDB, with_typed_tables
 
 FIREARM, ANY = "firearm", "any"
 
@@ -151,3 +153,84 @@ def nearest_distance_quantiles(incidents: DataFrame, stations: DataFrame, accura
     return matched.groupBy("division").agg(F.count(F.lit(1)).alias("incident_count"), q.alias("_q")).select(
         "division", "incident_count", F.col("_q")[0].alias("median_km"), F.col("_q")[1].alias("p90_km")
     )
+
+
+# --- DuckDB reference SQL over views of the raw tables (compared with the plans above in the tests) ---
+
+_ASSIGNED_KM = haversine_km_duckdb_sql("i.lat", "i.lon", "s.lat", "s.lon")
+_ASSIGNED = f"""
+  SELECT i.*, s.fid, s.division, {_ASSIGNED_KM} AS distance_km
+  FROM typed_incidents i JOIN typed_stations s ON i.area_id = s.prec
+"""
+_LOCATED_I = LOCATED_DUCKDB.replace("lat", "i.lat").replace("lon", "i.lon")
+
+ASSIGNED_DISTANCE_BY_YEAR_DUCKDB_SQL = with_typed_tables(f"""
+SELECT CAST(year(occurred_on) AS INTEGER) AS year, round(avg(distance_km), 3) AS average_distance,
+       count(*) AS incident_count
+FROM ({_ASSIGNED} WHERE {_LOCATED_I} AND starts_with(i.weapon_code, '1'))
+GROUP BY 1 ORDER BY 1 NULLS FIRST
+""")
+
+ASSIGNED_DISTANCE_BY_DIVISION_DUCKDB_SQL = with_typed_tables(f"""
+SELECT division, round(avg(distance_km), 3) AS average_distance, count(*) AS incident_count
+FROM ({_ASSIGNED} WHERE {_LOCATED_I} AND i.weapon_code IS NOT NULL)
+GROUP BY 1 ORDER BY 1
+""")
+
+ASSIGNED_DISTANCE_BY_DIVISION_YEAR_DUCKDB_SQL = with_typed_tables(f"""
+SELECT division, CAST(year(occurred_on) AS INTEGER) AS year, round(avg(distance_km), 3) AS average_distance,
+       count(*) AS incident_count
+FROM ({_ASSIGNED} WHERE {_LOCATED_I} AND i.weapon_code IS NOT NULL)
+GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+""")
+
+NEAREST_DISTANCE_BY_YEAR_DUCKDB_SQL = with_typed_tables("""
+SELECT CAST(year(occurred_on) AS INTEGER) AS year, round(avg(distance_km), 3) AS average_distance,
+       count(*) AS incident_count
+FROM nearest WHERE starts_with(weapon_code, '1')
+GROUP BY 1 ORDER BY 1 NULLS FIRST
+""")
+
+NEAREST_DISTANCE_BY_DIVISION_DUCKDB_SQL = with_typed_tables("""
+SELECT division, round(avg(distance_km), 3) AS average_distance, count(*) AS incident_count
+FROM nearest WHERE weapon_code IS NOT NULL
+GROUP BY 1 ORDER BY 1
+""")
+
+ASSIGNED_STATION_PER_INCIDENT_DUCKDB_SQL = with_typed_tables(f"""
+SELECT incident_id, area_id, fid, division, distance_km FROM ({_ASSIGNED})
+""")
+
+NEAREST_STATION_PER_INCIDENT_DUCKDB_SQL = with_typed_tables("""
+SELECT incident_id, fid, division, distance_km FROM nearest
+""")
+
+INCIDENT_STATION_DISTANCES_DUCKDB_SQL = with_typed_tables(f"""
+SELECT i.incident_id, s.fid, {_ASSIGNED_KM} AS distance_km
+FROM typed_incidents i CROSS JOIN typed_stations s
+WHERE {_LOCATED_I} AND s.lat IS NOT NULL AND s.lon IS NOT NULL
+""")
+
+ASSIGNED_VS_NEAREST_BY_DIVISION_DUCKDB_SQL = with_typed_tables(f"""
+SELECT s.division, count(*) AS incident_count,
+       count(*) FILTER (WHERE n.fid <> s.fid) AS nearest_differs,
+       avg({haversine_km_duckdb_sql("n.lat", "n.lon", "s.lat", "s.lon")}) AS mean_assigned_km,
+       avg(n.distance_km) AS mean_nearest_km
+FROM nearest n JOIN typed_stations s ON n.area_id = s.prec
+GROUP BY 1
+""")
+
+STATION_NEAREST_WORKLOAD_DUCKDB_SQL = with_typed_tables("""
+SELECT s.fid, s.division, count(n.fid) AS incident_count, avg(n.distance_km) AS mean_km
+FROM typed_stations s LEFT JOIN nearest n ON n.fid = s.fid
+WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
+GROUP BY 1, 2
+""")
+
+INCIDENTS_WITHIN_RADIUS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT s.fid, s.division,
+       count(i.incident_id) FILTER (WHERE {_ASSIGNED_KM} <= 1.0) AS incident_count
+FROM typed_stations s LEFT JOIN typed_incidents i ON {_LOCATED_I}
+WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
+GROUP BY 1, 2
+""")

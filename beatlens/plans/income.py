@@ -25,6 +25,8 @@ from beatlens.functions.geo import is_located
 from beatlens.functions.labels import descent_label
 from beatlens.operators.ranking import first_k
 from beatlens.operators.stations import attach_nearest_station
+from beatlens.functions.labels import descent_label_duckdb_sql
+from beatlens.sources.duckdb_views import with_typed_tables
 
 DEFAULT_YEAR, DEFAULT_K, DEFAULT_PREFIX = 2015, 3, "Los Angeles"
 TOP, BOTTOM = "top", "bottom"
@@ -234,3 +236,99 @@ def division_victim_income(
     return matched.groupBy("division").agg(
         F.sum("_n").alias("victim_count"), (F.sum("_income") / F.sum("_n")).alias("mean_zip_income")
     )
+
+
+# --- DuckDB reference SQL over views of the raw tables (compared with the plans above in the tests) ---
+
+_LABEL = descent_label_duckdb_sql("descent_code")
+
+
+def _extreme_descent_duckdb_sql(order: str) -> str:
+    return f"""
+SELECT {_LABEL} AS victim_descent, count(*) AS victim_count
+FROM geo_victims
+WHERE zip IN (SELECT zip FROM eligible_zips ORDER BY median_income {order}, zip LIMIT 3)
+GROUP BY 1 ORDER BY victim_count DESC, victim_descent
+"""
+
+
+DESCENT_RICHEST_ZIPS_DUCKDB_SQL = with_typed_tables(_extreme_descent_duckdb_sql("DESC"))
+DESCENT_POOREST_ZIPS_DUCKDB_SQL = with_typed_tables(_extreme_descent_duckdb_sql("ASC"))
+
+DESCENT_INCOME_HINTED_DUCKDB_SQL = with_typed_tables(f"""
+SELECT * FROM (
+  SELECT 'top' AS income_end, * FROM ({_extreme_descent_duckdb_sql("DESC")})
+  UNION ALL
+  SELECT 'bottom' AS income_end, * FROM ({_extreme_descent_duckdb_sql("ASC")})
+) ORDER BY income_end, victim_count DESC, victim_descent
+""")
+
+REVERSE_GEOCODED_VICTIMS_DUCKDB_SQL = with_typed_tables("""
+SELECT incident_id, descent_code, zip FROM geo_victims
+""")
+
+ELIGIBLE_ZIP_INCOMES_DUCKDB_SQL = with_typed_tables("""
+SELECT zip, median_income FROM eligible_zips
+""")
+
+INCOME_EXTREME_ZIPS_DUCKDB_SQL = with_typed_tables("""
+SELECT 'top' AS income_end, CAST(row_number() OVER (ORDER BY median_income DESC, zip) AS INTEGER) AS income_rank,
+       zip, median_income
+FROM eligible_zips QUALIFY income_rank <= 3
+UNION ALL
+SELECT 'bottom', CAST(row_number() OVER (ORDER BY median_income ASC, zip) AS INTEGER) AS income_rank, zip, median_income
+FROM eligible_zips QUALIFY income_rank <= 3
+""")
+
+VICTIMS_BY_ZIP_DESCENT_DUCKDB_SQL = with_typed_tables(f"""
+SELECT zip, {_LABEL} AS victim_descent, count(*) AS victim_count FROM geo_victims GROUP BY 1, 2
+""")
+
+INCOME_QUINTILE_VICTIMS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT q.quintile, {_LABEL} AS victim_descent, count(*) AS victim_count
+FROM geo_victims v
+JOIN (SELECT zip, CAST(ntile(5) OVER (ORDER BY median_income, zip) AS INTEGER) AS quintile FROM eligible_zips) q
+  ON v.zip = q.zip
+GROUP BY 1, 2
+""")
+
+DESCENT_EXTREMES_BY_YEAR_DUCKDB_SQL = with_typed_tables(f"""
+SELECT CAST(v.year AS INTEGER) AS year, p.income_end, {_LABEL} AS victim_descent, count(*) AS victim_count
+FROM (
+  SELECT i.*, year(i.occurred_on) AS year, g.zip
+  FROM typed_incidents i JOIN typed_geocodes g ON i.lat = g.lat AND i.lon = g.lon
+  WHERE i.descent_code IS NOT NULL AND year(i.occurred_on) BETWEEN 2010 AND 2024
+) v
+JOIN (
+  SELECT year, zip, 'top' AS income_end FROM (
+    SELECT year, zip, row_number() OVER (PARTITION BY year ORDER BY median_income DESC, zip) AS r FROM yearly_eligible
+  ) WHERE r <= 3
+  UNION ALL
+  SELECT year, zip, 'bottom' FROM (
+    SELECT year, zip, row_number() OVER (PARTITION BY year ORDER BY median_income ASC, zip) AS r FROM yearly_eligible
+  ) WHERE r <= 3
+) p ON v.year = p.year AND v.zip = p.zip
+GROUP BY 1, 2, 3
+""").replace(
+    "\nSELECT CAST(v.year AS INTEGER)",
+    """,
+yearly_eligible AS (
+  SELECT y.year, z.zip, max(z.median_income) AS median_income
+  FROM typed_zip_income z
+  JOIN (SELECT DISTINCT year(i.occurred_on) AS year, g.zip
+        FROM typed_incidents i JOIN typed_geocodes g ON i.lat = g.lat AND i.lon = g.lon
+        WHERE i.descent_code IS NOT NULL AND year(i.occurred_on) BETWEEN 2010 AND 2024) y ON y.zip = z.zip
+  WHERE starts_with(z.community, 'Los Angeles') AND z.median_income IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT CAST(v.year AS INTEGER)""",
+    1,
+)
+
+DIVISION_VICTIM_INCOME_DUCKDB_SQL = with_typed_tables("""
+SELECT n.division, count(*) AS victim_count, avg(e.median_income) AS mean_zip_income
+FROM geo_victims v
+JOIN eligible_zips e ON v.zip = e.zip
+JOIN nearest n ON n.row_key = v.row_key
+GROUP BY 1
+""")

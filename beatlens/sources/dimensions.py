@@ -60,3 +60,26 @@ def load_zip_income(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
 
 def load_geocodes(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return type_geocodes(read_table(spark, table_path(data_dir, GEOCODE_TABLE, fmt), fmt))
+
+
+# DuckDB SQL stating the typed lookup tables over views named after the raw tables.
+TYPED_STATIONS_DUCKDB_SQL = """
+SELECT CAST(fid AS BIGINT) AS fid, division, location AS address, CAST(prec AS BIGINT) AS prec,
+       CAST(y AS DOUBLE) AS lat, CAST(x AS DOUBLE) AS lon
+FROM station_sites
+"""
+
+TYPED_ZIP_INCOME_DUCKDB_SQL = r"""
+SELECT zip_code AS zip, community,
+  CASE WHEN regexp_full_match(regexp_replace(est_median_income, '[^0-9.]', '', 'g'), '([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+       THEN TRY_CAST(regexp_replace(est_median_income, '[^0-9.]', '', 'g') AS DOUBLE) END AS median_income
+FROM zip_income
+"""
+
+TYPED_GEOCODES_DUCKDB_SQL = r"""
+SELECT
+  CASE WHEN regexp_full_match(lat, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(lat AS DOUBLE) END AS lat,
+  CASE WHEN regexp_full_match(lon, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(lon AS DOUBLE) END AS lon,
+  zipcode AS zip
+FROM revgeo_points
+"""

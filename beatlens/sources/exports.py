@@ -150,3 +150,36 @@ def raw_reports(exports: dict[str, DataFrame], columns: Sequence[str] = REPORT_C
 
 def load_typed_incidents(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return typed_incidents(read_exports(spark, data_dir, fmt))
+
+
+# DuckDB SQL stating the typed incident rows over views named after the raw
+# tables; the reference SQL of the analyses starts from it.
+TYPED_INCIDENTS_DUCKDB_SQL = r"""
+SELECT
+  dr_no AS incident_id,
+  export,
+  CASE WHEN regexp_full_match(date_rptd, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)')
+       THEN CAST(try_strptime(date_rptd, '%m/%d/%Y %I:%M:%S %p') AS DATE) END AS reported_on,
+  CASE WHEN regexp_full_match(date_occ, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)')
+       THEN CAST(try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p') AS DATE) END AS occurred_on,
+  CASE WHEN regexp_full_match(time_occ, '-?[0-9]+') THEN TRY_CAST(time_occ AS INTEGER) END AS time_hhmm,
+  CASE WHEN regexp_full_match(area, '-?[0-9]+') THEN TRY_CAST(area AS INTEGER) END AS area_id,
+  CASE WHEN regexp_full_match(vict_age, '-?[0-9]+') THEN TRY_CAST(vict_age AS INTEGER) END AS victim_age,
+  vict_descent AS descent_code,
+  premis_desc AS premise,
+  weapon_used_cd AS weapon_code,
+  CASE WHEN regexp_full_match(lat, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(lat AS DOUBLE) END AS lat,
+  CASE WHEN regexp_full_match(lon, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(lon AS DOUBLE) END AS lon
+FROM (
+  SELECT 'hist' AS export, * FROM crimes_hist
+  UNION ALL
+  SELECT 'recent' AS export, * FROM crimes_recent
+) AS raw_rows
+"""
+
+# DuckDB SQL stacking the raw rows of both exports with an export column.
+RAW_REPORTS_DUCKDB_SQL = """
+SELECT 'hist' AS export, * FROM crimes_hist
+UNION ALL
+SELECT 'recent' AS export, * FROM crimes_recent
+"""
