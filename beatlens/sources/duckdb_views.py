@@ -60,3 +60,7 @@ nearest AS (
 def with_typed_tables(body: str) -> str:
     """A complete DuckDB statement: the shared WITH clause followed by ``body``."""
     return TYPED_TABLES_DUCKDB_SQL + body
+
+
+# The typed incident table itself.
+TYPED_INCIDENT_ROWS_DUCKDB_SQL = with_typed_tables("SELECT * FROM typed_incidents")

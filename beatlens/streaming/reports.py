@@ -25,6 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from beatlens.functions.geo import is_located
 from beatlens.functions.labels import day_part
 from beatlens.operators.stations import attach_nearest_station
+from beatlens.functions.labels import day_part_duckdb_sql
+from beatlens.sources.duckdb_views import with_typed_tables
 from beatlens.sources.exports import REPORT_COLUMNS, normalize_headers, type_reports
 
 REPORT_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in REPORT_COLUMNS])
@@ -116,3 +118,29 @@ def nearest_division_stream(raw_stream: DataFrame, stations: DataFrame) -> DataF
     typed = type_reports(raw_stream, "recent")
     armed = typed.where(is_located() & F.col("weapon_code").isNotNull()).select("lat", "lon")
     return attach_nearest_station(armed, stations).groupBy("division").agg(_count("incident_count"))
+
+
+# --- DuckDB reference SQL: once drained, each stream equals these batch results over the recent export ---
+
+INGESTED_REPORTS_DUCKDB_SQL = with_typed_tables("SELECT * FROM typed_incidents WHERE export = 'recent'")
+
+MONTHLY_COUNTS_DUCKDB_SQL = with_typed_tables("""
+SELECT CAST(year(occurred_on) AS INTEGER) AS year, CAST(month(occurred_on) AS INTEGER) AS month,
+       count(*) AS incident_count
+FROM typed_incidents WHERE export = 'recent' GROUP BY 1, 2
+""")
+
+STREET_DAY_PART_COUNTS_DUCKDB_SQL = with_typed_tables(f"""
+SELECT {day_part_duckdb_sql("time_hhmm")} AS period, count(*) AS incident_count
+FROM typed_incidents WHERE export = 'recent' AND premise = 'STREET' GROUP BY 1
+""")
+
+FIRST_SEEN_DUCKDB_SQL = with_typed_tables("""
+SELECT incident_id, count(*) AS row_count, min(reported_on) AS first_reported_on
+FROM typed_incidents WHERE export = 'recent' GROUP BY 1
+""")
+
+NEAREST_DIVISION_COUNTS_DUCKDB_SQL = with_typed_tables("""
+SELECT division, count(*) AS incident_count FROM nearest
+WHERE export = 'recent' AND weapon_code IS NOT NULL GROUP BY 1
+""")

@@ -7,11 +7,18 @@ import pytest
 from beatlens import jobs
 from beatlens.plans import audits, calendar, dayparts, distances, income
 from beatlens.sources import dimensions, exports
-from beatlens.sources.duckdb_views import with_typed_tables
+from beatlens.sources.duckdb_views import TYPED_INCIDENT_ROWS_DUCKDB_SQL
+from beatlens.streaming import reports as streams
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
-    "typed_incidents": (jobs.typed_incidents_job, with_typed_tables("SELECT * FROM typed_incidents")),
+    "typed_incidents": (jobs.typed_incidents_job, TYPED_INCIDENT_ROWS_DUCKDB_SQL),
+    "incident_stream_ingest": (jobs.incident_stream_ingest_job, streams.INGESTED_REPORTS_DUCKDB_SQL),
+    "streaming_monthly_counts": (jobs.streaming_monthly_counts_job, streams.MONTHLY_COUNTS_DUCKDB_SQL),
+    "streaming_street_day_parts": (jobs.streaming_street_day_parts_job, streams.STREET_DAY_PART_COUNTS_DUCKDB_SQL),
+    "streaming_report_first_seen": (jobs.streaming_report_first_seen_job, streams.FIRST_SEEN_DUCKDB_SQL),
+    "streaming_nearest_division_counts": (
+        jobs.streaming_nearest_division_counts_job, streams.NEAREST_DIVISION_COUNTS_DUCKDB_SQL),
     "typed_stations": (jobs.typed_stations_job, dimensions.TYPED_STATIONS_DUCKDB_SQL),
     "typed_zip_income": (jobs.typed_zip_income_job, dimensions.TYPED_ZIP_INCOME_DUCKDB_SQL),
     "typed_geocodes": (jobs.typed_geocodes_job, dimensions.TYPED_GEOCODES_DUCKDB_SQL),
