@@ -4,13 +4,17 @@
   precinct. Spark picks the join strategy from table statistics (the station
   list is a few kilobytes, so it is broadcast; a large list would sort-merge,
   with adaptive skew splitting for hot areas).
-* ``attach_nearest_station`` and ``explode_station_distances``: the station
-  list is gathered into a single array row that is broadcast to every task,
-  so each incident is measured against all stations inside one expression and
-  the incident side is never shuffled. The list is broadcast only after its
-  row count is checked against ``MAX_BROADCAST_STATIONS``; above it the
-  lists are split into broadcast chunks of at most that many stations and the
-  per-chunk winners are reduced with an aggregate.
+* ``attach_nearest_station``: the incident side is never shuffled. The
+  located stations are counted first. A list of at most
+  ``MAX_INLINE_STATIONS`` (a police station list has a few dozen rows) becomes
+  literals in one ``least(struct(distance, fid, division), ...)`` expression,
+  which whole-stage code generation compiles with the station trigonometry
+  constant-folded. A longer list, up to ``MAX_BROADCAST_STATIONS``, is
+  broadcast as one array row and searched with ``array_min(transform(...))``.
+  Beyond that the list is split into broadcast chunks of at most that many
+  stations and the per-chunk winners are reduced with an aggregate.
+* ``explode_station_distances`` and ``stations_within_radius`` emit pairs
+  from the broadcast array row, under the same size checks.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.geo import haversine_km
 
+# Largest station list compiled into the expression itself.
+MAX_INLINE_STATIONS = 256
 # Largest station list broadcast as one array (about 100 bytes per station).
 MAX_BROADCAST_STATIONS = 50_000
 
@@ -94,6 +100,53 @@ def _nearest_in(incidents: DataFrame, stations: DataFrame, lat: str, lon: str) -
     return incidents.join(arr, how="inner").withColumn("_nearest", best).drop("_stations")
 
 
+def _nearest_inline(incidents: DataFrame, listed: list, lat: str, lon: str) -> DataFrame:
+    """Nearest station from a short station list compiled into the projection.
+
+    ``least`` over one (distance, position) pair per station, with stations in
+    fid order so that equal distances go to the lowest fid; the winning
+    position then indexes literal arrays of fids and divisions. The station
+    trigonometry is constant-folded and the whole expression is compiled by
+    whole-stage code generation.
+    """
+    if not listed:
+        return incidents.where(F.lit(False)).select(
+            *incidents.columns,
+            F.lit(None).cast("bigint").alias("fid"),
+            F.lit(None).cast("string").alias("division"),
+            F.lit(None).cast("double").alias("distance_km"),
+        )
+    pairs = [
+        F.struct(haversine_km(F.col(lat), F.col(lon), F.lit(s.lat), F.lit(s.lon)).alias("d"), F.lit(i).alias("i"))
+        for i, s in enumerate(listed, start=1)
+    ]
+    best = F.least(*pairs) if len(pairs) > 1 else pairs[0]
+    fids = F.array(*[F.lit(s.fid).cast("bigint") for s in listed])
+    divisions = F.array(*[F.lit(s.division).cast("string") for s in listed])
+    return incidents.withColumn("_best", best).select(
+        *incidents.columns,
+        F.element_at(fids, F.col("_best.i")).alias("fid"),
+        F.element_at(divisions, F.col("_best.i")).alias("division"),
+        F.col("_best.d").alias("distance_km"),
+    )
+
+
+def _short_station_list(stations: DataFrame) -> list | None:
+    """The located stations in fid order if there are at most MAX_INLINE_STATIONS, else None.
+
+    Fetches at most MAX_INLINE_STATIONS + 1 rows, so the size is proven before
+    anything is kept on the driver.
+    """
+    rows = (
+        located_stations(stations)
+        .select("fid", "division", "lat", "lon")
+        .orderBy("fid")
+        .limit(MAX_INLINE_STATIONS + 1)
+        .collect()
+    )
+    return rows if len(rows) <= MAX_INLINE_STATIONS else None
+
+
 def attach_nearest_station(
     incidents: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon", row_key: str | None = None
 ) -> DataFrame:
@@ -106,6 +159,9 @@ def attach_nearest_station(
     ``row_key`` names a column unique per incident row; it is needed only when
     the station list exceeds ``MAX_BROADCAST_STATIONS`` and must be chunked.
     """
+    listed = _short_station_list(stations)
+    if listed is not None:
+        return _nearest_inline(incidents, listed, lat, lon)
     count = _checked_station_count(stations)
     chunks = _station_chunks(stations, count)
     if len(chunks) == 1:

@@ -173,40 +173,44 @@ def victim_sex_descent_cube(raw_reports: DataFrame) -> DataFrame:
 def inferred_column_types(exports: dict[str, DataFrame]) -> DataFrame:
     """Narrowest of int, bigint, double, string that every non-null text of a column fits, per export.
 
-    One aggregation pass per export counts, for every column, the non-null
-    values that miss each shape; the per-column verdicts are then unpivoted.
+    The exports are unpivoted into one (export, position, value) row per
+    non-null cell, so the shape tests are one small expression applied to one
+    column, and a grouped aggregate (combined map-side to one row per column
+    and task) counts the values that miss each type. Columns holding only
+    NULLs come back from the list of columns as 'string'.
     """
-    frames = []
+    cells, columns = [], []
     for export, raw in exports.items():
-        aggs = []
-        for c in raw.columns:
-            v = F.col(c).cast("string")
-            as_long = F.when(v.rlike(INTEGER_SHAPE), v.try_cast("bigint"))
-            as_int = F.when(v.rlike(INTEGER_SHAPE), v.try_cast("int"))
-            aggs += [
-                F.count(v).alias(f"{c}__n"),
-                F.count_if(v.isNotNull() & as_int.isNull()).alias(f"{c}__not_int"),
-                F.count_if(v.isNotNull() & as_long.isNull()).alias(f"{c}__not_long"),
-                F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_SHAPE)).alias(f"{c}__not_double"),
-            ]
-        stats = raw.agg(*aggs)
-        rows = []
-        for pos, c in enumerate(raw.columns):
-            kind = (
-                F.when(F.col(f"{c}__n") == 0, "string")
-                .when(F.col(f"{c}__not_int") == 0, "int")
-                .when(F.col(f"{c}__not_long") == 0, "bigint")
-                .when(F.col(f"{c}__not_double") == 0, "double")
-                .otherwise("string")
-            )
-            rows.append(
-                F.struct(F.lit(pos).alias("position"), F.lit(c).alias("column_name"), kind.alias("inferred_type"))
-            )
-        frames.append(stats.select(F.lit(export).alias("export"), F.inline(F.array(*rows))))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        pairs = F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("v"))
+                          for i, c in enumerate(raw.columns)])
+        cells.append(raw.select(F.lit(export).alias("export"), F.inline(pairs)))
+        columns += [(export, i, c) for i, c in enumerate(raw.columns)]
+    stacked = cells[0]
+    for c in cells[1:]:
+        stacked = stacked.unionByName(c)
+    v = F.col("v")
+    integral = v.rlike(INTEGER_SHAPE)
+    as_long = F.when(integral, v.try_cast("bigint"))
+    counts = (
+        stacked.where(v.isNotNull())
+        .groupBy("export", "position")
+        .agg(
+            F.count_if(~F.coalesce(as_long.between(-(2**31), 2**31 - 1), F.lit(False))).alias("not_int"),
+            F.count_if(as_long.isNull()).alias("not_long"),
+            F.count_if(~v.rlike(DECIMAL_SHAPE)).alias("not_double"),
+        )
+    )
+    listed = stacked.sparkSession.createDataFrame(columns, "export string, position int, column_name string")
+    kind = (
+        F.when(F.col("not_int").isNull(), "string")
+        .when(F.col("not_int") == 0, "int")
+        .when(F.col("not_long") == 0, "bigint")
+        .when(F.col("not_double") == 0, "double")
+        .otherwise("string")
+    )
+    return listed.join(F.broadcast(counts), ["export", "position"], "left").select(
+        "export", "position", "column_name", kind.alias("inferred_type")
+    )
 
 
 def geocode_coverage(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
