@@ -73,8 +73,11 @@ def age_band(age: Column | str) -> Column:
 
 
 def is_firearm(weapon_code: Column | str) -> Column:
-    """Firearm weapon codes start with '1' (a text prefix, not a numeric range)."""
-    return F.coalesce(_col(weapon_code).startswith("1"), F.lit(False))
+    """Firearm weapon codes start with '1' (a text prefix, not a numeric range); NULL for a NULL code.
+
+    Left NULL-propagating so that, used as a filter, it reaches a Parquet scan as StringStartsWith.
+    """
+    return _col(weapon_code).startswith("1")
 
 
 def is_arrest(status: Column | str) -> Column:

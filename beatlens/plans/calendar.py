@@ -140,8 +140,8 @@ def report_delay_summary(incidents: DataFrame) -> DataFrame:
 
 
 def weapon_share_by_year(incidents: DataFrame) -> DataFrame:
-    firearm = is_firearm("weapon_code")
     armed = F.col("weapon_code").isNotNull()
+    firearm = armed & is_firearm("weapon_code")
     return (
         incidents.groupBy(F.year("occurred_on").alias("year"))
         .agg(
