@@ -85,7 +85,8 @@ def test_distance_null_and_symmetry(spark):
 
 
 def test_predicates(spark):
-    assert one_column(spark, ["102", "1", "1000", "201", "0102", None], is_firearm) == [True, True, True, False, False, False]
+    # A NULL code gives NULL, which a filter drops like False.
+    assert one_column(spark, ["102", "1", "1000", "201", "0102", None], is_firearm) == [True, True, True, False, False, None]
     df = spark.createDataFrame(
         [(34.0, -118.0), (0.0, 0.0), (0.0, -118.0), (34.0, 0.0), (None, -118.0)], "lat double, lon double"
     )
