@@ -13,7 +13,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
+def haversine_km(
+    lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str, nullable: bool = True
+) -> Column:
     """Great-circle distance in km between two points given in degrees.
 
     a = sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2), capped at 1 so that
@@ -23,13 +25,18 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
     The cap is ``least(a, 1)``, which names ``a`` once: a CASE cap would let the
     optimiser copy the trigonometry into each branch and evaluate it four
     times. ``least`` skips NULLs, so NULL inputs are caught by a guard around
-    the whole expression instead (it folds away for literal station coordinates).
+    the whole expression instead. Callers whose coordinates are known to be
+    present pass ``nullable=False`` to drop the guard, which keeps the shared
+    terms (radians and cosine of the report's latitude) eligible for
+    common-subexpression elimination across many stations.
     """
     c1, o1, c2, o2 = _col(lat1), _col(lon1), _col(lat2), _col(lon2)
     p1, l1, p2, l2 = F.radians(c1), F.radians(o1), F.radians(c2), F.radians(o2)
     a = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2)
     a = F.least(a, F.lit(1.0))
     km = F.lit(EARTH_RADIUS_KM) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+    if not nullable:
+        return km
     return F.when(c1.isNotNull() & o1.isNotNull() & c2.isNotNull() & o2.isNotNull(), km)
 
 

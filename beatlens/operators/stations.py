@@ -117,10 +117,14 @@ def _nearest_inline(incidents: DataFrame, listed: list, lat: str, lon: str) -> D
             F.lit(None).cast("double").alias("distance_km"),
         )
     pairs = [
-        F.struct(haversine_km(F.col(lat), F.col(lon), F.lit(s.lat), F.lit(s.lon)).alias("d"), F.lit(i).alias("i"))
+        F.struct(
+            haversine_km(F.col(lat), F.col(lon), F.lit(s.lat), F.lit(s.lon), nullable=False).alias("d"),
+            F.lit(i).alias("i"),
+        )
         for i, s in enumerate(listed, start=1)
     ]
     best = F.least(*pairs) if len(pairs) > 1 else pairs[0]
+    incidents = incidents.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     fids = F.array(*[F.lit(s.fid).cast("bigint") for s in listed])
     divisions = F.array(*[F.lit(s.division).cast("string") for s in listed])
     return incidents.withColumn("_best", best).select(
@@ -153,8 +157,8 @@ def attach_nearest_station(
     """Each incident row with its nearest station: fid, division and distance_km.
 
     Least distance wins, equal distances go to the lowest fid, stations without
-    coordinates are ignored, and the area plays no part. Incidents must have
-    non-null coordinates. With no located station, no rows come out.
+    coordinates are ignored, and the area plays no part. Incidents without
+    coordinates get no match (no row). With no located station, no rows come out.
 
     ``row_key`` names a column unique per incident row; it is needed only when
     the station list exceeds ``MAX_BROADCAST_STATIONS`` and must be chunked.
@@ -197,13 +201,14 @@ def explode_station_distances(incidents: DataFrame, stations: DataFrame, lat: st
     out = None
     for chunk in _station_chunks(stations, count):
         arr = F.broadcast(_station_array(chunk))
-        part = incidents.join(arr, how="inner").select(
+        present = incidents.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+        part = present.join(arr, how="inner").select(
             *incidents.columns, F.explode("_stations").alias("_s")
         ).select(
             *incidents.columns,
             F.col("_s.fid").alias("fid"),
             F.col("_s.division").alias("division"),
-            haversine_km(F.col(lat), F.col(lon), F.col("_s.lat"), F.col("_s.lon")).alias("distance_km"),
+            haversine_km(F.col(lat), F.col(lon), F.col("_s.lat"), F.col("_s.lon"), nullable=False).alias("distance_km"),
         )
         out = part if out is None else out.unionByName(part)
     return out
@@ -219,9 +224,10 @@ def stations_within_radius(
         arr = F.broadcast(_station_array(chunk))
         near = F.filter(
             "_stations",
-            lambda s: haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]) <= F.lit(radius_km),
+            lambda s: haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"], nullable=False) <= F.lit(radius_km),
         )
-        part = points.join(arr, how="inner").select(
+        present = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+        part = present.join(arr, how="inner").select(
             *points.columns, F.explode(F.transform(near, lambda s: s["fid"])).alias("fid")
         )
         out = part if out is None else out.unionByName(part)
