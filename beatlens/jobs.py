@@ -90,6 +90,10 @@ def rolling_area_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.rolling_area_months(_incidents(spark, data_dir))
 
 
+def area_year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.area_year_over_year(_incidents(spark, data_dir))
+
+
 def area_year_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.area_year_pivot(_incidents(spark, data_dir))
 
@@ -242,6 +246,10 @@ def incidents_within_radius_job(spark: SparkSession, data_dir: str) -> DataFrame
     return distances.incidents_within_radius(*_with_stations(spark, data_dir))
 
 
+def weapon_type_by_division_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distances.weapon_type_by_division(*_with_stations(spark, data_dir))
+
+
 def approx_nearest_distance_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.nearest_distance_quantiles(*_with_stations(spark, data_dir))
 

@@ -208,6 +208,7 @@ def inferred_column_types(exports: dict[str, DataFrame]) -> DataFrame:
         .when(F.col("not_double") == 0, "double")
         .otherwise("string")
     )
+    # One row per export column: bounded by the schema, so broadcast.
     return listed.join(F.broadcast(counts), ["export", "position"], "left").select(
         "export", "position", "column_name", kind.alias("inferred_type")
     )

@@ -95,6 +95,28 @@ def rolling_area_months(incidents: DataFrame) -> DataFrame:
     )
 
 
+def area_year_over_year(incidents: DataFrame) -> DataFrame:
+    """Per area and year of occurrence: count, the previous calendar year's count (0 if none) and the change.
+
+    change_ratio is (count - previous) / previous, NULL when the previous year
+    has no rows. A range frame over the year reads the previous year's
+    aggregated row, so a year without rows counts as 0.
+    """
+    yearly = (
+        incidents.where(F.col("area_id").isNotNull() & F.col("occurred_on").isNotNull())
+        .groupBy("area_id", F.year("occurred_on").alias("year"))
+        .agg(F.count(F.lit(1)).alias("incident_count"))
+    )
+    prev = F.coalesce(
+        F.sum("incident_count").over(Window.partitionBy("area_id").orderBy("year").rangeBetween(-1, -1)), F.lit(0)
+    ).cast("bigint")
+    return yearly.withColumn("prev_year_count", prev).withColumn(
+        "change_ratio",
+        F.when(F.col("prev_year_count") > 0,
+               (F.col("incident_count") - F.col("prev_year_count")) / F.col("prev_year_count")),
+    )
+
+
 def area_year_pivot(incidents: DataFrame, years: tuple[int, ...] = PIVOT_YEARS) -> DataFrame:
     """One row per area with a count column per year (pivot over a fixed list, so no extra pass)."""
     pivoted = (
@@ -261,3 +283,13 @@ FROM (
   ) WHERE year IS NOT NULL AND crm_cd_desc IS NOT NULL
 ) WHERE crime_rank <= 5
 """)
+
+AREA_YEAR_OVER_YEAR_DUCKDB_SQL = with_typed_tables("""
+SELECT a.area_id, CAST(a.year AS INTEGER) AS year, a.n AS incident_count, COALESCE(p.n, 0) AS prev_year_count,
+       CASE WHEN COALESCE(p.n, 0) > 0 THEN (a.n - p.n) / p.n END AS change_ratio
+FROM (SELECT area_id, year(occurred_on) AS year, count(*) AS n FROM typed_incidents
+      WHERE area_id IS NOT NULL AND occurred_on IS NOT NULL GROUP BY 1, 2) a
+LEFT JOIN (SELECT area_id, year(occurred_on) AS year, count(*) AS n FROM typed_incidents
+           WHERE area_id IS NOT NULL AND occurred_on IS NOT NULL GROUP BY 1, 2) p
+  ON p.area_id = a.area_id AND p.year = a.year - 1
+""")

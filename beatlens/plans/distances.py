@@ -145,6 +145,29 @@ def incidents_within_radius(incidents: DataFrame, stations: DataFrame, radius_km
     )
 
 
+def weapon_type_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per nearest-station division of located reports: firearm, other-weapon and unarmed counts, firearm share."""
+    armed = F.col("weapon_code").isNotNull()
+    firearm = armed & is_firearm("weapon_code")
+    points = incidents.where(is_located()).groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(firearm).alias("_firearm"),
+        F.count_if(armed & ~firearm).alias("_other"),
+        F.count_if(~armed).alias("_unarmed"),
+    )
+    matched = attach_nearest_station(points, stations)
+    return (
+        matched.groupBy("division")
+        .agg(
+            F.sum("_n").alias("report_count"),
+            F.sum("_firearm").alias("firearm_count"),
+            F.sum("_other").alias("other_weapon_count"),
+            F.sum("_unarmed").alias("unarmed_count"),
+        )
+        .withColumn("firearm_share", F.col("firearm_count") / F.col("report_count"))
+    )
+
+
 def nearest_distance_quantiles(incidents: DataFrame, stations: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per nearest division of armed located rows: exact count, approximate median and 90th percentile km."""
     rows = armed_located(incidents, ANY).select("lat", "lon")
@@ -234,3 +257,12 @@ FROM typed_stations s LEFT JOIN typed_incidents i ON {_LOCATED_I}
 WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
 GROUP BY 1, 2
 """)
+
+WEAPON_TYPE_BY_DIVISION_DUCKDB_SQL = with_typed_tables("""
+SELECT division, count(*) AS report_count,
+       count(*) FILTER (WHERE starts_with(weapon_code, '1')) AS firearm_count,
+       count(*) FILTER (WHERE weapon_code IS NOT NULL AND NOT starts_with(weapon_code, '1')) AS other_weapon_count,
+       count(*) FILTER (WHERE weapon_code IS NULL) AS unarmed_count,
+       count(*) FILTER (WHERE starts_with(weapon_code, '1')) / count(*) AS firearm_share
+FROM nearest GROUP BY 1
+""")

@@ -110,6 +110,7 @@ def descent_by_income(
     """Victim descent counts, pooled over the k richest (``end='top'``) or poorest eligible ZIPs."""
     geo = geocode_victims(year_victims(incidents, year), geocodes)
     eligible = eligible_zip_incomes(income, geo, prefix)
+    # The k picked ZIPs are broadcast: their size is bounded by k.
     counts = descent_counts(geo, F.broadcast(extreme_zips(eligible, end, k)))
     return counts.orderBy(F.desc("victim_count"), F.asc_nulls_first("victim_descent"))
 
@@ -180,6 +181,7 @@ def descent_extremes_by_year(
         )
         picks = part if picks is None else picks.unionByName(part)
     return (
+        # At most 2k picks per year of the range: a proven bound, so broadcast.
         geo.join(F.broadcast(picks), ["year", "zip"], "inner")
         .groupBy("year", "income_end", descent_label("descent_code").alias("victim_descent"))
         .agg(F.count(F.lit(1)).alias("victim_count"))
@@ -210,7 +212,7 @@ def income_quintile_victims(
         "zip", F.ntile(groups).over(Window.orderBy("median_income", "zip")).cast("int").alias("quintile")
     )
     return (
-        geo.join(F.broadcast(quintiles), "zip", "inner")
+        geo.join(quintiles, "zip", "inner")
         .groupBy("quintile", descent_label("descent_code").alias("victim_descent"))
         .agg(F.count(F.lit(1)).alias("victim_count"))
     )
@@ -227,7 +229,7 @@ def division_victim_income(
     """Per nearest-station division: located geocoded victims in eligible ZIPs and their mean ZIP income."""
     geo = geocode_victims(year_victims(incidents, year), geocodes)
     eligible = eligible_zip_incomes(income, geo, prefix)
-    located = geo.where(is_located()).join(F.broadcast(eligible), "zip", "inner").select("lat", "lon", "median_income")
+    located = geo.where(is_located()).join(eligible, "zip", "inner").select("lat", "lon", "median_income")
     # Victims at one coordinate share a nearest station: match distinct points, not rows.
     points = located.groupBy("lat", "lon").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("median_income").alias("_income")

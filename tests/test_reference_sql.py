@@ -85,6 +85,8 @@ CASES = {
     "top_premises": (jobs.top_premises_job, audits.TOP_PREMISES_DUCKDB_SQL),
     "busiest_locations": (jobs.busiest_locations_job, audits.BUSIEST_LOCATIONS_DUCKDB_SQL),
     "grid_cell_counts": (jobs.grid_cell_counts_job, audits.GRID_CELL_COUNTS_DUCKDB_SQL),
+    "area_year_over_year": (jobs.area_year_over_year_job, calendar.AREA_YEAR_OVER_YEAR_DUCKDB_SQL),
+    "weapon_type_by_division": (jobs.weapon_type_by_division_job, distances.WEAPON_TYPE_BY_DIVISION_DUCKDB_SQL),
 }
 
 # Results whose row order is part of what they return.
