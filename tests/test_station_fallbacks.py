@@ -1,0 +1,46 @@
+"""The broadcast-array and chunked station paths agree with the inline path (limits lowered for the test)."""
+
+from __future__ import annotations
+
+import pytest
+
+from beatlens import jobs
+from beatlens.operators import stations as ops
+from beatlens.plans import distances
+
+
+def rows(df):
+    return sorted(
+        (r.incident_id, r.fid, r.division, round(r.distance_km, 9)) for r in df.collect()
+    )
+
+
+@pytest.fixture(scope="module")
+def inline_result(spark, sf0001):
+    incidents, s = jobs._with_stations(spark, sf0001)
+    return rows(distances.nearest_station_per_incident(incidents, s))
+
+
+@pytest.mark.parametrize("inline_limit, broadcast_limit", [(0, 50_000), (0, 6)])
+def test_nearest_paths_agree(spark, sf0001, inline_result, monkeypatch, inline_limit, broadcast_limit):
+    monkeypatch.setattr(ops, "MAX_INLINE_STATIONS", inline_limit)
+    monkeypatch.setattr(ops, "MAX_BROADCAST_STATIONS", broadcast_limit)
+    incidents, s = jobs._with_stations(spark, sf0001)
+    assert rows(distances.nearest_station_per_incident(incidents, s)) == inline_result
+
+
+def test_chunks_respect_the_limit(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(ops, "MAX_BROADCAST_STATIONS", 6)
+    _, s = jobs._with_stations(spark, sf0001)
+    chunks = ops._station_chunks(s, ops._checked_station_count(s))
+    sizes = [c.count() for c in chunks]
+    assert sum(sizes) == 21 and max(sizes) <= 6
+
+
+def test_pairs_and_radius_under_chunking(spark, sf0001, monkeypatch):
+    incidents, s = jobs._with_stations(spark, sf0001)
+    pairs = distances.incident_station_distances(incidents, s).count()
+    radius = {r.fid: r.incident_count for r in distances.incidents_within_radius(incidents, s, 2.0).collect()}
+    monkeypatch.setattr(ops, "MAX_BROADCAST_STATIONS", 6)
+    assert distances.incident_station_distances(incidents, s).count() == pairs
+    assert {r.fid: r.incident_count for r in distances.incidents_within_radius(incidents, s, 2.0).collect()} == radius
