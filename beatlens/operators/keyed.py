@@ -5,6 +5,11 @@ the row's priority), not a window, so Spark combines map-side and a key that
 holds a large share of the rows never lands whole in one task. The choice is
 deterministic, which makes a merge idempotent: applying the same updates to
 its own output changes nothing.
+
+A merge touches only the update side: the table's rows whose key is updated
+are removed with an anti-join against the distinct update keys (broadcast by
+Spark when that key list is small, so the table is not shuffled), and one row
+per update key is appended.
 """
 
 from __future__ import annotations
@@ -27,9 +32,18 @@ def one_row_per_key(rows: DataFrame, key: Sequence[str], priority: str | None =
 
 
 def merge_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` with matching keys replaced by ``updates`` rows; other update rows inserted."""
-    both = current.withColumn("_priority", F.lit(0)).unionByName(updates.withColumn("_priority", F.lit(1)))
-    return one_row_per_key(both, key, "_priority").select(*current.columns)
+    """Rows of ``current`` with matching keys replaced by ``updates`` rows; other update rows inserted.
+
+    ``current`` must already hold one row per key. NULL keys match each other,
+    as they do when the table is built.
+    """
+    winners = one_row_per_key(updates, key).select(*current.columns)
+    # Fresh names for the update keys, so the anti-join is unambiguous even when
+    # the updates were derived from the table itself.
+    updated_keys = winners.select(*[F.col(k).alias(f"_update_{i}") for i, k in enumerate(key)])
+    cond = [current[k].eqNullSafe(F.col(f"_update_{i}")) for i, k in enumerate(key)]
+    kept = current.join(updated_keys, cond, "left_anti")
+    return kept.unionByName(winners)
 
 
 def write_keyed_table(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:

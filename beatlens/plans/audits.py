@@ -99,21 +99,25 @@ def quarantine_report(bad: DataFrame) -> DataFrame:
 def duplicate_report_ids(raw_reports: DataFrame) -> DataFrame:
     """Report numbers on more than one row: rows, distinct raw versions (export ignored), exports seen in.
 
-    Two aggregation levels: rows collapse to distinct versions per (dr_no, all
-    raw columns) first, with map-side combining, so even a report number that
-    holds a large share of the rows is reduced before the per-number shuffle.
+    A narrow aggregate over the report number alone (map-side combined) finds
+    the repeated numbers first; only their rows, a small share of the table,
+    are then compared column by column. Versions collapse with a second
+    map-side-combined aggregate, so a number holding a large share of the rows
+    is reduced before its final shuffle.
     """
-    versions = raw_reports.groupBy(*REPORT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(F.when(F.col("export") == "hist", 1).otherwise(0)).alias("_in_hist"),
-        F.max(F.when(F.col("export") != "hist", 1).otherwise(0)).alias("_in_other"),
+    per_id = raw_reports.groupBy("dr_no").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("export").cast("int").alias("export_count"),
     )
-    per_id = versions.groupBy("dr_no").agg(
-        F.sum("_rows").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_versions"),
-        (F.max("_in_hist") + F.max("_in_other")).cast("int").alias("export_count"),
+    repeated = per_id.where(F.col("row_count") > 1)
+    versions = (
+        raw_reports.join(repeated.select("dr_no"), "dr_no", "left_semi")
+        .groupBy(*REPORT_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("dr_no")
+        .agg(F.count(F.lit(1)).alias("distinct_versions"))
     )
-    return per_id.where(F.col("row_count") > 1).select(
+    return repeated.join(versions, "dr_no", "inner").select(
         F.col("dr_no").alias("incident_id"), "row_count", "distinct_versions", "export_count"
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from beatlens.operators.keyed import merge_by_key
+from beatlens.operators.keyed import merge_by_key, one_row_per_key
 from beatlens.plans import audits
 from beatlens.sources.exports import normalize_headers, read_export, require_columns, type_reports, typed_incidents
 from tests.builders import raw_export, report
@@ -54,12 +54,15 @@ def test_quarantine_names_failing_columns_in_order(spark):
 def test_merge_updates_matches_inserts_rest_and_is_idempotent(spark):
     hist = type_reports(raw_export(spark, [report("1", area="1"), report("2", area="2"), report("2", area="3")]), "hist")
     recent = type_reports(raw_export(spark, [report("2", area="9"), report("4", area="4")]), "recent")
-    current = merge_by_key(hist, hist.limit(0), ["incident_id"])
+    current = one_row_per_key(hist, ["incident_id"])
+    assert current.count() == 2
     once = merge_by_key(current, recent, ["incident_id"])
     twice = merge_by_key(once, recent, ["incident_id"])
     got = {r.incident_id: (r.export, r.area_id) for r in once.collect()}
     assert got == {"1": ("hist", 1), "2": ("recent", 9), "4": ("recent", 4)}
     assert sorted(once.collect()) == sorted(twice.collect())
+    # Updates taken from the table itself change nothing.
+    assert sorted(merge_by_key(once, once, ["incident_id"]).collect()) == sorted(once.collect())
 
 
 def test_duplicate_versions_ignore_export(spark):
@@ -85,3 +88,15 @@ def test_profile_lists_twelve_columns(spark):
     rows = audits.incident_profile(typed).collect()
     assert len(rows) == 12 and {r.row_count for r in rows} == {2}
     assert {r.column_name: r.data_type for r in rows}["occurred_on"] == "date"
+
+
+def test_upsert_job_keeps_one_current_row_per_id(spark, sf0001):
+    from beatlens import jobs
+
+    out = jobs.upsert_incident_table_job(spark, sf0001)
+    typed = jobs._incidents(spark, sf0001)
+    ids = typed.select("incident_id").distinct().count()
+    assert out.count() == ids == out.select("incident_id").distinct().count()
+    recent = {r[0] for r in typed.where(F.col("export") == "recent").select("incident_id").distinct().collect()}
+    assert all((r.export == "recent") == (r.incident_id in recent) for r in out.select("incident_id", "export").collect())
+    assert out.exceptAll(typed).count() == 0
