@@ -101,3 +101,19 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001):
             lo, hi = values.index(got), n - 1 - values[::-1].index(got)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_age_median_within_one_percent_of_rank(spark, sf001):
+    incidents = jobs._incidents(spark, sf001)
+    approx = {r.area_id: r for r in audits.approx_victim_age_median(incidents).collect()}
+    ages: dict = {}
+    for r in incidents.where(F.col("victim_age") > 0).select("area_id", "victim_age").collect():
+        ages.setdefault(r.area_id, []).append(r.victim_age)
+    assert set(ages) == set(approx)
+    for area, values in ages.items():
+        values.sort()
+        n = len(values)
+        got = approx[area]
+        assert got.victim_rows == n
+        lo, hi = values.index(got.median_age), n - 1 - values[::-1].index(got.median_age)
+        assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1
