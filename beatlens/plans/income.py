@@ -88,13 +88,22 @@ def income_extreme_zips(eligible: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return both.select("income_end", rank.alias("income_rank"), "zip", "median_income")
 
 
-def descent_counts(geo_victims: DataFrame, zips: DataFrame, strategy: str | None = None) -> DataFrame:
-    """Victim rows in the given ZIPs counted by decoded descent, most frequent first."""
+def victim_zip_counts(geo_victims: DataFrame, *extra_keys: str) -> DataFrame:
+    """Victim rows per (extra keys, zip, descent code).
+
+    Both the eligibility test and the final counts read this one aggregate, so
+    the victim-to-geocode join runs once and its exchange is reused.
+    """
+    return geo_victims.groupBy(*extra_keys, "zip", "descent_code").agg(F.count(F.lit(1)).alias("_victims"))
+
+
+def descent_counts(zip_counts: DataFrame, zips: DataFrame, strategy: str | None = None) -> DataFrame:
+    """Victims in the given ZIPs counted by decoded descent, from per-(zip, descent) counts."""
     chosen = _hinted(zips.select("zip").distinct(), strategy)
     return (
-        geo_victims.join(chosen, "zip", "left_semi")
+        zip_counts.join(chosen, "zip", "left_semi")
         .groupBy(descent_label("descent_code").alias("victim_descent"))
-        .agg(F.count(F.lit(1)).alias("victim_count"))
+        .agg(F.sum("_victims").alias("victim_count"))
     )
 
 
@@ -108,10 +117,10 @@ def descent_by_income(
     prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """Victim descent counts, pooled over the k richest (``end='top'``) or poorest eligible ZIPs."""
-    geo = geocode_victims(year_victims(incidents, year), geocodes)
-    eligible = eligible_zip_incomes(income, geo, prefix)
+    counts = victim_zip_counts(geocode_victims(year_victims(incidents, year), geocodes))
+    eligible = eligible_zip_incomes(income, counts, prefix)
     # The k picked ZIPs are broadcast: their size is bounded by k.
-    counts = descent_counts(geo, F.broadcast(extreme_zips(eligible, end, k)))
+    counts = descent_counts(counts, F.broadcast(extreme_zips(eligible, end, k)))
     return counts.orderBy(F.desc("victim_count"), F.asc_nulls_first("victim_descent"))
 
 
@@ -131,10 +140,10 @@ def descent_income_hinted(
     join hints such as 'broadcast', 'merge', 'shuffle_hash' or None.
     """
     h = {**DEFAULT_HINTS, **(hints or {})}
-    geo = geocode_victims(year_victims(incidents, year), geocodes, h["geocode"])
-    eligible = eligible_zip_incomes(income, geo, prefix, h["eligible"])
+    counts = victim_zip_counts(geocode_victims(year_victims(incidents, year), geocodes, h["geocode"]))
+    eligible = eligible_zip_incomes(income, counts, prefix, h["eligible"])
     ends = [
-        descent_counts(geo, extreme_zips(eligible, end, k), h["extremes"]).withColumn("income_end", F.lit(end))
+        descent_counts(counts, extreme_zips(eligible, end, k), h["extremes"]).withColumn("income_end", F.lit(end))
         for end in (TOP, BOTTOM)
     ]
     return (
@@ -164,10 +173,10 @@ def descent_extremes_by_year(
         & (F.col("occurred_on") < F.lit(dt.date(last + 1, 1, 1)))
         & F.col("descent_code").isNotNull()
     ).withColumn("year", F.year("occurred_on").cast("int"))
-    geo = geocode_victims(victims, geocodes)
+    counts = victim_zip_counts(geocode_victims(victims, geocodes), "year")
     candidates = income.where(F.col("community").startswith(prefix) & F.col("median_income").isNotNull())
     eligible = (
-        candidates.join(geo.select("year", "zip").distinct(), "zip", "inner")
+        candidates.join(counts.select("year", "zip").distinct(), "zip", "inner")
         .groupBy("year", "zip")
         .agg(F.max("median_income").alias("median_income"))
     )
@@ -182,9 +191,9 @@ def descent_extremes_by_year(
         picks = part if picks is None else picks.unionByName(part)
     return (
         # At most 2k picks per year of the range: a proven bound, so broadcast.
-        geo.join(F.broadcast(picks), ["year", "zip"], "inner")
+        counts.join(F.broadcast(picks), ["year", "zip"], "inner")
         .groupBy("year", "income_end", descent_label("descent_code").alias("victim_descent"))
-        .agg(F.count(F.lit(1)).alias("victim_count"))
+        .agg(F.sum("_victims").alias("victim_count"))
     )
 
 
@@ -205,16 +214,16 @@ def income_quintile_victims(
     groups: int = 5,
 ) -> DataFrame:
     """Eligible ZIPs cut into income groups (ntile: sizes differ by at most one, larger first), victims by descent."""
-    geo = geocode_victims(year_victims(incidents, year), geocodes)
-    eligible = eligible_zip_incomes(income, geo, prefix)
+    counts = victim_zip_counts(geocode_victims(year_victims(incidents, year), geocodes))
+    eligible = eligible_zip_incomes(income, counts, prefix)
     # One window over the eligible ZIP list: at most one row per ZIP code.
     quintiles = eligible.select(
         "zip", F.ntile(groups).over(Window.orderBy("median_income", "zip")).cast("int").alias("quintile")
     )
     return (
-        geo.join(quintiles, "zip", "inner")
+        counts.join(quintiles, "zip", "inner")
         .groupBy("quintile", descent_label("descent_code").alias("victim_descent"))
-        .agg(F.count(F.lit(1)).alias("victim_count"))
+        .agg(F.sum("_victims").alias("victim_count"))
     )
 
 
