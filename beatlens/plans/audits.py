@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +86,14 @@ def failed_columns(raw: DataFrame) -> F.Column:
 
 
 def split_bad_rows(raw: DataFrame, export: str) -> tuple[DataFrame, DataFrame]:
-    """(bad raw rows with ``failed_columns``, typed rows of the good ones). NULL text alone is never bad."""
-    flagged = raw.withColumn("failed_columns", failed_columns(raw))
-    bad = flagged.where(F.size("failed_columns") > 0).withColumn("export", F.lit(export))
-    good = type_reports(flagged.where(F.size("failed_columns") == 0).drop("failed_columns"), export)
+    """(bad raw rows with ``failed_columns``, typed rows of the good ones). NULL text alone is never bad.
+
+    Rows are split on a plain OR of the per-column failure tests (compiled
+    code); the list of failing column names is built only for the bad rows.
+    """
+    any_bad = reduce(lambda a, b: a | b, [bad for _, bad in _failure_flags(raw)])
+    bad = raw.where(any_bad).withColumn("failed_columns", failed_columns(raw)).withColumn("export", F.lit(export))
+    good = type_reports(raw.where(~any_bad), export)
     return bad, good
 
 
@@ -201,7 +206,7 @@ def inferred_column_types(exports: dict[str, DataFrame]) -> DataFrame:
         .agg(
             F.count_if(~F.coalesce(as_long.between(-(2**31), 2**31 - 1), F.lit(False))).alias("not_int"),
             F.count_if(as_long.isNull()).alias("not_long"),
-            F.count_if(~v.rlike(DECIMAL_SHAPE)).alias("not_double"),
+            F.count_if(~integral & ~v.rlike(DECIMAL_SHAPE)).alias("not_double"),
         )
     )
     listed = stacked.sparkSession.createDataFrame(columns, "export string, position int, column_name string")
