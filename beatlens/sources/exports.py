@@ -82,12 +82,17 @@ def require_columns(df: DataFrame, required: Iterable[str], table: str) -> DataF
     return df
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table. CSV is read with its header and every value as text (no inference)."""
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", infer_types: bool = False) -> DataFrame:
+    """Read one table. CSV is read with its header and, unless ``infer_types``, every value as text.
+
+    ``infer_types`` asks Spark's CSV reader to infer column types (an extra pass
+    over the file; '0830' becomes the integer 830). The typing rules of this
+    library work on either form, so inference is only for callers who want it.
+    """
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+        return spark.read.option("header", "true").option("inferSchema", str(infer_types).lower()).csv(path)
     return spark.read.format(fmt).load(path)
 
 

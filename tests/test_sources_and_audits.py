@@ -100,3 +100,22 @@ def test_upsert_job_keeps_one_current_row_per_id(spark, sf0001):
     recent = {r[0] for r in typed.where(F.col("export") == "recent").select("incident_id").distinct().collect()}
     assert all((r.export == "recent") == (r.incident_id in recent) for r in out.select("incident_id", "export").collect())
     assert out.exceptAll(typed).count() == 0
+
+
+def test_positional_day_parts_on_inferred_csv_exports(spark, tmp_path):
+    from beatlens.plans import dayparts
+    from beatlens.sources.exports import read_table
+
+    first = raw_export(spark, [report("1", time_occ="0830", premis_desc="STREET"),
+                               report("2", time_occ="2300", premis_desc="STREET")])
+    second = raw_export(spark, [report("3", time_occ="1300", premis_desc="STREET"),
+                                report("4", time_occ="1300", premis_desc="Street")])
+    paths = []
+    for i, df in enumerate((first, second)):
+        path = str(tmp_path / f"export{i}.csv")
+        df.write.option("header", "true").csv(path)
+        paths.append(path)
+    inferred = [read_table(spark, p, "csv", infer_types=True) for p in paths]
+    assert dict(inferred[0].dtypes)["time_occ"] == "int"
+    got = [tuple(r) for r in dayparts.street_day_parts_positional(inferred).collect()]
+    assert got == [("Afternoon", 1), ("Morning", 1), ("Night", 1)]
