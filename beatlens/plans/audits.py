@@ -98,6 +98,7 @@ def split_bad_rows(raw: DataFrame, export: str) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_report(bad: DataFrame) -> DataFrame:
+    """The quarantined rows as (incident_id, export, failed_columns)."""
     return bad.select(F.col("dr_no").alias("incident_id"), "export", "failed_columns")
 
 
@@ -150,6 +151,7 @@ def area_name_conflicts(raw_reports: DataFrame) -> DataFrame:
 
 
 def status_outcomes_by_area(raw_reports: DataFrame) -> DataFrame:
+    """Per area: reports, reports ending in an adult or juvenile arrest, and their share."""
     return (
         raw_reports.groupBy(parse_integer("area").alias("area_id"))
         .agg(F.count(F.lit(1)).alias("report_count"), F.count_if(is_arrest("status")).alias("arrest_count"))
@@ -170,6 +172,7 @@ def mocode_frequency(raw_reports: DataFrame) -> DataFrame:
 
 
 def victim_sex_descent_cube(raw_reports: DataFrame) -> DataFrame:
+    """Report counts over every grouping of victim sex and descent text, subtotals labelled by grouping."""
     cube = raw_reports.cube("vict_sex", "vict_descent").agg(
         F.count(F.lit(1)).alias("report_count"), F.grouping_id().alias("_g")
     )
@@ -256,6 +259,7 @@ def incidents_without_station(incidents: DataFrame, stations: DataFrame) -> Data
 
 
 def victim_descent_by_area(incidents: DataFrame) -> DataFrame:
+    """Victims per area and decoded descent over all years."""
     return (
         incidents.where(F.col("descent_code").isNotNull())
         .groupBy("area_id", descent_label("descent_code").alias("victim_descent"))
@@ -264,6 +268,7 @@ def victim_descent_by_area(incidents: DataFrame) -> DataFrame:
 
 
 def descent_labels(incidents: DataFrame) -> DataFrame:
+    """Every row with its decoded victim descent."""
     return incidents.select("incident_id", "descent_code", descent_label("descent_code").alias("victim_descent"))
 
 
@@ -273,6 +278,7 @@ def incident_row_ids(incidents: DataFrame) -> DataFrame:
 
 
 def top_premises(incidents: DataFrame, k: int = 10) -> DataFrame:
+    """Premises ranked by report count, ranks with gaps, ties at the cut kept."""
     counts = (
         incidents.where(F.col("premise").isNotNull())
         .groupBy("premise")
@@ -283,12 +289,14 @@ def top_premises(incidents: DataFrame, k: int = 10) -> DataFrame:
 
 
 def busiest_locations(incidents: DataFrame, k: int = 20) -> DataFrame:
+    """Located coordinates ranked by report count, ranks with gaps, ties at the cut kept."""
     counts = incidents.where(is_located()).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("report_count"))
     ranked = top_k_with_ties(counts, [F.desc("report_count")], k, "location_rank")
     return ranked.orderBy(F.desc("report_count"), "lat", "lon")
 
 
 def grid_cell_counts(incidents: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Located rows per grid cell (a hundredth of a degree by default)."""
     return (
         incidents.where(is_located())
         .groupBy(grid_cell("lat", cells_per_degree).alias("cell_lat"), grid_cell("lon", cells_per_degree).alias("cell_lon"))
@@ -305,6 +313,7 @@ def approx_distinct_reports(incidents: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def approx_victim_age_median(incidents: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per area: exact count of rows with a positive age and an approximate median age (rank error 1/accuracy)."""
     return (
         incidents.where(F.col("victim_age") > 0)
         .groupBy("area_id")

@@ -66,6 +66,7 @@ def daily_counts_filled(incidents: DataFrame) -> DataFrame:
 
 
 def monthly_counts_by_area(incidents: DataFrame) -> DataFrame:
+    """Rows per area and calendar month of occurrence; NULL areas and dates are groups of their own."""
     return incidents.groupBy(
         "area_id", F.year("occurred_on").alias("year"), F.month("occurred_on").alias("month")
     ).agg(F.count(F.lit(1)).alias("incident_count"))
@@ -143,6 +144,7 @@ def year_area_rollup(incidents: DataFrame) -> DataFrame:
 
 
 def victim_age_bands(incidents: DataFrame) -> DataFrame:
+    """Rows per occurrence year and victim age band (NULL or non-positive ages are 'unknown')."""
     return incidents.groupBy(
         F.year("occurred_on").alias("year"), age_band("victim_age").alias("band")
     ).agg(F.count(F.lit(1)).alias("report_count"))
@@ -162,6 +164,7 @@ def report_delay_summary(incidents: DataFrame) -> DataFrame:
 
 
 def weapon_share_by_year(incidents: DataFrame) -> DataFrame:
+    """Per occurrence year: rows with a firearm, another weapon or none, and the firearm share."""
     armed = F.col("weapon_code").isNotNull()
     firearm = armed & is_firearm("weapon_code")
     return (

@@ -51,10 +51,12 @@ def street_day_parts_positional(
 
 
 def incident_day_parts(incidents: DataFrame) -> DataFrame:
+    """Every row with its part of the day (NULL time gives NULL)."""
     return incidents.select("incident_id", "time_hhmm", day_part("time_hhmm").alias("period"))
 
 
 def day_part_by_area(incidents: DataFrame) -> DataFrame:
+    """Rows per area and part of the day, all premises."""
     return incidents.groupBy("area_id", day_part("time_hhmm").alias("period")).agg(
         F.count(F.lit(1)).alias("incident_count")
     )

@@ -72,6 +72,7 @@ def nearest_distance(incidents: DataFrame, stations: DataFrame, by: str, weapons
 
 
 def assigned_station_per_incident(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every row paired with its area's station(s) and the distance; zero coordinates are measured as they are."""
     return attach_assigned_station(incidents, stations).select(
         "incident_id", "area_id", "fid", "division", "distance_km"
     )
@@ -91,11 +92,13 @@ def assigned_station_with_function(incidents: DataFrame, stations: DataFrame, fn
 
 
 def nearest_station_per_incident(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every located row with its nearest station and the distance; repeated rows stay repeated."""
     located = incidents.where(is_located()).select("incident_id", "lat", "lon")
     return attach_nearest_station(located, stations).select("incident_id", "fid", "division", "distance_km")
 
 
 def incident_station_distances(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Distance from every located row to every located station (the full distance matrix)."""
     located = incidents.where(is_located()).select("incident_id", "lat", "lon")
     return explode_station_distances(located, stations).select("incident_id", "fid", "distance_km")
 

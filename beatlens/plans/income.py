@@ -57,6 +57,7 @@ def geocode_victims(victims: DataFrame, geocodes: DataFrame, strategy: str | Non
 
 
 def reverse_geocoded_victims(incidents: DataFrame, geocodes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per victim row and matching geocode: incident_id, descent_code, zip."""
     return geocode_victims(year_victims(incidents, year), geocodes).select("incident_id", "descent_code", "zip")
 
 
@@ -198,6 +199,7 @@ def descent_extremes_by_year(
 
 
 def victims_by_zip_descent(incidents: DataFrame, geocodes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Geocoded victims of the year per ZIP text and decoded descent, every ZIP."""
     return (
         geocode_victims(year_victims(incidents, year), geocodes)
         .groupBy("zip", descent_label("descent_code").alias("victim_descent"))
