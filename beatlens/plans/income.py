@@ -33,6 +33,13 @@ TOP, BOTTOM = "top", "bottom"
 # Join strategies used when a caller names none: broadcast the geocodes and the
 # victim ZIP list, sort-merge the joins against the extreme ZIPs.
 DEFAULT_HINTS = {"geocode": "broadcast", "eligible": "broadcast", "extremes": "merge"}
+# The default geocode broadcast applies only to a geocode list of at most this many rows.
+MAX_DEFAULT_BROADCAST_GEOCODES = 2_000_000
+
+
+def _at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has at most ``rows`` rows (stops counting past the bound)."""
+    return df.limit(rows + 1).count() <= rows
 
 
 def _hinted(df: DataFrame, strategy: str | None) -> DataFrame:
@@ -138,9 +145,14 @@ def descent_income_hinted(
 
     ``hints`` keys: 'geocode' (victims to geocodes), 'eligible' (incomes to
     victim ZIPs) and 'extremes' (victims to the picked ZIPs); values are Spark
-    join hints such as 'broadcast', 'merge', 'shuffle_hash' or None.
+    join hints such as 'broadcast', 'merge', 'shuffle_hash' or None. Named
+    strategies are always applied. Unnamed ones take the defaults, except that
+    the geocode list is broadcast by default only when it has at most
+    MAX_DEFAULT_BROADCAST_GEOCODES rows; a longer list is left to Spark.
     """
     h = {**DEFAULT_HINTS, **(hints or {})}
+    if "geocode" not in (hints or {}) and not _at_most(geocodes, MAX_DEFAULT_BROADCAST_GEOCODES):
+        h["geocode"] = None
     counts = victim_zip_counts(geocode_victims(year_victims(incidents, year), geocodes, h["geocode"]))
     eligible = eligible_zip_incomes(income, counts, prefix, h["eligible"])
     ends = [
