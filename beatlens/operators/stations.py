@@ -232,3 +232,34 @@ def stations_within_radius(
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def radius_counts(
+    points: DataFrame, stations: DataFrame, radius_km: float, weight: str, lat: str = "lat", lon: str = "lon"
+) -> DataFrame:
+    """Per located station: the summed ``weight`` of points no farther than ``radius_km`` (stations with none absent).
+
+    A short station list becomes one global aggregate with a conditional sum
+    per station (compiled, partial sums per task, one tiny final merge). A
+    longer list pairs points with stations from the broadcast array.
+    """
+    present = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    listed = _short_station_list(stations)
+    if listed is None:
+        pairs = stations_within_radius(present, stations, radius_km, lat, lon)
+        return pairs.groupBy("fid").agg(F.sum(weight).alias("total"))
+    if not listed:
+        return stations.sparkSession.createDataFrame([], "fid bigint, total bigint")
+    sums = present.agg(
+        *[
+            F.sum(
+                F.when(haversine_km(F.col(lat), F.col(lon), F.lit(s.lat), F.lit(s.lon), nullable=False) <= radius_km,
+                       F.col(weight))
+            ).alias(f"_s{i}")
+            for i, s in enumerate(listed)
+        ]
+    )
+    per_station = F.array(
+        *[F.struct(F.lit(s.fid).cast("bigint").alias("fid"), F.col(f"_s{i}").alias("total")) for i, s in enumerate(listed)]
+    )
+    return sums.select(F.inline(per_station)).where(F.col("total").isNotNull())

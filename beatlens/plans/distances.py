@@ -25,7 +25,7 @@ from beatlens.operators.stations import (
     attach_nearest_station,
     explode_station_distances,
     located_stations,
-    stations_within_radius,
+    radius_counts,
 )
 from beatlens.sources.duckdb_views import LOCATED_DUCKDB, with_typed_tables
 
@@ -139,12 +139,12 @@ def station_nearest_workload(incidents: DataFrame, stations: DataFrame) -> DataF
 def incidents_within_radius(incidents: DataFrame, stations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Per located station: located rows within ``radius_km`` (a row may count for several stations)."""
     points = incidents.where(is_located()).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
-    near = stations_within_radius(points, stations, radius_km).groupBy("fid").agg(F.sum("_n").alias("incident_count"))
+    near = radius_counts(points, stations, radius_km, "_n")
     return (
         located_stations(stations)
         .select("fid", "division")
         .join(near, "fid", "left")
-        .select("fid", "division", F.coalesce("incident_count", F.lit(0)).alias("incident_count"))
+        .select("fid", "division", F.coalesce("total", F.lit(0)).cast("bigint").alias("incident_count"))
     )
 
 
