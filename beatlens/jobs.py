@@ -114,6 +114,10 @@ def weapon_share_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.weapon_share_by_year(_incidents(spark, data_dir))
 
 
+def late_report_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.late_report_profile(_raw(spark, data_dir))
+
+
 def top_crime_types_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.top_crime_types_per_year(_raw(spark, data_dir))
 
@@ -138,6 +142,10 @@ def day_part_by_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dayparts.day_part_by_area(_incidents(spark, data_dir))
 
 
+def premise_day_part_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dayparts.premise_day_part_matrix(_incidents(spark, data_dir))
+
+
 def day_part_udf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dayparts.day_part_with_function(_incidents(spark, data_dir))
 
@@ -246,6 +254,10 @@ def incidents_within_radius_job(spark: SparkSession, data_dir: str) -> DataFrame
     return distances.incidents_within_radius(*_with_stations(spark, data_dir))
 
 
+def station_coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distances.station_coverage_gaps(*_with_stations(spark, data_dir))
+
+
 def weapon_type_by_division_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.weapon_type_by_division(*_with_stations(spark, data_dir))
 

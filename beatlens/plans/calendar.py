@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.labels import AGE_BANDS, OLDEST_BAND, UNKNOWN_AGE, age_band, is_firearm
-from beatlens.functions.parsing import parse_report_date
+from beatlens.functions.parsing import parse_integer, parse_report_date
 from beatlens.operators.ranking import top_k_with_ties
 from beatlens.sources.duckdb_views import with_typed_tables
 
@@ -179,6 +179,18 @@ def weapon_share_by_year(incidents: DataFrame) -> DataFrame:
     )
 
 
+def late_report_profile(raw_reports: DataFrame, min_days: int = 365) -> DataFrame:
+    """Reports filed ``min_days`` or more after the crime, per crime description and victim age band."""
+    occurred = parse_report_date("date_occ")
+    reported = parse_report_date("date_rptd")
+    age = parse_integer("vict_age")
+    return (
+        raw_reports.where(F.datediff(reported, occurred) >= min_days)
+        .groupBy("crm_cd_desc", age_band(age).alias("band"))
+        .agg(F.count(F.lit(1)).alias("late_count"))
+    )
+
+
 def top_crime_types_per_year(raw_reports: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent crime descriptions per occurrence year, dense ranks so ties never leave gaps."""
     counts = (
@@ -296,3 +308,18 @@ LEFT JOIN (SELECT area_id, year(occurred_on) AS year, count(*) AS n FROM typed_i
            WHERE area_id IS NOT NULL AND occurred_on IS NOT NULL GROUP BY 1, 2) p
   ON p.area_id = a.area_id AND p.year = a.year - 1
 """)
+
+LATE_REPORT_PROFILE_DUCKDB_SQL = with_typed_tables(f"""
+SELECT r.crm_cd_desc, {_AGE_BAND_DUCKDB} AS band, count(*) AS late_count
+FROM (
+  SELECT crm_cd_desc,
+    CASE WHEN regexp_full_match(vict_age, '-?[0-9]+') THEN TRY_CAST(vict_age AS INTEGER) END AS victim_age,
+    CASE WHEN regexp_full_match(date_rptd, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')
+         THEN CAST(try_strptime(date_rptd, '%m/%d/%Y %I:%M:%S %p') AS DATE) END AS reported_on,
+    CASE WHEN regexp_full_match(date_occ, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')
+         THEN CAST(try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p') AS DATE) END AS occurred_on
+  FROM raw_reports
+) r
+WHERE r.reported_on - r.occurred_on >= 365
+GROUP BY 1, 2
+""")

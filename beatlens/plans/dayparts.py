@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beatlens.functions.labels import day_part
 from beatlens.functions.parsing import parse_integer
 from beatlens.functions.udfs import default_day_part, integer_to_text_udf
+from beatlens.operators.ranking import top_k_with_ties
 from beatlens.functions.labels import day_part_duckdb_sql
 from beatlens.sources.duckdb_views import with_typed_tables
 
@@ -62,6 +63,24 @@ def day_part_by_area(incidents: DataFrame) -> DataFrame:
     )
 
 
+def premise_day_part_matrix(incidents: DataFrame, k: int = 10) -> DataFrame:
+    """Rows per part of the day for the k premises with the most reports (ranks with gaps, ties kept).
+
+    One aggregate per (premise, period); premise totals and their ranks come
+    from that small result, so the reports are read and shuffled once.
+    """
+    cells = (
+        incidents.where(F.col("premise").isNotNull())
+        .groupBy("premise", day_part("time_hhmm").alias("period"))
+        .agg(F.count(F.lit(1)).alias("incident_count"))
+    )
+    totals = cells.groupBy("premise").agg(F.sum("incident_count").alias("_total"))
+    top = top_k_with_ties(totals, [F.desc("_total")], k, "premise_rank")
+    return cells.join(top.select("premise", "premise_rank"), "premise", "inner").select(
+        "premise", "premise_rank", "period", "incident_count"
+    )
+
+
 def day_part_with_function(
     incidents: DataFrame, fn: Callable[[int | None], str | None] | None = None
 ) -> DataFrame:
@@ -87,3 +106,13 @@ SELECT incident_id, time_hhmm, {_PERIOD} AS period FROM typed_incidents
 DAY_PART_BY_AREA_DUCKDB_SQL = with_typed_tables(f"""
 SELECT area_id, {_PERIOD} AS period, count(*) AS incident_count FROM typed_incidents GROUP BY 1, 2
 """)
+
+PREMISE_DAY_PART_MATRIX_DUCKDB_SQL = with_typed_tables(f"""
+SELECT c.premise, CAST(t.premise_rank AS INTEGER) AS premise_rank, c.period, c.incident_count
+FROM (SELECT premise, {_PERIOD} AS period, count(*) AS incident_count
+      FROM typed_incidents WHERE premise IS NOT NULL GROUP BY 1, 2) c
+JOIN (SELECT premise, rank() OVER (ORDER BY count(*) DESC) AS premise_rank
+      FROM typed_incidents WHERE premise IS NOT NULL GROUP BY premise) t
+  ON c.premise = t.premise
+WHERE t.premise_rank <= 10
+""")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.functions.geo import is_located
+from beatlens.functions.geo import grid_cell, is_located
 from beatlens.functions.geo import haversine_km_duckdb_sql
 from beatlens.functions.labels import is_firearm
 from beatlens.functions.udfs import default_haversine, four_doubles_udf
@@ -171,6 +171,19 @@ def weapon_type_by_division(incidents: DataFrame, stations: DataFrame) -> DataFr
     )
 
 
+def station_coverage_gaps(incidents: DataFrame, stations: DataFrame, max_km: float = 3.0) -> DataFrame:
+    """Grid cells (a hundredth of a degree) whose located reports lie on average more than ``max_km``
+    from their nearest station: cell, report count, mean and largest nearest-station distance."""
+    points = incidents.where(is_located()).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
+    matched = attach_nearest_station(points, stations)
+    cells = matched.groupBy(grid_cell("lat").alias("cell_lat"), grid_cell("lon").alias("cell_lon")).agg(
+        F.sum("_n").alias("incident_count"),
+        (F.sum(F.col("distance_km") * F.col("_n")) / F.sum("_n")).alias("mean_nearest_km"),
+        F.max("distance_km").alias("max_nearest_km"),
+    )
+    return cells.where(F.col("mean_nearest_km") > max_km)
+
+
 def nearest_distance_quantiles(incidents: DataFrame, stations: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per nearest division of armed located rows: exact count, approximate median and 90th percentile km."""
     rows = armed_located(incidents, ANY).select("lat", "lon")
@@ -269,3 +282,10 @@ SELECT division, count(*) AS report_count,
        count(*) FILTER (WHERE starts_with(weapon_code, '1')) / count(*) AS firearm_share
 FROM nearest GROUP BY 1
 """)
+
+STATION_COVERAGE_GAPS_DUCKDB_SQL = with_typed_tables("""
+SELECT CAST(floor(CAST(lat AS DECIMAL(20, 10)) * 100) AS INTEGER) AS cell_lat,
+       CAST(floor(CAST(lon AS DECIMAL(20, 10)) * 100) AS INTEGER) AS cell_lon,
+       count(*) AS incident_count, avg(distance_km) AS mean_nearest_km, max(distance_km) AS max_nearest_km
+FROM nearest GROUP BY 1, 2 HAVING avg(distance_km) > 3.0
+""")

@@ -87,6 +87,9 @@ CASES = {
     "grid_cell_counts": (jobs.grid_cell_counts_job, audits.GRID_CELL_COUNTS_DUCKDB_SQL),
     "area_year_over_year": (jobs.area_year_over_year_job, calendar.AREA_YEAR_OVER_YEAR_DUCKDB_SQL),
     "weapon_type_by_division": (jobs.weapon_type_by_division_job, distances.WEAPON_TYPE_BY_DIVISION_DUCKDB_SQL),
+    "premise_day_part_matrix": (jobs.premise_day_part_matrix_job, dayparts.PREMISE_DAY_PART_MATRIX_DUCKDB_SQL),
+    "late_report_profile": (jobs.late_report_profile_job, calendar.LATE_REPORT_PROFILE_DUCKDB_SQL),
+    "station_coverage_gaps": (jobs.station_coverage_gaps_job, distances.STATION_COVERAGE_GAPS_DUCKDB_SQL),
 }
 
 # Results whose row order is part of what they return.
