@@ -88,3 +88,14 @@ def test_quintiles_sizes_differ_by_at_most_one(spark):
     q = eligible.select(F.ntile(5).over(Window.orderBy("median_income", "zip")).alias("q"))
     sizes = [r[1] for r in q.groupBy("q").count().orderBy("q").collect()]
     assert sizes == [3, 3, 2, 2, 2]
+
+
+def test_geocode_text_matches_report_coordinates_as_numbers(spark):
+    rows = [report("1", "06/01/2015 12:00:00 AM", vict_descent="W", lat="34.05", lon="-118.25")]
+    incidents = typed_incidents({"hist": raw_export(spark, rows)})
+    geocodes = type_geocodes(
+        spark.createDataFrame([("34.0500", "-118.2500", "90001"), ("34.0500", "-118.2500", "90001-1234")],
+                              "lat string, lon string, zipcode string")
+    )
+    got = sorted(r.zip for r in income.reverse_geocoded_victims(incidents, geocodes).collect())
+    assert got == ["90001", "90001-1234"]
