@@ -163,6 +163,7 @@ def attach_nearest_station(
     ``row_key`` names a column unique per incident row; it is needed only when
     the station list exceeds ``MAX_BROADCAST_STATIONS`` and must be chunked.
     """
+    incidents = incidents.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     listed = _short_station_list(stations)
     if listed is not None:
         return _nearest_inline(incidents, listed, lat, lon)
@@ -177,7 +178,10 @@ def attach_nearest_station(
             F.col("_nearest.distance_km").alias("distance_km"),
         )
     if row_key is None:
-        keyed = incidents.withColumn("_row", F.monotonically_increasing_id())
+        # The generated key is read by every chunk and by the final join, so the
+        # keyed rows are checkpointed (to the session's checkpoint folder) to
+        # pin the key to one computation.
+        keyed = incidents.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
         key = "_row"
     else:
         keyed, key = incidents, row_key
