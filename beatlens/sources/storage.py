@@ -3,24 +3,32 @@
 Jobs that materialise a table (typed incidents, quarantined rows, keyed
 merges, stream sinks and checkpoints) write under the shared folder the cluster
 names in ``spark.checkpoint.dir``, so that every executor and a restarted driver
-see the same files. Nothing is written to a machine-local temporary folder.
+see the same files. On a cluster nothing is written to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if the session has none."""
-    folder = spark.conf.get(SHARED_DIR_SETTING, None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the setting is absent and the session runs in local mode (one
+    machine, so any local folder is shared by all executors), a fresh
+    temporary folder is created and set as the session's checkpoint folder.
+    On a cluster the setting is required.
+    """
+    folder = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="beatlens-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
     if not folder:
         raise RuntimeError(
             f"{SHARED_DIR_SETTING} is not set; point it at a folder shared by the driver and all executors"
@@ -40,10 +48,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
