@@ -30,10 +30,12 @@ def test_report_dates(spark):
     got = one_column(
         spark,
         ["01/08/2020 12:00:00 AM", "12/31/2015 11:59:59 PM", "02/30/2015 12:00:00 AM", "1/8/2020 12:00:00 AM",
-         "01/08/2020", "2015-03-01", "01/08/2020 12:00:00 am", None],
+         "01/08/2020", "2015-03-01", "01/08/2020 12:00:00 am", None, "02/29/2016 01:30:00 PM",
+         "01/08/2020 13:00:00 PM", "01/08/2020 00:00:00 AM", "01/08/2020 12:60:00 AM", "01/08/0000 12:00:00 AM"],
         parse_report_date,
     )
-    assert got == [dt.date(2020, 1, 8), dt.date(2015, 12, 31), None, None, None, None, None, None]
+    assert got == [dt.date(2020, 1, 8), dt.date(2015, 12, 31), None, None, None, None, None, None,
+                   dt.date(2016, 2, 29), None, None, None, None]
 
 
 def test_integers(spark):
