@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The report date layout MM/dd/yyyy hh:mm:ss AM (e.g. "03/01/2015 12:00:00 AM") as a pattern: month 01-12, day 01-31, a four-digit year other than
-# 0000, a 12-hour clock (hour 01-12, minutes and seconds 00-59), upper-case AM or PM.
+# The report date layout MM/dd/yyyy hh:mm:ss AM (e.g. "03/01/2015 12:00:00 AM") as a
+# pattern: month 01-12, day 01-31, a four-digit year other than 0000, a 12-hour clock
+# (hour 01-12, minutes and seconds 00-59), upper-case AM or PM.
 REPORT_DATE_SHAPE = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/(?!0000)[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
 )
