@@ -92,7 +92,14 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", infer_types
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", "true").option("inferSchema", str(infer_types).lower()).csv(path)
+        # Values keep their surrounding spaces ('STREET ' is not 'STREET').
+        return (
+            spark.read.option("header", "true")
+            .option("inferSchema", str(infer_types).lower())
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
     return spark.read.format(fmt).load(path)
 
 

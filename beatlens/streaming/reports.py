@@ -38,7 +38,11 @@ def read_report_stream(
     """A stream of raw report rows from files appearing under ``source``, read with a declared schema."""
     reader = spark.readStream.schema(REPORT_TEXT_SCHEMA).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = (
+            reader.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return normalize_headers(reader.load(source))

@@ -119,3 +119,24 @@ def test_positional_day_parts_on_inferred_csv_exports(spark, tmp_path):
     assert dict(inferred[0].dtypes)["time_occ"] == "int"
     got = [tuple(r) for r in dayparts.street_day_parts_positional(inferred).collect()]
     assert got == [("Afternoon", 1), ("Morning", 1), ("Night", 1)]
+
+
+def test_csv_exports_with_published_headers_type_like_parquet(spark, sf0001, tmp_path):
+    from beatlens import jobs
+    from beatlens.sources.dimensions import load_stations, load_zip_income
+    from beatlens.sources.exports import read_exports
+
+    # Headers spelled the way published exports spell them, trailing space included.
+    spelled = {"dr_no": "DR_NO", "date_rptd": "Date Rptd", "date_occ": "DATE OCC", "time_occ": "TIME OCC",
+               "area": "AREA ", "vict_age": "Vict Age", "part_1_2": "Part 1-2"}
+    for table in ("crimes_hist", "crimes_recent", "station_sites", "zip_income"):
+        df = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        df = df.select([F.col(c).alias(spelled.get(c, c.replace("_", " ").title())) for c in df.columns])
+        (df.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / f"{table}.csv")))
+    csv_dir = str(tmp_path)
+    from_csv = typed_incidents(read_exports(spark, csv_dir, "csv"))
+    from_parquet = jobs._incidents(spark, sf0001)
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+    assert sorted(load_stations(spark, csv_dir, "csv").collect()) == sorted(load_stations(spark, sf0001).collect())
+    assert sorted(load_zip_income(spark, csv_dir, "csv").collect()) == sorted(load_zip_income(spark, sf0001).collect())
