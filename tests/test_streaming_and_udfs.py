@@ -117,3 +117,14 @@ def test_age_median_within_one_percent_of_rank(spark, sf001):
         assert got.victim_rows == n
         lo, hi = values.index(got.median_age), n - 1 - values[::-1].index(got.median_age)
         assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1
+
+
+def test_ingest_from_csv_files_keeps_spaces(spark):
+    folder = tempfile.mkdtemp(prefix="beatlens-csv-stream-")
+    rows = raw_export(spark, [report("1", premis_desc="STREET "), report("2", premis_desc="STREET")])
+    (rows.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(f"{folder}/in"))
+    stream = streams.read_report_stream(spark, f"{folder}/in", fmt="csv")
+    streams.ingest_typed_reports(stream, f"{folder}/table", f"{folder}/checkpoint")
+    got = sorted((r.incident_id, r.premise) for r in spark.read.parquet(f"{folder}/table").collect())
+    assert got == [("1", "STREET "), ("2", "STREET")]
