@@ -258,6 +258,10 @@ def station_coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.station_coverage_gaps(*_with_stations(spark, data_dir))
 
 
+def station_load_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distances.station_load_by_hour(*_with_stations(spark, data_dir))
+
+
 def weapon_type_by_division_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.weapon_type_by_division(*_with_stations(spark, data_dir))
 

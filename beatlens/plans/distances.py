@@ -171,6 +171,24 @@ def weapon_type_by_division(incidents: DataFrame, stations: DataFrame) -> DataFr
     )
 
 
+def hour_of_day(hhmm: Column | str) -> Column:
+    """Hour (0-23) of an HHMM integer; NULL for a NULL time or one outside 0000-2359."""
+    t = F.col(hhmm) if isinstance(hhmm, str) else hhmm
+    return F.when((t >= 0) & (t < 2400), (t / 100).cast("int"))
+
+
+def station_load_by_hour(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per nearest station and hour of the day of located reports: report count, for shift planning.
+
+    Reports are first counted per (lat, lon, hour) so each distinct point is measured once per hour
+    it occurs in, not once per report; the hour is NULL for reports without a usable time."""
+    points = incidents.where(is_located()).groupBy("lat", "lon", hour_of_day("time_hhmm").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    matched = attach_nearest_station(points, stations)
+    return matched.groupBy("fid", "division", "hour").agg(F.sum("_n").alias("report_count"))
+
+
 def station_coverage_gaps(incidents: DataFrame, stations: DataFrame, max_km: float = 3.0) -> DataFrame:
     """Grid cells (a hundredth of a degree) whose located reports lie on average more than ``max_km``
     from their nearest station: cell, report count, mean and largest nearest-station distance."""
@@ -283,6 +301,13 @@ SELECT division, count(*) AS report_count,
 FROM nearest GROUP BY 1
 """)
 
+STATION_LOAD_BY_HOUR_DUCKDB_SQL = with_typed_tables("""
+SELECT fid, division,
+       CASE WHEN time_hhmm >= 0 AND time_hhmm < 2400 THEN time_hhmm // 100 END AS hour,
+       count(*) AS report_count
+FROM nearest GROUP BY 1, 2, 3
+""")
+
 STATION_COVERAGE_GAPS_DUCKDB_SQL = with_typed_tables("""
 SELECT CAST(floor(CAST(lat AS DECIMAL(20, 10)) * 100) AS INTEGER) AS cell_lat,
        CAST(floor(CAST(lon AS DECIMAL(20, 10)) * 100) AS INTEGER) AS cell_lon,

@@ -90,6 +90,7 @@ CASES = {
     "premise_day_part_matrix": (jobs.premise_day_part_matrix_job, dayparts.PREMISE_DAY_PART_MATRIX_DUCKDB_SQL),
     "late_report_profile": (jobs.late_report_profile_job, calendar.LATE_REPORT_PROFILE_DUCKDB_SQL),
     "station_coverage_gaps": (jobs.station_coverage_gaps_job, distances.STATION_COVERAGE_GAPS_DUCKDB_SQL),
+    "station_load_by_hour": (jobs.station_load_by_hour_job, distances.STATION_LOAD_BY_HOUR_DUCKDB_SQL),
 }
 
 # Results whose row order is part of what they return.

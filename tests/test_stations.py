@@ -89,3 +89,24 @@ def test_radius_counts_include_empty_stations(spark):
     s = stations(spark, [(1, "ALPHA", 1, 34.0, -118.0), (2, "FAR", 2, 40.0, -100.0)])
     got = {r.fid: r.incident_count for r in distances.incidents_within_radius(reports(spark), s, 30.0).collect()}
     assert got == {1: 3, 2: 0}
+
+
+def test_station_load_by_hour(spark):
+    # Made-up reports: same point at different hours, odd times, and one unlocated row.
+    rows = [
+        report("10", time_occ="0000", lat="34.1", lon="-118"),
+        report("11", time_occ="0059", lat="34.1", lon="-118"),
+        report("12", time_occ="2359", lat="34.1", lon="-118"),
+        report("13", time_occ="1530", lat="34.9", lon="-118"),
+        report("14", time_occ="1530", lat="34.1", lon="-118"),
+        report("15", time_occ="2400", lat="34.9", lon="-118"),
+        report("16", time_occ=None, lat="34.9", lon="-118"),
+        report("17", time_occ="-5", lat="34.1", lon="-118"),
+        report("18", time_occ="0700", lat="0", lon="-118"),
+    ]
+    incidents = typed_incidents({"hist": raw_export(spark, rows)})
+    got = sorted(rows_of(distances.station_load_by_hour(incidents, two_stations(spark))), key=str)
+    # Brute force: ALPHA (34.0) is nearest to 34.1, BRAVO (35.0) to 34.9; hour = HHMM // 100 within 0000-2359.
+    expected = [(1, "ALPHA", 0, 2), (1, "ALPHA", 15, 1), (1, "ALPHA", 23, 1), (1, "ALPHA", None, 1),
+                (2, "BRAVO", 15, 1), (2, "BRAVO", None, 2)]
+    assert got == sorted(expected, key=str)
