@@ -180,13 +180,22 @@ def hour_of_day(hhmm: Column | str) -> Column:
 def station_load_by_hour(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per nearest station and hour of the day of located reports: report count, for shift planning.
 
-    Reports are first counted per (lat, lon, hour) so each distinct point is measured once per hour
-    it occurs in, not once per report; the hour is NULL for reports without a usable time."""
-    points = incidents.where(is_located()).groupBy("lat", "lon", hour_of_day("time_hhmm").alias("hour")).agg(
-        F.count(F.lit(1)).alias("_n")
+    Reports are counted per (lat, lon) into one column per hour (and one for reports without a usable
+    time), so each distinct point is measured against the stations once; the hour columns are then
+    unpivoted and summed per station. The hour is NULL for reports without a usable time."""
+    hours = [*range(24), None]
+
+    def slot(h: int | None) -> str:
+        return "_h_none" if h is None else f"_h{h}"
+
+    located = incidents.where(is_located()).select("lat", "lon", hour_of_day("time_hhmm").alias("_hour"))
+    points = located.groupBy("lat", "lon").agg(
+        *[F.count_if(F.col("_hour").isNull() if h is None else F.col("_hour") == h).alias(slot(h)) for h in hours]
     )
     matched = attach_nearest_station(points, stations)
-    return matched.groupBy("fid", "division", "hour").agg(F.sum("_n").alias("report_count"))
+    cells = F.array(*[F.struct(F.lit(h).cast("int").alias("hour"), F.col(slot(h)).alias("n")) for h in hours])
+    per_hour = matched.select("fid", "division", F.inline(cells)).where(F.col("n") > 0)
+    return per_hour.groupBy("fid", "division", "hour").agg(F.sum("n").alias("report_count"))
 
 
 def station_coverage_gaps(incidents: DataFrame, stations: DataFrame, max_km: float = 3.0) -> DataFrame:
