@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatlens.llm.texts import read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+# How the byte-level BPE splits texts before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+NOT_BY_WORD = re.compile(r" \s|\s |\0")
 END_OF_TEXT_ID = 1
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, which bounds a task's memory.
 GROUP_TOKENS = 2_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+CACHED_LENGTH = 64
 PIECES = "doc_id {}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -26,31 +34,38 @@ class Encoder(dict):
     """Maps a word with its leading space to its token ids, as little-endian unsigned 32-bit integers.
 
     Byte-level BPE never merges across a single space between words, so a text's
-    ids are its words' ids in a row, and frequent words are encoded once. Texts with
-    white space next to white space are encoded whole, since such runs can form tokens.
+    ids are its words' ids in a row, and frequent words are encoded once. Texts with a space
+    next to other white space are encoded whole, since such runs can form tokens.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.bpe.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(word)
+        ids = self.whole(word)
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_LENGTH:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.replace(" ", "\0 ").split("\0")
-        if "\0" in text or any(map(str.isspace, words)) or any(word[-1:].isspace() or word[1:2].isspace() for word in words):
+        if NOT_BY_WORD.search(text):
             return self.whole(text)
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder a Python worker, kept from task to task with the words it has met."""
+    return Encoder(path)
 
 
 def attention_cost(tokens: np.ndarray | int) -> np.ndarray | float:
@@ -105,7 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, group_tokens: int = GRO
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
+        encode = encoder(tokenizer_path).encode
         end = np.array([END_OF_TEXT_ID], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
         ids: list = []
@@ -129,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, group_tokens: int = GRO
             id_type = batch["doc_id"].type
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids.append(doc_id.as_py())
-                tokens.append(encoder.encode(text.as_py() or "") + end)
+                tokens.append(encode(text.as_py() or "") + end)
                 held += len(tokens[-1]) // 4
                 if held >= group_tokens:
                     yield flush()
@@ -141,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, group_tokens: int = GRO
 
 
 def tokenizer_file() -> str:
-    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    """The ranks of the byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
