@@ -22,6 +22,8 @@ ANCHOR_WORDS = 5
 # Windows of an anchor that more documents have are dealt out one by one.
 COMMON_ANCHOR = 2_000
 INDEX_WORDS = 500_000
+# Documents whose equal stretches are combined before they are sent to shards; bounds a task's memory.
+COMBINED_ROWS = 2_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -93,7 +95,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     span = f"doc_id {kind}, first bigint, end bigint"
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in (batch.slice(k, COMBINED_ROWS) for batch in rows for k in range(0, batch.num_rows, COMBINED_ROWS)):
             best: dict[bytes, tuple[int, int, int]] = {}
             out: list[tuple[int, int, int, int, bytes | None]] = []
             ids = batch["doc_id"].to_pylist()
