@@ -187,7 +187,7 @@ def count_pairs(blocks: DataFrame, owners: int, tokens: int, word_discounts: np.
     """For each (``block``, ``owner``) the ``totals`` of its pairs, and what backing off from each first word needs.
 
     ``rare``: how many words follow it once, twice, and so on up to ``DISCOUNTED`` times; ``seen``: the unigram
-    probability of all words that follow it. An owner's first row has ``stats`` (how many pairs have each count) and ``split``:
+    probability of all words that follow it; both are 0 where the block has no unseen pair to back off for. An owner's first row has ``stats`` (how many pairs have each count) and ``split``:
     the same two for its part of the words that several owners share.
     """
     asked = _schema(owner=pa.int64(), block=pa.int64(), **dict.fromkeys(("firsts", "runs", "split", "seconds", "counts", "words"), pa.binary()))
@@ -230,8 +230,10 @@ def count_pairs(blocks: DataFrame, owners: int, tokens: int, word_discounts: np.
         for k, row in enumerate(rows):
             n = len(unpack(row["runs"], np.int32))
             m = int(runs[run_at : run_at + n].sum())
-            own = head[run_at : run_at + n]
-            out.append((row["owner"], row["block"], pack(totals[inverse[pair_at : pair_at + m]]), pack(rare[own].ravel()), pack(seen[own]), None if k else stats, None if k else shared))
+            own, length, found = head[run_at : run_at + n], runs[run_at : run_at + n], totals[inverse[pair_at : pair_at + m]]
+            backs_off = np.add.reduceat(found == 0, np.cumsum(length) - length, dtype=np.int64) > 0
+            backing = pack((rare[own] * backs_off[:, None]).ravel()), pack(seen[own] * backs_off)
+            out.append((row["owner"], row["block"], pack(found), *backing, None if k else stats, None if k else shared))
             pair_at, run_at = pair_at + m, run_at + n
         return pa.Table.from_batches([_table(out, answered)])
 
