@@ -50,10 +50,11 @@ def grid_cell(degrees: Column | str, cells_per_degree: int = 100) -> Column:
     """Grid cell index of a coordinate: floor(cells_per_degree * value), on the decimal value.
 
     Doubles are converted to decimal through their shortest text form, so a
-    coordinate written '33.91' lands in cell 3391 rather than 3390.
+    coordinate written '33.91' lands in cell 3391 rather than 3390, and one written
+    '33.91999999999' too. A number too large for any cell gives NULL.
     """
-    exact = _col(degrees).cast("decimal(20,10)")
-    return F.floor(exact * F.lit(cells_per_degree)).cast("int")
+    exact = _col(degrees).try_cast("decimal(28,16)")
+    return F.floor(exact * F.lit(cells_per_degree).cast("decimal(6,0)")).try_cast("int")
 
 
 def haversine_km_duckdb_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:

@@ -12,19 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, the very end of the text; $ would also match before a final line break.
 # The report date layout MM/dd/yyyy hh:mm:ss AM (e.g. "03/01/2015 12:00:00 AM") as a
 # pattern: month 01-12, day 01-31, a four-digit year other than 0000, a 12-hour clock
 # (hour 01-12, minutes and seconds 00-59), upper-case AM or PM.
 REPORT_DATE_SHAPE = (
-    r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/(?!0000)[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+    r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/(?!0000)[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 )
 # An optional minus followed by digits only.
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 # Plain decimal text: optional minus, digits, optional fraction.
-DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?\z"
 # What is left of a money amount once everything but digits and dots is removed:
 # at least one digit and at most one dot.
-MONEY_DIGITS_SHAPE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+MONEY_DIGITS_SHAPE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -4,11 +4,13 @@ The folder holds one table per name (``crimes_hist``, ``crimes_recent``,
 ``station_sites``, ``zip_income``, ``revgeo_points``) in Parquet, or in CSV
 with ``fmt="csv"``. Jobs that write tables or stream checkpoints do so under
 the session's shared folder (``spark.checkpoint.dir``), in a fresh folder per
-run, and return the written table read back.
+run (streams: one per source, so that they resume), and return the written table read back.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatlens.operators.keyed import merge_into_table, write_keyed_table
@@ -24,7 +26,7 @@ from beatlens.sources.exports import (
     type_reports,
     typed_incidents,
 )
-from beatlens.sources.storage import new_run_folder, write_parquet
+from beatlens.sources.storage import new_run_folder, shared_folder, write_parquet
 from beatlens.streaming import reports as streams
 
 
@@ -380,44 +382,58 @@ def approx_victim_age_median_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _recent_source(data_dir: str) -> str:
-    # A glob, so the stream follows the recent export whether it is one file or a
-    # folder that new files are added to.
-    return table_path(data_dir, EXPORT_TABLES[RECENT]) + "*"
+    # A stream follows a folder or a glob. This glob matches the export's name alone, whether
+    # that is one file or a folder that new files are added to.
+    path = table_path(data_dir, EXPORT_TABLES[RECENT])
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _state_folder(spark: SparkSession, name: str, data_dir: str, state: str | None) -> str:
+    """Where a stream keeps its output and progress: the caller's folder, or one that belongs to the job and its source."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return state or f"{shared_folder(spark)}/beatlens/{name}/{source}"
+
 
+def incident_stream_ingest_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Stream the recent export into the typed table until drained; returns the table.
 
-def incident_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recent export into the typed table until drained; returns the table."""
-    folder = new_run_folder(spark, "stream_ingest")
+    Run again with the same ``state`` folder (by default one for this source under the
+    shared folder), it goes on where it stopped. The other streaming jobs do the same.
+    """
+    folder = _state_folder(spark, "stream_ingest", data_dir, state)
     raw = streams.read_report_stream(spark, _recent_source(data_dir))
     streams.ingest_typed_reports(raw, f"{folder}/table", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/table")
 
 
-def _run_counts(spark: SparkSession, name: str, grouped: DataFrame, keys: list[str]) -> DataFrame:
-    folder = new_run_folder(spark, name)
+def _run_counts(spark: SparkSession, folder: str, grouped: DataFrame, keys: list[str]) -> DataFrame:
     streams.run_update_log(grouped, keys, f"{folder}/log", f"{folder}/checkpoint")
     return streams.read_update_log(spark, f"{folder}/log", keys)
 
 
-def streaming_monthly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_monthly_counts_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    folder = _state_folder(spark, "stream_monthly", data_dir, state)
     raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    return _run_counts(spark, "stream_monthly", streams.monthly_counts_stream(raw), ["year", "month"])
+    return _run_counts(spark, folder, streams.monthly_counts_stream(raw), ["year", "month"])
 
 
-def streaming_street_day_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_street_day_parts_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    folder = _state_folder(spark, "stream_day_parts", data_dir, state)
     raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    return _run_counts(spark, "stream_day_parts", streams.street_day_part_stream(raw), ["period"])
+    return _run_counts(spark, folder, streams.street_day_part_stream(raw), ["period"])
 
 
-def streaming_report_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_report_first_seen_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    folder = _state_folder(spark, "stream_first_seen", data_dir, state)
     raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    return _run_counts(spark, "stream_first_seen", streams.first_seen_stream(raw), ["incident_id"])
+    return _run_counts(spark, folder, streams.first_seen_stream(raw), ["incident_id"])
 
 
-def streaming_nearest_division_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_nearest_division_counts_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    folder = _state_folder(spark, "stream_nearest_division", data_dir, state)
     raw = streams.read_report_stream(spark, _recent_source(data_dir))
     grouped = streams.nearest_division_stream(raw, load_stations(spark, data_dir))
-    return _run_counts(spark, "stream_nearest_division", grouped, ["division"])
+    return _run_counts(spark, folder, grouped, ["division"])
 
 
 __all__ = [n for n in dir() if n.endswith("_job")]

@@ -4,17 +4,10 @@
   precinct. Spark picks the join strategy from table statistics (the station
   list is a few kilobytes, so it is broadcast; a large list would sort-merge,
   with adaptive skew splitting for hot areas).
-* ``attach_nearest_station``: the incident side is never shuffled. The
-  located stations are counted first. A list of at most
-  ``MAX_INLINE_STATIONS`` (a police station list has a few dozen rows) becomes
-  literals in one ``least(struct(distance, fid, division), ...)`` expression,
-  which whole-stage code generation compiles with the station trigonometry
-  constant-folded. A longer list, up to ``MAX_BROADCAST_STATIONS``, is
-  broadcast as one array row and searched with ``array_min(transform(...))``.
-  Beyond that the list is split into broadcast chunks of at most that many
-  stations and the per-chunk winners are reduced with an aggregate.
-* ``explode_station_distances`` and ``stations_within_radius`` emit pairs
-  from the broadcast array row, under the same size checks.
+* ``attach_nearest_station``, ``explode_station_distances`` and
+  ``stations_within_radius`` keep the incident side where it is: the located
+  stations become one row that holds them as an array, which each task
+  searches. The same plan serves lists of any length, in batch and in streams.
 """
 
 from __future__ import annotations
@@ -24,11 +17,6 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.geo import haversine_km
 
-# Largest station list compiled into the expression itself.
-MAX_INLINE_STATIONS = 256
-# Largest station list broadcast as one array (about 100 bytes per station).
-MAX_BROADCAST_STATIONS = 50_000
-
 
 def located_stations(stations: DataFrame) -> DataFrame:
     """Stations with both coordinates; stations without them can never be nearest."""
@@ -61,209 +49,49 @@ def _station_array(stations: DataFrame) -> DataFrame:
     )
 
 
-def _checked_station_count(stations: DataFrame) -> int:
-    return located_stations(stations).count()
-
+def _with_stations(points: DataFrame, stations: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Points with both coordinates, each beside the array of located stations (``_stations``)."""
+    return points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).join(_station_array(stations), how="inner")
 
-def _station_chunks(stations: DataFrame, count: int) -> list[DataFrame]:
-    """Split the station list into chunks of at most MAX_BROADCAST_STATIONS rows (by fid order buckets)."""
-    if count <= MAX_BROADCAST_STATIONS:
-        return [stations]
-    # Equal-height fid ranges of about half the limit each, cut at quantiles whose
-    # rank error (0.1% of the list) keeps every chunk well under the limit.
-    chunks = -(-count // (MAX_BROADCAST_STATIONS // 2))
-    bounds = located_stations(stations).approxQuantile("fid", [i / chunks for i in range(1, chunks)], 0.001)
-    edges = [None, *bounds, None]
-    out = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("fid") > lo)
-        if hi is not None:
-            cond = cond & (F.col("fid") <= hi)
-        out.append(stations.where(cond))
-    return out
 
+def attach_nearest_station(incidents: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Each incident row with its nearest station: fid, division and distance_km.
 
-def _nearest_in(incidents: DataFrame, stations: DataFrame, lat: str, lon: str) -> DataFrame:
-    arr = F.broadcast(_station_array(stations))
+    Least distance wins, equal distances go to the lowest fid, stations without
+    coordinates are ignored, and the area plays no part. Incidents without
+    coordinates get no match (no row). With no located station, no rows come out.
+    """
     best = F.array_min(
         F.transform(
             "_stations",
             lambda s: F.struct(
-                haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("distance_km"),
+                haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"], nullable=False).alias("distance_km"),
                 s["fid"].alias("fid"),
                 s["division"].alias("division"),
             ),
         )
     )
-    return incidents.join(arr, how="inner").withColumn("_nearest", best).drop("_stations")
-
-
-def _nearest_inline(incidents: DataFrame, listed: list, lat: str, lon: str) -> DataFrame:
-    """Nearest station from a short station list compiled into the projection.
-
-    ``least`` over one (distance, position) pair per station, with stations in
-    fid order so that equal distances go to the lowest fid; the winning
-    position then indexes literal arrays of fids and divisions. The station
-    trigonometry is constant-folded and the whole expression is compiled by
-    whole-stage code generation.
-    """
-    if not listed:
-        return incidents.where(F.lit(False)).select(
-            *incidents.columns,
-            F.lit(None).cast("bigint").alias("fid"),
-            F.lit(None).cast("string").alias("division"),
-            F.lit(None).cast("double").alias("distance_km"),
-        )
-    pairs = [
-        F.struct(
-            haversine_km(F.col(lat), F.col(lon), F.lit(s.lat), F.lit(s.lon), nullable=False).alias("d"),
-            F.lit(i).alias("i"),
-        )
-        for i, s in enumerate(listed, start=1)
-    ]
-    best = F.least(*pairs) if len(pairs) > 1 else pairs[0]
-    incidents = incidents.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    fids = F.array(*[F.lit(s.fid).cast("bigint") for s in listed])
-    divisions = F.array(*[F.lit(s.division).cast("string") for s in listed])
-    return incidents.withColumn("_best", best).select(
-        *incidents.columns,
-        F.element_at(fids, F.col("_best.i")).alias("fid"),
-        F.element_at(divisions, F.col("_best.i")).alias("division"),
-        F.col("_best.d").alias("distance_km"),
-    )
-
-
-def _short_station_list(stations: DataFrame) -> list | None:
-    """The located stations in fid order if there are at most MAX_INLINE_STATIONS, else None.
-
-    Fetches at most MAX_INLINE_STATIONS + 1 rows, so the size is proven before
-    anything is kept on the driver.
-    """
-    rows = (
-        located_stations(stations)
-        .select("fid", "division", "lat", "lon")
-        .orderBy("fid")
-        .limit(MAX_INLINE_STATIONS + 1)
-        .collect()
-    )
-    return rows if len(rows) <= MAX_INLINE_STATIONS else None
-
-
-def attach_nearest_station(
-    incidents: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon", row_key: str | None = None
-) -> DataFrame:
-    """Each incident row with its nearest station: fid, division and distance_km.
-
-    Least distance wins, equal distances go to the lowest fid, stations without
-    coordinates are ignored, and the area plays no part. Incidents without
-    coordinates get no match (no row). With no located station, no rows come out.
-
-    ``row_key`` names a column unique per incident row; it is needed only when
-    the station list exceeds ``MAX_BROADCAST_STATIONS`` and must be chunked.
-    """
-    incidents = incidents.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    listed = _short_station_list(stations)
-    if listed is not None:
-        return _nearest_inline(incidents, listed, lat, lon)
-    count = _checked_station_count(stations)
-    chunks = _station_chunks(stations, count)
-    if len(chunks) == 1:
-        out = _nearest_in(incidents, stations, lat, lon)
-        return out.where(F.col("_nearest").isNotNull()).select(
-            *incidents.columns,
-            F.col("_nearest.fid").alias("fid"),
-            F.col("_nearest.division").alias("division"),
-            F.col("_nearest.distance_km").alias("distance_km"),
-        )
-    if row_key is None:
-        # The generated key is read by every chunk and by the final join, so the
-        # keyed rows are checkpointed (to the session's checkpoint folder) to
-        # pin the key to one computation.
-        keyed = incidents.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-        key = "_row"
-    else:
-        keyed, key = incidents, row_key
-    per_chunk = None
-    for chunk in chunks:
-        part = _nearest_in(keyed.select(key, lat, lon), chunk, lat, lon).select(key, "_nearest")
-        per_chunk = part if per_chunk is None else per_chunk.unionByName(part)
-    winners = per_chunk.where(F.col("_nearest").isNotNull()).groupBy(key).agg(F.min("_nearest").alias("_nearest"))
-    out = keyed.join(winners, key, "inner")
-    return out.select(
-        *incidents.columns,
-        F.col("_nearest.fid").alias("fid"),
-        F.col("_nearest.division").alias("division"),
-        F.col("_nearest.distance_km").alias("distance_km"),
-    )
+    matched = _with_stations(incidents, stations, lat, lon).where(F.size("_stations") > 0).withColumn("_nearest", best)
+    return matched.select(*incidents.columns, "_nearest.fid", "_nearest.division", "_nearest.distance_km")
 
 
 def explode_station_distances(incidents: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """One row per incident row and located station, with the station's fid, division and distance_km."""
-    count = _checked_station_count(stations)
-    out = None
-    for chunk in _station_chunks(stations, count):
-        arr = F.broadcast(_station_array(chunk))
-        present = incidents.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-        part = present.join(arr, how="inner").select(
-            *incidents.columns, F.explode("_stations").alias("_s")
-        ).select(
-            *incidents.columns,
-            F.col("_s.fid").alias("fid"),
-            F.col("_s.division").alias("division"),
-            haversine_km(F.col(lat), F.col(lon), F.col("_s.lat"), F.col("_s.lon"), nullable=False).alias("distance_km"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    pairs = _with_stations(incidents, stations, lat, lon).select(*incidents.columns, F.explode("_stations").alias("_s"))
+    km = haversine_km(F.col(lat), F.col(lon), F.col("_s.lat"), F.col("_s.lon"), nullable=False)
+    return pairs.select(*incidents.columns, "_s.fid", "_s.division", km.alias("distance_km"))
 
 
 def stations_within_radius(
     points: DataFrame, stations: DataFrame, radius_km: float, lat: str = "lat", lon: str = "lon"
 ) -> DataFrame:
     """One row per point and located station no farther than ``radius_km``: the point's columns plus fid."""
-    count = _checked_station_count(stations)
-    out = None
-    for chunk in _station_chunks(stations, count):
-        arr = F.broadcast(_station_array(chunk))
-        near = F.filter(
-            "_stations",
-            lambda s: haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"], nullable=False) <= F.lit(radius_km),
-        )
-        present = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-        part = present.join(arr, how="inner").select(
-            *points.columns, F.explode(F.transform(near, lambda s: s["fid"])).alias("fid")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    near = explode_station_distances(points, stations, lat, lon).where(F.col("distance_km") <= radius_km)
+    return near.select(*points.columns, "fid")
 
 
 def radius_counts(
     points: DataFrame, stations: DataFrame, radius_km: float, weight: str, lat: str = "lat", lon: str = "lon"
 ) -> DataFrame:
-    """Per located station: the summed ``weight`` of points no farther than ``radius_km`` (stations with none absent).
-
-    A short station list becomes one global aggregate with a conditional sum
-    per station (compiled, partial sums per task, one tiny final merge). A
-    longer list pairs points with stations from the broadcast array.
-    """
-    present = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    listed = _short_station_list(stations)
-    if listed is None:
-        pairs = stations_within_radius(present, stations, radius_km, lat, lon)
-        return pairs.groupBy("fid").agg(F.sum(weight).alias("total"))
-    if not listed:
-        return stations.sparkSession.createDataFrame([], "fid bigint, total bigint")
-    sums = present.agg(
-        *[
-            F.sum(
-                F.when(haversine_km(F.col(lat), F.col(lon), F.lit(s.lat), F.lit(s.lon), nullable=False) <= radius_km,
-                       F.col(weight))
-            ).alias(f"_s{i}")
-            for i, s in enumerate(listed)
-        ]
-    )
-    per_station = F.array(
-        *[F.struct(F.lit(s.fid).cast("bigint").alias("fid"), F.col(f"_s{i}").alias("total")) for i, s in enumerate(listed)]
-    )
-    return sums.select(F.inline(per_station)).where(F.col("total").isNotNull())
+    """Per located station: the summed ``weight`` of points no farther than ``radius_km`` (stations with none absent)."""
+    return stations_within_radius(points, stations, radius_km, lat, lon).groupBy("fid").agg(F.sum(weight).alias("total"))

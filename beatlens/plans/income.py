@@ -33,13 +33,6 @@ TOP, BOTTOM = "top", "bottom"
 # Join strategies used when a caller names none: broadcast the geocodes and the
 # victim ZIP list, sort-merge the joins against the extreme ZIPs.
 DEFAULT_HINTS = {"geocode": "broadcast", "eligible": "broadcast", "extremes": "merge"}
-# The default geocode broadcast applies only to a geocode list of at most this many rows.
-MAX_DEFAULT_BROADCAST_GEOCODES = 2_000_000
-
-
-def _at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows (stops counting past the bound)."""
-    return df.limit(rows + 1).count() <= rows
 
 
 def _hinted(df: DataFrame, strategy: str | None) -> DataFrame:
@@ -72,8 +65,10 @@ def eligible_zip_incomes(
     income: DataFrame, geo_victims: DataFrame, prefix: str = DEFAULT_PREFIX, strategy: str | None = None
 ) -> DataFrame:
     """ZIPs with a prefixed community, a parsed income and at least one victim; highest income per ZIP."""
-    victim_zips = _hinted(geo_victims.select("zip").distinct(), strategy)
     candidates = income.where(F.col("community").startswith(prefix) & F.col("median_income").isNotNull())
+    # Only ZIPs of the income list matter; that bounds the list by it before it may be broadcast.
+    victim_zips = geo_victims.select("zip").distinct().join(candidates.select("zip"), "zip", "left_semi")
+    victim_zips = _hinted(victim_zips, strategy)
     return (
         candidates.join(victim_zips, "zip", "left_semi")
         .groupBy("zip")
@@ -105,6 +100,20 @@ def victim_zip_counts(geo_victims: DataFrame, *extra_keys: str) -> DataFrame:
     return geo_victims.groupBy(*extra_keys, "zip", "descent_code").agg(F.count(F.lit(1)).alias("_victims"))
 
 
+def with_income_ranks(zip_counts: DataFrame, income: DataFrame, prefix: str, *groups: str) -> DataFrame:
+    """The counts of eligible ZIPs with their ZIP's place by income: from the top (``_top``) and the bottom (``_bottom``).
+
+    Equal incomes rank by ascending zip. It ranks the counts themselves (at most a row per ZIP
+    and descent code of each group), so the victim-to-geocode join behind them runs once.
+    """
+    candidates = income.where(F.col("community").startswith(prefix) & F.col("median_income").isNotNull())
+    incomes = candidates.groupBy("zip").agg(F.max("median_income").alias("median_income"))
+    place = lambda order: F.dense_rank().over(Window.partitionBy(*groups).orderBy(order, F.asc("zip")))
+    return zip_counts.join(incomes, "zip").select(
+        "*", place(F.desc("median_income")).alias("_top"), place(F.asc("median_income")).alias("_bottom")
+    )
+
+
 def descent_counts(zip_counts: DataFrame, zips: DataFrame, strategy: str | None = None) -> DataFrame:
     """Victims in the given ZIPs counted by decoded descent, from per-(zip, descent) counts."""
     chosen = _hinted(zips.select("zip").distinct(), strategy)
@@ -126,10 +135,13 @@ def descent_by_income(
 ) -> DataFrame:
     """Victim descent counts, pooled over the k richest (``end='top'``) or poorest eligible ZIPs."""
     counts = victim_zip_counts(geocode_victims(year_victims(incidents, year), geocodes))
-    eligible = eligible_zip_incomes(income, counts, prefix)
-    # The k picked ZIPs are broadcast: their size is bounded by k.
-    counts = descent_counts(counts, F.broadcast(extreme_zips(eligible, end, k)))
-    return counts.orderBy(F.desc("victim_count"), F.asc_nulls_first("victim_descent"))
+    return (
+        with_income_ranks(counts, income, prefix)
+        .where(F.col(f"_{end}") <= k)
+        .groupBy(descent_label("descent_code").alias("victim_descent"))
+        .agg(F.sum("_victims").alias("victim_count"))
+        .orderBy(F.desc("victim_count"), F.asc_nulls_first("victim_descent"))
+    )
 
 
 def descent_income_hinted(
@@ -145,14 +157,11 @@ def descent_income_hinted(
 
     ``hints`` keys: 'geocode' (victims to geocodes), 'eligible' (incomes to
     victim ZIPs) and 'extremes' (victims to the picked ZIPs); values are Spark
-    join hints such as 'broadcast', 'merge', 'shuffle_hash' or None. Named
-    strategies are always applied. Unnamed ones take the defaults, except that
-    the geocode list is broadcast by default only when it has at most
-    MAX_DEFAULT_BROADCAST_GEOCODES rows; a longer list is left to Spark.
+    join hints such as 'broadcast', 'merge', 'shuffle_hash' or None. Strategies not
+    named are those of DEFAULT_HINTS, whatever the tables' sizes; name another for a
+    geocode list too long to broadcast.
     """
     h = {**DEFAULT_HINTS, **(hints or {})}
-    if "geocode" not in (hints or {}) and not _at_most(geocodes, MAX_DEFAULT_BROADCAST_GEOCODES):
-        h["geocode"] = None
     counts = victim_zip_counts(geocode_victims(year_victims(incidents, year), geocodes, h["geocode"]))
     eligible = eligible_zip_incomes(income, counts, prefix, h["eligible"])
     ends = [
@@ -178,7 +187,7 @@ def descent_extremes_by_year(
     """The richest/poorest ZIP descent counts for every year, eligibility judged within each year.
 
     All years run in one plan: year is a grouping key, the per-year picks come
-    from a window over the (small) eligible (year, zip) list.
+    from a window over the counts of eligible ZIPs.
     """
     first, last = years
     victims = incidents.where(
@@ -187,24 +196,10 @@ def descent_extremes_by_year(
         & F.col("descent_code").isNotNull()
     ).withColumn("year", F.year("occurred_on").cast("int"))
     counts = victim_zip_counts(geocode_victims(victims, geocodes), "year")
-    candidates = income.where(F.col("community").startswith(prefix) & F.col("median_income").isNotNull())
-    eligible = (
-        candidates.join(counts.select("year", "zip").distinct(), "zip", "inner")
-        .groupBy("year", "zip")
-        .agg(F.max("median_income").alias("median_income"))
-    )
-    picks = None
-    for end, order in ((TOP, F.desc("median_income")), (BOTTOM, F.asc("median_income"))):
-        w = Window.partitionBy("year").orderBy(order, F.asc("zip"))
-        part = (
-            eligible.withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= k)
-            .select("year", "zip", F.lit(end).alias("income_end"))
-        )
-        picks = part if picks is None else picks.unionByName(part)
+    ends = F.array(*[F.when(F.col(f"_{end}") <= k, F.lit(end)) for end in (TOP, BOTTOM)])
     return (
-        # At most 2k picks per year of the range: a proven bound, so broadcast.
-        counts.join(F.broadcast(picks), ["year", "zip"], "inner")
+        with_income_ranks(counts, income, prefix, "year")
+        .withColumn("income_end", F.explode(F.array_compact(ends)))
         .groupBy("year", "income_end", descent_label("descent_code").alias("victim_descent"))
         .agg(F.sum("_victims").alias("victim_count"))
     )

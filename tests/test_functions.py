@@ -104,3 +104,19 @@ def test_prefix_filter(spark):
     communities = ["Los Angeles (North)", "East Los Angeles", "los angeles", None]
     got = one_column(spark, communities, lambda c: F.coalesce(c.startswith("Los Angeles"), F.lit(False)))
     assert got == [True, False, False, False]
+
+
+def test_text_with_a_final_line_break_does_not_parse(spark):
+    from beatlens.functions.parsing import parse_decimal, parse_integer, parse_report_date
+
+    texts = ("12\n", "33.5\n", "03/01/2015 12:00:00 AM\n")
+    row = spark.createDataFrame([texts], "a string, b string, c string").select(parse_integer("a"), parse_decimal("b"), parse_report_date("c")).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_grid_cells_follow_the_written_decimal(spark):
+    from beatlens.functions.geo import grid_cell
+
+    values = [33.91, 33.91999999999, -118.2505, 99999999999.0, 1e30, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(grid_cell("v").alias("c")).collect()
+    assert [r.c for r in rows] == [3391, 3391, -11826, None, None, None]

@@ -27,6 +27,20 @@ def test_ingest_resumes_without_loss_or_duplicates(spark):
     assert got == ["1", "1", "2", "3"]
 
 
+def test_registered_stream_jobs_resume(spark):
+    folder = tempfile.mkdtemp(prefix="beatlens-resume-")
+    export = f"{folder}/crimes_recent.parquet"
+    raw_export(spark, [report("1"), report("1"), report("2")]).coalesce(1).write.parquet(export)
+    raw_export(spark, [report("9")]).coalesce(1).write.parquet(f"{export}.old")  # a neighbour that isn't part of the export
+    state = f"{folder}/state"
+    assert jobs.incident_stream_ingest_job(spark, folder, f"{state}/a").count() == 3
+    assert jobs.streaming_monthly_counts_job(spark, folder, f"{state}/b").first().incident_count == 3
+    raw_export(spark, [report("3")]).coalesce(1).write.mode("append").parquet(export)
+    got = [r.incident_id for r in jobs.incident_stream_ingest_job(spark, folder, f"{state}/a").collect()]
+    assert sorted(got) == ["1", "1", "2", "3"]
+    assert jobs.streaming_monthly_counts_job(spark, folder, f"{state}/b").first().incident_count == 4
+
+
 def test_running_counts_resume(spark):
     folder = tempfile.mkdtemp(prefix="beatlens-counts-")
     source, log, checkpoint = f"{folder}/in", f"{folder}/log", f"{folder}/checkpoint"
