@@ -33,7 +33,7 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Finds patterns of ``length`` letters in ``text`` (whole numbers; a negative one separates sequences).
+    """Finds patterns of ``length`` letters in ``text`` (whole numbers); an end mark below all letters closes it.
 
     Suffixes are sorted by doubling, as far as patterns reach. The rows of each
     gram of half that reach or more are kept as a table, from which backward search starts; the rest of a pattern
@@ -41,8 +41,8 @@ class FMIndex:
     """
 
     def __init__(self, text: np.ndarray, length: int):
-        self.text, self.length = text - text.min(initial=0), length
-        n, rank, reach, self.gram = len(text), self.text, 1, 1
+        self.text, self.length = np.r_[text - text.min(initial=0) + 1, 0], length
+        n, rank, reach, self.gram = len(self.text), self.text, 1, 1
         self.gram_rank = rank
         while reach <= length:
             if 2 * reach > length and reach <= length:
@@ -71,5 +71,6 @@ class FMIndex:
         first, inverse = np.unique(low, return_inverse=True)
         ends = np.zeros(len(first), np.int64)
         ends[inverse] = high
-        ordered = np.r_[place[self.suffixes], np.iinfo(np.int64).max]
+        never = np.iinfo(np.int64).max
+        ordered = np.r_[np.r_[place, never][self.suffixes], never]
         return np.minimum.reduceat(ordered, np.stack([first, ends], axis=1).ravel())[::2][inverse]
