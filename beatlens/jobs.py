@@ -12,9 +12,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatlens.operators.keyed import merge_into_table, write_keyed_table
-from beatlens.plans import audits, calendar, dayparts, distances, income
+from beatlens.plans import audits, calendar, dayparts, distances, income, planning
 from beatlens.sources.dimensions import load_geocodes, load_stations, load_zip_income
 from beatlens.sources.exports import (
     EXPORT_TABLES,
@@ -378,6 +379,22 @@ def approx_victim_age_median_job(spark: SparkSession, data_dir: str) -> DataFram
     return audits.approx_victim_age_median(_incidents(spark, data_dir))
 
 
+# --- planning ------------------------------------------------------------------------------------
+
+
+def officer_workload_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    staffing = read_table(spark, table_path(data_dir, "station_staffing", fmt), fmt).select(
+        "division", F.col("from_date").cast("date").alias("from_date"), F.col("officers").cast("bigint").alias("officers")
+    )
+    return planning.officer_workload(_incidents(spark, data_dir, fmt), load_stations(spark, data_dir, fmt), staffing)
+
+
+def recovered_locations_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    exports = read_exports(spark, data_dir, fmt)
+    with_address = [type_reports(raw, export, "location") for export, raw in exports.items()]
+    return planning.recovered_locations(with_address[0].unionByName(with_address[1]))
+
+
 # --- streaming -----------------------------------------------------------------------------------
 
 

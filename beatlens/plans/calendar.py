@@ -56,13 +56,13 @@ def daily_counts_filled(incidents: DataFrame) -> DataFrame:
         .groupBy(F.col("occurred_on").alias("day"))
         .agg(F.count(F.lit(1)).alias("incident_count"))
     )
-    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    days = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    return (
-        days.join(daily, "day", "left")
-        .select("day", F.coalesce("incident_count", F.lit(0)).cast("bigint").alias("incident_count"))
-        .orderBy("day")
+    # Each day fills the gap up to the next one; the window runs over one row per day.
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), F.col("day"))
+    filled = daily.withColumn("_until", until).withColumn(
+        "_day", F.explode(F.sequence("day", "_until", F.expr("INTERVAL 1 DAY")))
     )
+    count = F.when(F.col("_day") == F.col("day"), F.col("incident_count")).otherwise(0).cast("bigint")
+    return filled.select(F.col("_day").alias("day"), count.alias("incident_count")).orderBy("day")
 
 
 def monthly_counts_by_area(incidents: DataFrame) -> DataFrame:

@@ -92,9 +92,13 @@ def assigned_station_with_function(incidents: DataFrame, stations: DataFrame, fn
 
 
 def nearest_station_per_incident(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every located row with its nearest station and the distance; repeated rows stay repeated."""
+    """Every located row with its nearest station and the distance; repeated rows stay repeated.
+
+    Many reports share a place, so places are measured once and joined back.
+    """
     located = incidents.where(is_located()).select("incident_id", "lat", "lon")
-    return attach_nearest_station(located, stations).select("incident_id", "fid", "division", "distance_km")
+    places = attach_nearest_station(located.select("lat", "lon").distinct(), stations)
+    return located.join(places, ["lat", "lon"]).select("incident_id", "fid", "division", "distance_km")
 
 
 def incident_station_distances(incidents: DataFrame, stations: DataFrame) -> DataFrame:

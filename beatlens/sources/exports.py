@@ -121,8 +121,8 @@ def read_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> di
     }
 
 
-def type_reports(raw: DataFrame, export: str) -> DataFrame:
-    """Typed incident rows of one raw export, one per input row."""
+def type_reports(raw: DataFrame, export: str, *texts: str) -> DataFrame:
+    """Typed incident rows of one raw export, one per input row; ``texts`` names raw columns to keep beside them."""
     return raw.select(
         F.col("dr_no").alias("incident_id"),
         F.lit(export).alias("export"),
@@ -136,6 +136,7 @@ def type_reports(raw: DataFrame, export: str) -> DataFrame:
         F.col("weapon_used_cd").alias("weapon_code"),
         parse_decimal("lat").alias("lat"),
         parse_decimal("lon").alias("lon"),
+        *texts,
     )
 
 
