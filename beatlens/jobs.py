@@ -2,7 +2,8 @@
 
 The folder holds one table per name (``crimes_hist``, ``crimes_recent``,
 ``station_sites``, ``zip_income``, ``revgeo_points``) in Parquet, or in CSV
-with ``fmt="csv"``. Jobs that write tables or stream checkpoints do so under
+with ``fmt="csv"``. Further keyword arguments go to the analysis, which names
+and explains them: ``top_months_job(spark, folder, k=5)``. Jobs that write tables or stream checkpoints do so under
 the session's shared folder (``spark.checkpoint.dir``), in a fresh folder per
 run (streams: one per source, so that they resume), and return the written table read back.
 """
@@ -10,6 +11,7 @@ run (streams: one per source, so that they resume), and return the written table
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,25 +49,25 @@ def typed_incidents_job(spark: SparkSession, data_dir: str, fmt: str = "parquet"
     return write_parquet(_incidents(spark, data_dir, fmt), f"{new_run_folder(spark, 'typed_incidents')}/table")
 
 
-def incident_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.incident_profile(_incidents(spark, data_dir))
+def incident_profile_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.incident_profile(_incidents(spark, data_dir, fmt))
 
 
-def typed_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_stations(spark, data_dir)
+def typed_stations_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return load_stations(spark, data_dir, fmt)
 
 
-def typed_zip_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_zip_income(spark, data_dir)
+def typed_zip_income_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return load_zip_income(spark, data_dir, fmt)
 
 
-def typed_geocodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_geocodes(spark, data_dir)
+def typed_geocodes_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return load_geocodes(spark, data_dir, fmt)
 
 
-def inferred_column_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def inferred_column_types_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     exports = {
-        e: read_table(spark, table_path(data_dir, t)) for e, t in EXPORT_TABLES.items()
+        e: read_table(spark, table_path(data_dir, t, fmt), fmt) for e, t in EXPORT_TABLES.items()
     }
     return audits.inferred_column_types(exports)
 
@@ -73,226 +75,230 @@ def inferred_column_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- calendar ----------------------------------------------------------------------------------
 
 
-def top_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.top_months(_incidents(spark, data_dir))
+def top_months_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return calendar.top_months(_incidents(spark, data_dir, fmt), **settings)
 
 
-def top_months_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.top_months_sql(spark, _incidents(spark, data_dir))
+def top_months_sql_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return calendar.top_months_sql(spark, _incidents(spark, data_dir, fmt), **settings)
 
 
-def daily_counts_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.daily_counts_filled(_incidents(spark, data_dir))
+def daily_counts_filled_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.daily_counts_filled(_incidents(spark, data_dir, fmt))
 
 
-def monthly_counts_by_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.monthly_counts_by_area(_incidents(spark, data_dir))
+def monthly_counts_by_area_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.monthly_counts_by_area(_incidents(spark, data_dir, fmt))
 
 
-def rolling_area_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.rolling_area_months(_incidents(spark, data_dir))
+def rolling_area_months_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.rolling_area_months(_incidents(spark, data_dir, fmt))
 
 
-def area_year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.area_year_over_year(_incidents(spark, data_dir))
+def area_year_over_year_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.area_year_over_year(_incidents(spark, data_dir, fmt))
 
 
-def area_year_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.area_year_pivot(_incidents(spark, data_dir))
+def area_year_pivot_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return calendar.area_year_pivot(_incidents(spark, data_dir, fmt), **settings)
 
 
-def year_area_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.year_area_rollup(_incidents(spark, data_dir))
+def year_area_rollup_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.year_area_rollup(_incidents(spark, data_dir, fmt))
 
 
-def victim_age_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.victim_age_bands(_incidents(spark, data_dir))
+def victim_age_bands_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.victim_age_bands(_incidents(spark, data_dir, fmt))
 
 
-def report_delay_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.report_delay_summary(_incidents(spark, data_dir))
+def report_delay_summary_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.report_delay_summary(_incidents(spark, data_dir, fmt))
 
 
-def weapon_share_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.weapon_share_by_year(_incidents(spark, data_dir))
+def weapon_share_by_year_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return calendar.weapon_share_by_year(_incidents(spark, data_dir, fmt))
 
 
-def late_report_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.late_report_profile(_raw(spark, data_dir))
+def late_report_profile_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return calendar.late_report_profile(_raw(spark, data_dir, fmt), **settings)
 
 
-def top_crime_types_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.top_crime_types_per_year(_raw(spark, data_dir))
+def top_crime_types_per_year_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return calendar.top_crime_types_per_year(_raw(spark, data_dir, fmt), **settings)
 
 
 # --- parts of the day ----------------------------------------------------------------------------
 
 
-def street_day_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dayparts.street_day_parts(_incidents(spark, data_dir))
+def street_day_parts_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return dayparts.street_day_parts(_incidents(spark, data_dir, fmt), **settings)
 
 
-def street_day_parts_positional_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    exports = [read_table(spark, table_path(data_dir, t)) for t in EXPORT_TABLES.values()]
-    return dayparts.street_day_parts_positional(exports)
+def street_day_parts_positional_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    exports = [read_table(spark, table_path(data_dir, t, fmt), fmt) for t in EXPORT_TABLES.values()]
+    return dayparts.street_day_parts_positional(exports, **settings)
 
 
-def incident_day_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dayparts.incident_day_parts(_incidents(spark, data_dir))
+def incident_day_parts_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return dayparts.incident_day_parts(_incidents(spark, data_dir, fmt))
 
 
-def day_part_by_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dayparts.day_part_by_area(_incidents(spark, data_dir))
+def day_part_by_area_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return dayparts.day_part_by_area(_incidents(spark, data_dir, fmt))
 
 
-def premise_day_part_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dayparts.premise_day_part_matrix(_incidents(spark, data_dir))
+def premise_day_part_matrix_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return dayparts.premise_day_part_matrix(_incidents(spark, data_dir, fmt), **settings)
 
 
-def day_part_udf_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dayparts.day_part_with_function(_incidents(spark, data_dir))
+def day_part_udf_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return dayparts.day_part_with_function(_incidents(spark, data_dir, fmt), **settings)
 
 
 # --- income extremes -----------------------------------------------------------------------------
 
 
-def _income_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _incidents(spark, data_dir), load_geocodes(spark, data_dir), load_zip_income(spark, data_dir)
+def _income_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _incidents(spark, data_dir, fmt), load_geocodes(spark, data_dir, fmt), load_zip_income(spark, data_dir, fmt)
 
 
-def descent_richest_zips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.descent_by_income(*_income_inputs(spark, data_dir), end=income.TOP)
+def descent_richest_zips_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.descent_by_income(*_income_inputs(spark, data_dir, fmt), end=income.TOP, **settings)
 
 
-def descent_poorest_zips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.descent_by_income(*_income_inputs(spark, data_dir), end=income.BOTTOM)
+def descent_poorest_zips_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.descent_by_income(*_income_inputs(spark, data_dir, fmt), end=income.BOTTOM, **settings)
 
 
-def descent_income_hinted_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.descent_income_hinted(*_income_inputs(spark, data_dir))
+def descent_income_hinted_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.descent_income_hinted(*_income_inputs(spark, data_dir, fmt), **settings)
 
 
-def descent_extremes_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.descent_extremes_by_year(*_income_inputs(spark, data_dir))
+def descent_extremes_by_year_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.descent_extremes_by_year(*_income_inputs(spark, data_dir, fmt), **settings)
 
 
-def victims_by_zip_descent_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.victims_by_zip_descent(_incidents(spark, data_dir), load_geocodes(spark, data_dir))
+def victims_by_zip_descent_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.victims_by_zip_descent(_incidents(spark, data_dir, fmt), load_geocodes(spark, data_dir, fmt), **settings)
 
 
-def income_quintile_victims_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.income_quintile_victims(*_income_inputs(spark, data_dir))
+def income_quintile_victims_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.income_quintile_victims(*_income_inputs(spark, data_dir, fmt), **settings)
 
 
-def reverse_geocoded_victims_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.reverse_geocoded_victims(_incidents(spark, data_dir), load_geocodes(spark, data_dir))
+def reverse_geocoded_victims_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.reverse_geocoded_victims(_incidents(spark, data_dir, fmt), load_geocodes(spark, data_dir, fmt), **settings)
 
 
-def eligible_zip_incomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    incidents, geocodes, incomes = _income_inputs(spark, data_dir)
-    geo = income.geocode_victims(income.year_victims(incidents), geocodes)
-    return income.eligible_zip_incomes(incomes, geo)
+def eligible_zip_incomes_job(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", year: int = income.DEFAULT_YEAR, **settings
+) -> DataFrame:
+    incidents, geocodes, incomes = _income_inputs(spark, data_dir, fmt)
+    geo = income.geocode_victims(income.year_victims(incidents, year), geocodes)
+    return income.eligible_zip_incomes(incomes, geo, **settings)
 
 
-def income_extreme_zips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.income_extreme_zips(eligible_zip_incomes_job(spark, data_dir))
+def income_extreme_zips_job(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", k: int = income.DEFAULT_K, **settings
+) -> DataFrame:
+    return income.income_extreme_zips(eligible_zip_incomes_job(spark, data_dir, fmt, **settings), k)
 
 
-def division_victim_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income.division_victim_income(*_income_inputs(spark, data_dir), load_stations(spark, data_dir))
+def division_victim_income_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return income.division_victim_income(*_income_inputs(spark, data_dir, fmt), load_stations(spark, data_dir, fmt), **settings)
 
 
 # --- stations and distances ----------------------------------------------------------------------
 
 
-def _with_stations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _incidents(spark, data_dir), load_stations(spark, data_dir)
+def _with_stations(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    return _incidents(spark, data_dir, fmt), load_stations(spark, data_dir, fmt)
 
 
-def assigned_distance_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.assigned_distance(*_with_stations(spark, data_dir), by="year", weapons=distances.FIREARM)
+def assigned_distance_by_year_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.assigned_distance(*_with_stations(spark, data_dir, fmt), by="year", weapons=distances.FIREARM)
 
 
-def assigned_distance_by_division_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.assigned_distance(*_with_stations(spark, data_dir), by="division", weapons=distances.ANY)
+def assigned_distance_by_division_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.assigned_distance(*_with_stations(spark, data_dir, fmt), by="division", weapons=distances.ANY)
 
 
-def assigned_distance_by_division_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.assigned_distance(*_with_stations(spark, data_dir), by="division_year", weapons=distances.ANY)
+def assigned_distance_by_division_year_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.assigned_distance(*_with_stations(spark, data_dir, fmt), by="division_year", weapons=distances.ANY)
 
 
-def nearest_distance_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.nearest_distance(*_with_stations(spark, data_dir), by="year", weapons=distances.FIREARM)
+def nearest_distance_by_year_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.nearest_distance(*_with_stations(spark, data_dir, fmt), by="year", weapons=distances.FIREARM)
 
 
-def nearest_distance_by_division_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.nearest_distance(*_with_stations(spark, data_dir), by="division", weapons=distances.ANY)
+def nearest_distance_by_division_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.nearest_distance(*_with_stations(spark, data_dir, fmt), by="division", weapons=distances.ANY)
 
 
-def assigned_station_per_incident_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.assigned_station_per_incident(*_with_stations(spark, data_dir))
+def assigned_station_per_incident_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.assigned_station_per_incident(*_with_stations(spark, data_dir, fmt))
 
 
-def haversine_udf_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.assigned_station_with_function(*_with_stations(spark, data_dir))
+def haversine_udf_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return distances.assigned_station_with_function(*_with_stations(spark, data_dir, fmt), **settings)
 
 
-def nearest_station_per_incident_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.nearest_station_per_incident(*_with_stations(spark, data_dir))
+def nearest_station_per_incident_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.nearest_station_per_incident(*_with_stations(spark, data_dir, fmt))
 
 
-def incident_station_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.incident_station_distances(*_with_stations(spark, data_dir))
+def incident_station_distances_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.incident_station_distances(*_with_stations(spark, data_dir, fmt))
 
 
-def assigned_vs_nearest_by_division_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.assigned_vs_nearest_by_division(*_with_stations(spark, data_dir))
+def assigned_vs_nearest_by_division_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.assigned_vs_nearest_by_division(*_with_stations(spark, data_dir, fmt))
 
 
-def station_nearest_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.station_nearest_workload(*_with_stations(spark, data_dir))
+def station_nearest_workload_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.station_nearest_workload(*_with_stations(spark, data_dir, fmt))
 
 
-def incidents_within_radius_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.incidents_within_radius(*_with_stations(spark, data_dir))
+def incidents_within_radius_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return distances.incidents_within_radius(*_with_stations(spark, data_dir, fmt), **settings)
 
 
-def station_coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.station_coverage_gaps(*_with_stations(spark, data_dir))
+def station_coverage_gaps_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return distances.station_coverage_gaps(*_with_stations(spark, data_dir, fmt), **settings)
 
 
-def station_load_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.station_load_by_hour(*_with_stations(spark, data_dir))
+def station_load_by_hour_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.station_load_by_hour(*_with_stations(spark, data_dir, fmt))
 
 
-def weapon_type_by_division_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.weapon_type_by_division(*_with_stations(spark, data_dir))
+def weapon_type_by_division_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return distances.weapon_type_by_division(*_with_stations(spark, data_dir, fmt))
 
 
-def approx_nearest_distance_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.nearest_distance_quantiles(*_with_stations(spark, data_dir))
+def approx_nearest_distance_quantiles_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return distances.nearest_distance_quantiles(*_with_stations(spark, data_dir, fmt), **settings)
 
 
-def incidents_without_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.incidents_without_station(*_with_stations(spark, data_dir))
+def incidents_without_station_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.incidents_without_station(*_with_stations(spark, data_dir, fmt))
 
 
 # --- audits and profiles -------------------------------------------------------------------------
 
 
-def key_uniqueness_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.key_uniqueness(_raw(spark, data_dir))
+def key_uniqueness_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return audits.key_uniqueness(_raw(spark, data_dir, fmt), **settings)
 
 
-def validation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.validation_summary(read_exports(spark, data_dir))
+def validation_summary_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.validation_summary(read_exports(spark, data_dir, fmt))
 
 
-def quarantine_bad_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_rows_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write bad raw rows to a quarantine table and good rows, typed, to the typed table; report the bad rows."""
     folder = new_run_folder(spark, "quarantine")
     bad_frames, good_frames = [], []
-    for export, raw in read_exports(spark, data_dir).items():
+    for export, raw in read_exports(spark, data_dir, fmt).items():
         bad, good = audits.split_bad_rows(raw, export)
         bad_frames.append(bad)
         good_frames.append(good)
@@ -304,79 +310,79 @@ def quarantine_bad_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quarantine_report(quarantined)
 
 
-def duplicate_report_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicate_report_ids(_raw(spark, data_dir))
+def duplicate_report_ids_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.duplicate_report_ids(_raw(spark, data_dir, fmt))
 
 
-def exact_duplicate_removal_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = [type_reports(raw.dropDuplicates(), export) for export, raw in read_exports(spark, data_dir).items()]
+def exact_duplicate_removal_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    frames = [type_reports(raw.dropDuplicates(), export) for export, raw in read_exports(spark, data_dir, fmt).items()]
     return frames[0].unionByName(frames[1])
 
 
-def upsert_incident_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_incident_table_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Build the keyed incident table from the historical export, then upsert the recent export into it."""
     folder = new_run_folder(spark, "incident_table")
-    exports = read_exports(spark, data_dir)
+    exports = read_exports(spark, data_dir, fmt)
     key = ["incident_id"]
     hist = type_reports(exports["hist"], "hist")
     write_keyed_table(hist, f"{folder}/v0", key)
     return merge_into_table(f"{folder}/v0", type_reports(exports[RECENT], RECENT), key, f"{folder}/v1")
 
 
-def area_name_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.area_name_conflicts(_raw(spark, data_dir))
+def area_name_conflicts_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.area_name_conflicts(_raw(spark, data_dir, fmt))
 
 
-def status_outcomes_by_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.status_outcomes_by_area(_raw(spark, data_dir))
+def status_outcomes_by_area_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.status_outcomes_by_area(_raw(spark, data_dir, fmt))
 
 
-def export_overlap_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.export_overlap_ids(read_exports(spark, data_dir))
+def export_overlap_ids_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return audits.export_overlap_ids(read_exports(spark, data_dir, fmt), **settings)
 
 
-def geocode_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.geocode_coverage(_incidents(spark, data_dir), load_geocodes(spark, data_dir))
+def geocode_coverage_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.geocode_coverage(_incidents(spark, data_dir, fmt), load_geocodes(spark, data_dir, fmt))
 
 
-def victim_descent_by_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.victim_descent_by_area(_incidents(spark, data_dir))
+def victim_descent_by_area_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.victim_descent_by_area(_incidents(spark, data_dir, fmt))
 
 
-def descent_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.descent_labels(_incidents(spark, data_dir))
+def descent_labels_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.descent_labels(_incidents(spark, data_dir, fmt))
 
 
-def incident_row_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.incident_row_ids(_incidents(spark, data_dir))
+def incident_row_ids_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.incident_row_ids(_incidents(spark, data_dir, fmt))
 
 
-def mocode_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.mocode_frequency(_raw(spark, data_dir))
+def mocode_frequency_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.mocode_frequency(_raw(spark, data_dir, fmt))
 
 
-def victim_sex_descent_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.victim_sex_descent_cube(_raw(spark, data_dir))
+def victim_sex_descent_cube_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return audits.victim_sex_descent_cube(_raw(spark, data_dir, fmt))
 
 
-def top_premises_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.top_premises(_incidents(spark, data_dir))
+def top_premises_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return audits.top_premises(_incidents(spark, data_dir, fmt), **settings)
 
 
-def busiest_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.busiest_locations(_incidents(spark, data_dir))
+def busiest_locations_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return audits.busiest_locations(_incidents(spark, data_dir, fmt), **settings)
 
 
-def grid_cell_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.grid_cell_counts(_incidents(spark, data_dir))
+def grid_cell_counts_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return audits.grid_cell_counts(_incidents(spark, data_dir, fmt), **settings)
 
 
-def approx_distinct_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.approx_distinct_reports(_incidents(spark, data_dir))
+def approx_distinct_reports_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return audits.approx_distinct_reports(_incidents(spark, data_dir, fmt), **settings)
 
 
-def approx_victim_age_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.approx_victim_age_median(_incidents(spark, data_dir))
+def approx_victim_age_median_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return audits.approx_victim_age_median(_incidents(spark, data_dir, fmt), **settings)
 
 
 # --- planning ------------------------------------------------------------------------------------
@@ -423,34 +429,31 @@ def incident_stream_ingest_job(spark: SparkSession, data_dir: str, state: str |
     return spark.read.parquet(f"{folder}/table")
 
 
-def _run_counts(spark: SparkSession, folder: str, grouped: DataFrame, keys: list[str]) -> DataFrame:
-    streams.run_update_log(grouped, keys, f"{folder}/log", f"{folder}/checkpoint")
-    return streams.read_update_log(spark, f"{folder}/log", keys)
+def _stream_counts(
+    spark: SparkSession, data_dir: str, name: str, state: str | None, count: Callable[[DataFrame], DataFrame], keys: list[str]
+) -> DataFrame:
+    folder = _state_folder(spark, name, data_dir, state)
+    raw = streams.read_report_stream(spark, _recent_source(data_dir))
+    streams.run_count_log(raw, count, f"{folder}/log", f"{folder}/checkpoint")
+    return streams.read_count_log(spark, f"{folder}/log", keys)
 
 
 def streaming_monthly_counts_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    folder = _state_folder(spark, "stream_monthly", data_dir, state)
-    raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    return _run_counts(spark, folder, streams.monthly_counts_stream(raw), ["year", "month"])
+    return _stream_counts(spark, data_dir, "monthly_counts", state, streams.monthly_counts, ["year", "month"])
 
 
 def streaming_street_day_parts_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    folder = _state_folder(spark, "stream_day_parts", data_dir, state)
-    raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    return _run_counts(spark, folder, streams.street_day_part_stream(raw), ["period"])
+    return _stream_counts(spark, data_dir, "street_day_parts", state, streams.street_day_part_counts, ["period"])
 
 
 def streaming_report_first_seen_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    folder = _state_folder(spark, "stream_first_seen", data_dir, state)
-    raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    return _run_counts(spark, folder, streams.first_seen_stream(raw), ["incident_id"])
+    return _stream_counts(spark, data_dir, "report_first_seen", state, streams.first_seen, ["incident_id"])
 
 
 def streaming_nearest_division_counts_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    folder = _state_folder(spark, "stream_nearest_division", data_dir, state)
-    raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    grouped = streams.nearest_division_stream(raw, load_stations(spark, data_dir))
-    return _run_counts(spark, folder, grouped, ["division"])
+    stations = load_stations(spark, data_dir)
+    count = lambda raw: streams.nearest_division_counts(raw, stations)
+    return _stream_counts(spark, data_dir, "nearest_division_counts", state, count, ["division"])
 
 
 __all__ = [n for n in dir() if n.endswith("_job")]

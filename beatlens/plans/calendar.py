@@ -17,7 +17,7 @@ from beatlens.sources.duckdb_views import with_typed_tables
 
 PIVOT_YEARS = tuple(range(2010, 2025))
 
-# The top-months ranking as SQL over a view; :k is bound as a named parameter.
+# The top-months ranking as SQL; {incidents} is bound to the typed rows and :k to a number.
 TOP_MONTHS_SQL = """
 SELECT year, month, crime_total, month_rank
 FROM (
@@ -25,7 +25,7 @@ FROM (
          CAST(RANK() OVER (PARTITION BY year ORDER BY crime_total DESC) AS INT) AS month_rank
   FROM (
     SELECT YEAR(occurred_on) AS year, MONTH(occurred_on) AS month, COUNT(*) AS crime_total
-    FROM {view}
+    FROM {incidents}
     GROUP BY YEAR(occurred_on), MONTH(occurred_on)
   ) AS monthly
 ) AS ranked
@@ -43,10 +43,9 @@ def top_months(incidents: DataFrame, k: int = 3) -> DataFrame:
     return ranked.orderBy(F.asc_nulls_first("year"), F.desc("crime_total"), F.asc_nulls_first("month"))
 
 
-def top_months_sql(spark: SparkSession, incidents: DataFrame, k: int = 3, view: str = "typed_incidents") -> DataFrame:
-    """The top-months ranking run as SQL over a temporary view of the incidents; k is a bound parameter."""
-    incidents.createOrReplaceTempView(view)
-    return spark.sql(TOP_MONTHS_SQL.format(view=view), args={"k": k})
+def top_months_sql(spark: SparkSession, incidents: DataFrame, k: int = 3) -> DataFrame:
+    """The top-months ranking run as SQL; Spark binds the incidents as a view of its own, so none of the caller's is replaced."""
+    return spark.sql(TOP_MONTHS_SQL, args={"k": k}, incidents=incidents)
 
 
 def daily_counts_filled(incidents: DataFrame) -> DataFrame:

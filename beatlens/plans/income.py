@@ -100,16 +100,20 @@ def victim_zip_counts(geo_victims: DataFrame, *extra_keys: str) -> DataFrame:
     return geo_victims.groupBy(*extra_keys, "zip", "descent_code").agg(F.count(F.lit(1)).alias("_victims"))
 
 
+def listed_incomes(income: DataFrame, prefix: str) -> DataFrame:
+    """The highest parsed income of each ZIP whose community starts with ``prefix``."""
+    candidates = income.where(F.col("community").startswith(prefix) & F.col("median_income").isNotNull())
+    return candidates.groupBy("zip").agg(F.max("median_income").alias("median_income"))
+
+
 def with_income_ranks(zip_counts: DataFrame, income: DataFrame, prefix: str, *groups: str) -> DataFrame:
     """The counts of eligible ZIPs with their ZIP's place by income: from the top (``_top``) and the bottom (``_bottom``).
 
     Equal incomes rank by ascending zip. It ranks the counts themselves (at most a row per ZIP
     and descent code of each group), so the victim-to-geocode join behind them runs once.
     """
-    candidates = income.where(F.col("community").startswith(prefix) & F.col("median_income").isNotNull())
-    incomes = candidates.groupBy("zip").agg(F.max("median_income").alias("median_income"))
     place = lambda order: F.dense_rank().over(Window.partitionBy(*groups).orderBy(order, F.asc("zip")))
-    return zip_counts.join(incomes, "zip").select(
+    return zip_counts.join(listed_incomes(income, prefix), "zip").select(
         "*", place(F.desc("median_income")).alias("_top"), place(F.asc("median_income")).alias("_bottom")
     )
 
@@ -222,15 +226,20 @@ def income_quintile_victims(
     prefix: str = DEFAULT_PREFIX,
     groups: int = 5,
 ) -> DataFrame:
-    """Eligible ZIPs cut into income groups (ntile: sizes differ by at most one, larger first), victims by descent."""
+    """Eligible ZIPs cut into income groups whose sizes differ by at most one, larger ones first; victims by descent.
+
+    A ZIP's place from the poorest and the number of eligible ZIPs give its group, so the victims are read once.
+    """
     counts = victim_zip_counts(geocode_victims(year_victims(incidents, year), geocodes))
-    eligible = eligible_zip_incomes(income, counts, prefix)
-    # One window over the eligible ZIP list: at most one row per ZIP code.
-    quintiles = eligible.select(
-        "zip", F.ntile(groups).over(Window.orderBy("median_income", "zip")).cast("int").alias("quintile")
+    place, zips = F.col("_bottom"), F.max("_bottom").over(Window.partitionBy())
+    size, larger = F.floor(zips / groups), zips % groups
+    in_larger = larger * (size + 1)
+    group = F.when(place <= in_larger, F.ceil(place / (size + 1))).otherwise(
+        larger + F.ceil((place - in_larger) / F.greatest(size, F.lit(1)))
     )
     return (
-        counts.join(quintiles, "zip", "inner")
+        with_income_ranks(counts, income, prefix)
+        .withColumn("quintile", group.cast("int"))
         .groupBy("quintile", descent_label("descent_code").alias("victim_descent"))
         .agg(F.sum("_victims").alias("victim_count"))
     )
@@ -246,8 +255,8 @@ def division_victim_income(
 ) -> DataFrame:
     """Per nearest-station division: located geocoded victims in eligible ZIPs and their mean ZIP income."""
     geo = geocode_victims(year_victims(incidents, year), geocodes)
-    eligible = eligible_zip_incomes(income, geo, prefix)
-    located = geo.where(is_located()).join(eligible, "zip", "inner").select("lat", "lon", "median_income")
+    # A listed ZIP that holds one of these victims is eligible by that, so it needs no test of its own.
+    located = geo.where(is_located()).join(listed_incomes(income, prefix), "zip").select("lat", "lon", "median_income")
     # Victims at one coordinate share a nearest station: match distinct points, not rows.
     points = located.groupBy("lat", "lon").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("median_income").alias("_income")

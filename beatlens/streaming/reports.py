@@ -6,16 +6,15 @@ stopped job resumes where it left off:
 
 * ingest appends typed rows through the file sink, whose commit log makes each
   micro-batch land exactly once;
-* running counts keep their totals in the streaming state store, and each
-  micro-batch writes the groups it changed into its own ``batch_id=N`` folder
-  of an update log (a replayed batch overwrites its own folder). The current
-  counts are the latest entry per group. No watermark is set, so rows that
+* counts are kept without streaming state: each micro-batch writes its own
+  partial counts into its ``batch_id=N`` folder of a log (a replayed batch
+  overwrites its own folder), and reading the log adds them up. Rows that
   occurred long before they were reported still count in their month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,17 +64,16 @@ def ingest_typed_reports(
     return query
 
 
-def run_update_log(
-    grouped_stream: DataFrame, keys: Sequence[str], log_path: str, checkpoint: str
+def run_count_log(
+    raw_stream: DataFrame, count: Callable[[DataFrame], DataFrame], log_path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Run a streaming aggregate until drained, writing each batch's changed groups to ``log_path``."""
+    """Run until the input is drained, writing what ``count`` makes of each batch of raw rows to ``log_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        count(batch).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
     query = (
-        grouped_stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        raw_stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -84,42 +82,41 @@ def run_update_log(
     return query
 
 
-def read_update_log(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
-    """Current value of every group: its entry from the latest batch that changed it."""
-    log = spark.read.parquet(log_path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_count_log(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
+    """Every group over all batches: counts are added up, of dates the earliest is taken."""
+    log = spark.read.parquet(log_path).drop("batch_id")
+    combine = lambda name, kind: (F.min if kind == "date" else F.sum)(name).alias(name)
+    return log.groupBy(*keys).agg(*[combine(name, kind) for name, kind in log.dtypes if name not in keys])
 
 
 def _count(name: str) -> Column:
     return F.count(F.lit(1)).alias(name)
 
 
-def monthly_counts_stream(raw_stream: DataFrame) -> DataFrame:
-    typed = type_reports(raw_stream, "recent")
+def monthly_counts(raw: DataFrame) -> DataFrame:
+    typed = type_reports(raw, "recent")
     return typed.groupBy(
         F.year("occurred_on").alias("year"), F.month("occurred_on").alias("month")
     ).agg(_count("incident_count"))
 
 
-def street_day_part_stream(raw_stream: DataFrame, premise: str = "STREET") -> DataFrame:
-    typed = type_reports(raw_stream, "recent")
+def street_day_part_counts(raw: DataFrame, premise: str = "STREET") -> DataFrame:
+    typed = type_reports(raw, "recent")
     return typed.where(F.col("premise") == premise).groupBy(day_part("time_hhmm").alias("period")).agg(
         _count("incident_count")
     )
 
 
-def first_seen_stream(raw_stream: DataFrame) -> DataFrame:
-    typed = type_reports(raw_stream, "recent")
+def first_seen(raw: DataFrame) -> DataFrame:
+    typed = type_reports(raw, "recent")
     return typed.groupBy("incident_id").agg(
         _count("row_count"), F.min("reported_on").alias("first_reported_on")
     )
 
 
-def nearest_division_stream(raw_stream: DataFrame, stations: DataFrame) -> DataFrame:
-    """Armed, located rows of the stream matched to their nearest station (a stream-static join)."""
-    typed = type_reports(raw_stream, "recent")
+def nearest_division_counts(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Armed, located rows per division of their nearest station."""
+    typed = type_reports(raw, "recent")
     armed = typed.where(is_located() & F.col("weapon_code").isNotNull()).select("lat", "lon")
     return attach_nearest_station(armed, stations).groupBy("division").agg(_count("incident_count"))
 

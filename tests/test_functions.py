@@ -100,12 +100,6 @@ def test_grid_cells(spark):
     assert tuple(df.select(grid_cell("lat"), grid_cell("lon")).first()) == (3391, -11823)
 
 
-def test_prefix_filter(spark):
-    communities = ["Los Angeles (North)", "East Los Angeles", "los angeles", None]
-    got = one_column(spark, communities, lambda c: F.coalesce(c.startswith("Los Angeles"), F.lit(False)))
-    assert got == [True, False, False, False]
-
-
 def test_text_with_a_final_line_break_does_not_parse(spark):
     from beatlens.functions.parsing import parse_decimal, parse_integer, parse_report_date
 

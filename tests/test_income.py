@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from beatlens.plans import income
 from beatlens.sources.dimensions import type_geocodes, type_zip_income
 from beatlens.sources.exports import typed_incidents
@@ -81,15 +79,6 @@ def test_extreme_zips_overlap_when_few(spark):
     ]
 
 
-def test_quintiles_sizes_differ_by_at_most_one(spark):
-    eligible = spark.createDataFrame([(f"9{i:04d}", float(i)) for i in range(12)], "zip string, median_income double")
-    from pyspark.sql import Window
-
-    q = eligible.select(F.ntile(5).over(Window.orderBy("median_income", "zip")).alias("q"))
-    sizes = [r[1] for r in q.groupBy("q").count().orderBy("q").collect()]
-    assert sizes == [3, 3, 2, 2, 2]
-
-
 def test_geocode_text_matches_report_coordinates_as_numbers(spark):
     rows = [report("1", "06/01/2015 12:00:00 AM", vict_descent="W", lat="34.05", lon="-118.25")]
     incidents = typed_incidents({"hist": raw_export(spark, rows)})

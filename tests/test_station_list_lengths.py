@@ -38,6 +38,7 @@ def test_nearest_station_in_a_stream_with_a_long_list(spark):
     folder = tempfile.mkdtemp(prefix="beatlens-stations-")
     sites = [(k, f"D{k}", k, 33.0 + k / 200, -118.0) for k in range(300)]
     raw_export(spark, [report("1", lat="33.5", lon="-118", weapon_used_cd="101")]).write.parquet(f"{folder}/in/a")
-    grouped = streams.nearest_division_stream(streams.read_report_stream(spark, f"{folder}/in/*"), stations(spark, sites))
-    streams.run_update_log(grouped, ["division"], f"{folder}/log", f"{folder}/checkpoint")
-    assert [tuple(r) for r in streams.read_update_log(spark, f"{folder}/log", ["division"]).collect()] == [("D100", 1)]
+    raw = streams.read_report_stream(spark, f"{folder}/in/*")
+    count = lambda batch: streams.nearest_division_counts(batch, stations(spark, sites))
+    streams.run_count_log(raw, count, f"{folder}/log", f"{folder}/checkpoint")
+    assert [tuple(r) for r in streams.read_count_log(spark, f"{folder}/log", ["division"]).collect()] == [("D100", 1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -44,20 +45,30 @@ def test_registered_stream_jobs_resume(spark):
 def test_running_counts_resume(spark):
     folder = tempfile.mkdtemp(prefix="beatlens-counts-")
     source, log, checkpoint = f"{folder}/in", f"{folder}/log", f"{folder}/checkpoint"
+    run = lambda: streams.run_count_log(streams.read_report_stream(spark, f"{source}/*"), streams.monthly_counts, log, checkpoint)
     raw_export(spark, [report("1", "01/02/2015 12:00:00 AM"), report("2", "01/03/2015 12:00:00 AM")]).write.parquet(
         f"{source}/part=1"
     )
-    streams.run_update_log(streams.monthly_counts_stream(streams.read_report_stream(spark, f"{source}/*")),
-                           ["year", "month"], log, checkpoint)
+    run()
     # A late row: reported now, occurred years before; it still counts in its month.
     raw_export(spark, [report("3", "01/09/2015 12:00:00 AM", date_rptd="05/05/2021 12:00:00 AM"),
                        report("4", "02/01/2016 12:00:00 AM")]).write.parquet(f"{source}/part=2")
-    streams.run_update_log(streams.monthly_counts_stream(streams.read_report_stream(spark, f"{source}/*")),
-                           ["year", "month"], log, checkpoint)
-    got = sorted(tuple(r) for r in streams.read_update_log(spark, log, ["year", "month"]).collect())
+    run()
+    run()
+    got = sorted(tuple(r) for r in streams.read_count_log(spark, log, ["year", "month"]).collect())
     assert got == [(2015, 1, 3), (2016, 2, 1)]
 
 
+def test_first_seen_spans_runs(spark):
+    folder = tempfile.mkdtemp(prefix="beatlens-first-seen-")
+    export = f"{folder}/crimes_recent.parquet"
+    raw_export(spark, [report("1", "05/02/2021 12:00:00 AM"), report("2", None)]).write.parquet(export)
+    jobs.streaming_report_first_seen_job(spark, folder)
+    raw_export(spark, [report("1", "05/01/2021 12:00:00 AM"), report("1", "bad")]).write.mode("append").parquet(export)
+    got = sorted(tuple(r) for r in jobs.streaming_report_first_seen_job(spark, folder).collect())
+    assert got == [("1", 3, dt.date(2021, 5, 1)), ("2", 1, None)]
+
+
 def test_day_part_udf_matches_native(spark, sf0001):
     incidents = jobs._incidents(spark, sf0001)
     native = dayparts.incident_day_parts(incidents)
