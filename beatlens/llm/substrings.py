@@ -53,6 +53,15 @@ def _stretches(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.r_[first[1:], len(at)].astype(np.int64)
 
 
+def _first_of_equals(doc: np.ndarray, first: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the earliest of each group of equal stretches, in their order, and of those that repeat one."""
+    order = np.lexsort((first, doc))
+    distinct: dict[bytes, int] = {}
+    origin = np.fromiter((distinct.setdefault(words[k], k) for k in order), np.int64, len(order))
+    elsewhere = (doc[order] != doc[origin]) | (first[order] != first[origin])
+    return order[origin == order], order[elsewhere]
+
+
 def repeated_anchors(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``anchors``: of each document those that stand at more than one place, and whether they are common."""
 
@@ -129,12 +138,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def search(ids: pa.Array, first: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Owner (a position in ``ids``), first word and end of the repeated runs of a block's stretches."""
         _, doc = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)
-        order = np.lexsort((first, doc))
-        distinct: dict[bytes, int] = {}
-        known = np.array([distinct.setdefault(words[k], k) == k for k in order])
-        again = order[~known]
-        again = again[[(doc[k], first[k]) != (doc[distinct[words[k]]], first[distinct[words[k]]]) for k in again]] if len(again) else again
-        kept = order[known]
+        kept, again = _first_of_equals(doc, first, words)
         numbers: dict[bytes, int] = {}
         split = [words[k].split(b" ") for k in kept]
         lengths = np.fromiter(map(len, split), np.int64, len(split))
@@ -154,14 +158,23 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size = 0
+        size, limit = 0, INDEX_WORDS
 
         def flush(last: bool) -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(held).combine_chunks()
             shard = table["shard"].to_numpy()
             end = len(shard) if last else int(np.searchsorted(shard, shard[-1]))
             held[:] = table.slice(end).to_batches()
-            if end:
+            if not end:
+                # One shard fills the block: of its equal stretches only the earliest is held on to.
+                _, doc = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
+                first, words = table["first"].to_numpy(), table["words"].to_pylist()
+                kept, again = _first_of_equals(doc, first, words)
+                held[:] = table.take(pa.array(kept)).to_batches()
+                ends = first[again] + np.fromiter((words[k].count(b" ") + 1 for k in again), np.int64, len(again))
+                ids = table["doc_id"].combine_chunks().take(pa.array(again))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(first[again]), pa.array(ends)], ["doc_id", "first", "end"])
+            else:
                 block = table.slice(0, end).combine_chunks()
                 ids = block["doc_id"].combine_chunks()
                 owner, first, stop = search(ids, block["first"].to_numpy(), block["words"].to_pylist())
@@ -176,9 +189,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             for low in range(0, batch.num_rows, 2_000):
                 held.append(batch.slice(low, 2_000))
                 size += held[-1].num_rows * (window + 6)
-                if size >= INDEX_WORDS:
+                if size >= limit:
                     yield from flush(last=False)
                     size = sum(x.num_rows for x in held) * (window + 6)
+                    limit = max(INDEX_WORDS, 2 * size)
         if held:
             yield from flush(last=True)
 

@@ -121,6 +121,20 @@ def test_repeated_windows_are_removed(docs, texts, monkeypatch):
         assert got == expected
 
 
+def test_passage_of_every_document_is_combined_where_it_fills_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "COMMON_ANCHOR", 1)
+    monkeypatch.setattr(substrings, "INDEX_WORDS", 50)
+    passage = " ".join(f"p{k}" for k in range(25))
+    rows = [(k, f"a{k} {passage} b{k}") for k in range(60)] + [(70, f"{passage} {passage}"), (71, " ".join(f"q{k}" for k in range(30)))]
+    limit = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {r.doc_id: (r.n_removed, r.kept_text) for r in substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", limit)
+    assert got == {0: (0, rows[0][1]), 70: (50, ""), 71: (0, rows[-1][1])} | {k: (25, f"a{k} b{k}") for k in range(1, 60)}
+
+
 def test_fm_index_finds_every_occurrence():
     rng = np.random.default_rng(5)
     text = rng.integers(0, 3, 400)
