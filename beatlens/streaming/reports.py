@@ -26,7 +26,7 @@ from beatlens.functions.labels import day_part
 from beatlens.operators.stations import attach_nearest_station
 from beatlens.functions.labels import day_part_duckdb_sql
 from beatlens.sources.duckdb_views import with_typed_tables
-from beatlens.sources.exports import REPORT_COLUMNS, normalize_headers, type_reports
+from beatlens.sources.exports import REPORT_COLUMNS, normalize_headers, read_table, type_reports
 
 REPORT_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in REPORT_COLUMNS])
 
@@ -34,11 +34,19 @@ REPORT_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in REP
 def read_report_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of raw report rows from files appearing under ``source``, read with a declared schema."""
-    reader = spark.readStream.schema(REPORT_TEXT_SCHEMA).format(fmt)
+    """A stream of raw report rows from files appearing under ``source``, read as text.
+
+    CSV columns are taken by the header of a file that is there at the start, in any order; a new file whose
+    header differs from it stops the stream, so no value lands in another column.
+    """
+    schema = REPORT_TEXT_SCHEMA
+    if fmt == "csv":
+        schema = StructType([StructField(c, StringType(), True) for c in read_table(spark, source, fmt).columns])
+    reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = (
             reader.option("header", "true")
+            .option("enforceSchema", "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
         )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from beatlens import jobs
@@ -153,3 +155,19 @@ def test_ingest_from_csv_files_keeps_spaces(spark):
     streams.ingest_typed_reports(stream, f"{folder}/table", f"{folder}/checkpoint")
     got = sorted((r.incident_id, r.premise) for r in spark.read.parquet(f"{folder}/table").collect())
     assert got == [("1", "STREET "), ("2", "STREET")]
+
+
+def test_csv_stream_follows_the_header(spark):
+    folder = tempfile.mkdtemp(prefix="beatlens-csv-order-")
+    rows = raw_export(spark, [report("1", premis_desc="STREET", area="7")])
+    mixed = rows.select(*reversed(rows.columns)).withColumnsRenamed({"date_occ": "DATE OCC", "area": "AREA "})
+    mixed.write.option("header", "true").option("ignoreTrailingWhiteSpace", "false").csv(f"{folder}/in")
+    run = lambda name: streams.ingest_typed_reports(
+        streams.read_report_stream(spark, f"{folder}/in", fmt="csv"), f"{folder}/{name}", f"{folder}/{name}-checkpoint"
+    )
+    run("table")
+    row = spark.read.parquet(f"{folder}/table").first()
+    assert (row.incident_id, row.premise, row.area_id, row.occurred_on) == ("1", "STREET", 7, dt.date(2015, 3, 1))
+    rows.write.mode("append").option("header", "true").csv(f"{folder}/in")
+    with pytest.raises(StreamingQueryException):
+        run("both")
