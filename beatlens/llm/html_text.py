@@ -14,9 +14,9 @@ from beatlens.llm.texts import read_table
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>?)""", re.S
 )
-HIDDEN_BY_ATTRIBUTE = re.compile(
-    r"""\shidden(?=[\s=/>])|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)|\stype\s*=\s*["']?hidden""", re.I
-)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?""")
+MAY_HIDE = re.compile(r"hidden|none|collapse", re.I)
+HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 LIST_START = re.compile(r"""\sstart\s*=\s*["']?(\d{1,9})""", re.I)
 HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "audio", "video", "canvas", "datalist", "title"}
 RAW = {"script", "style", "noscript", "iframe", "title", "textarea"}
@@ -32,13 +32,12 @@ IMPLIED_ENDS = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}),
-    "td": ({"td", "th"}, {"table", "tr"}),
-    "th": ({"td", "th"}, {"table", "tr"}),
-    "tr": ({"tr"}, {"table"}),
-    "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
-    "body": ({"head"}, {"html"}),
 }
+# Text or any other element ends the head of a page.
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "template", "noscript"}
+SECTIONS = {"thead", "tbody", "tfoot"}
+# How many levels of a table, of sections and rows, stand above each of its parts.
+TABLE_LEVELS = dict.fromkeys(SECTIONS, 0) | {"tr": 1, "td": 2, "th": 2}
 PARAGRAPH_BOUNDS = {"table", "td", "th", "li", "button", "div", "body"}
 # Elements nested deeper add their text to the one above, as browsers do.
 MAX_DEPTH = 256
@@ -54,6 +53,16 @@ class Element:
         self.tag, self.attributes, self.children = tag, attributes, []
 
 
+def is_hidden(tag: str, attributes: str) -> bool:
+    """Whether an element isn't shown, by its tag, its ``hidden`` attribute or its own style."""
+    if tag in HIDDEN:
+        return True
+    if tag != "dialog" and not MAY_HIDE.search(attributes):
+        return False
+    values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
+    return "hidden" in values or bool(HIDING_STYLE.search(values.get("style", ""))) or tag == "dialog" and "open" not in values
+
+
 def build_tree(html: str) -> Element:
     """The page's tree without hidden elements; tags that HTML lets authors omit are implied."""
     root = Element("html")
@@ -67,9 +76,28 @@ def build_tree(html: str) -> Element:
             if open_elements[k].tag in bounds:
                 return
 
+    def add(element: Element) -> None:
+        if not is_hidden(element.tag, element.attributes):
+            open_elements[-1].children.append(element)
+        if element.tag not in VOID and len(open_elements) < MAX_DEPTH:
+            open_elements.append(element)
+
+    def close_to_table(levels: int) -> None:
+        """Close what a new part of the innermost table can't stand in; a cell without a row gets one."""
+        keep = 1 + next((k for k in reversed(range(len(open_elements))) if open_elements[k].tag == "table"), -1)
+        if not keep:
+            return
+        for tags in (SECTIONS, {"tr"})[:levels]:
+            keep += keep < len(open_elements) and open_elements[keep].tag in tags
+        del open_elements[keep:]
+        if levels == 2 and open_elements[-1].tag != "tr":
+            add(Element("tr"))
+
     while at < len(html):
         token = TOKEN.search(html, at)
         if text := html[at : token.start() if token else len(html)]:
+            if open_elements[-1].tag == "head" and not text.isspace():
+                open_elements.pop()
             open_elements[-1].children.append(unescape(text))
         if not token:
             break
@@ -77,23 +105,26 @@ def build_tree(html: str) -> Element:
         if not token[2]:
             continue
         tag = token[2].lower()
-        if token[1]:
-            close({tag}, set() if tag in ("table", "body", "html") else {"table", "td", "th"} - {tag})
-            continue
         ends, bounds = IMPLIED_ENDS.get(tag, (set(), set()))
+        if token[1] and tag != "br":
+            close({tag}, set() if tag in ("table", "body", "html") else {"table"} if tag in TABLE_LEVELS else {"table", "td", "th"} | bounds)
+            continue
+        if open_elements[-1].tag == "head" and tag not in IN_HEAD:
+            open_elements.pop()
         if tag in BLOCKS:
             close({"p"}, PARAGRAPH_BOUNDS - {tag} | {"table"})
         if ends:
             close(ends, bounds)
+        if tag in TABLE_LEVELS:
+            close_to_table(TABLE_LEVELS[tag])
+        if tag in ("pre", "textarea") and html.startswith("\n", at):
+            at += 1
         element = Element(tag, token[3])
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             element.children.append(unescape(html[at : end.start() if end else len(html)]))
             at = end.start() if end else len(html)
-        if tag not in HIDDEN and not HIDDEN_BY_ATTRIBUTE.search(token[3]):
-            open_elements[-1].children.append(element)
-        if tag not in VOID and len(open_elements) < MAX_DEPTH:
-            open_elements.append(element)
+        add(element)
     return root
 
 
@@ -113,7 +144,8 @@ class Layout:
             self.space = self.space or bool(text)
             return
         if self.breaks or not self.parts:
-            lead = "\n" * (self.breaks if self.parts else 0) + self.indent[: len(self.indent) - len(self.marker)] + self.marker
+            ended = len(self.parts[-1]) - len(self.parts[-1].rstrip("\n")) if self.parts else self.breaks
+            lead = "\n" * (self.breaks - ended) + self.indent[: len(self.indent) - len(self.marker)] + self.marker
         else:
             lead = " " if self.space or text[0].isspace() else ""
         self.parts += lead, words
@@ -123,21 +155,33 @@ class Layout:
         return "".join(self.parts).strip("\n")
 
 
-def _rows(table: Element) -> Iterator[list[Element]]:
+def table_parts(table: Element) -> tuple[list[list[Element]], list[Element | str]]:
+    """A table's rows of cells, and what stands in it outside of cells."""
+    rows, others = [], []
     for child in table.children:
-        if isinstance(child, Element) and child.tag in ("thead", "tbody", "tfoot"):
-            yield from _rows(child)
-        elif isinstance(child, Element) and child.tag == "tr":
-            yield [cell for cell in child.children if isinstance(cell, Element) and cell.tag in ("td", "th")]
+        tag = "" if isinstance(child, str) else child.tag
+        if tag in SECTIONS:
+            own_rows, own_others = table_parts(child)
+            rows += own_rows
+            others += own_others
+        elif tag == "tr":
+            cells = [cell for cell in child.children if isinstance(cell, Element) and cell.tag in ("td", "th")]
+            rows.append(cells)
+            others += [other for other in child.children if isinstance(other, str) or other.tag not in ("td", "th")]
+        else:
+            others.append(child)
+    return rows, others
 
 
 def lay_table(table: Element, out: Layout) -> None:
-    """Rows as lines with their cells in columns; a table of single cells only serves layout and is laid as blocks."""
-    rows = list(_rows(table))
+    """Rows as lines with their cells in columns; a table of single cells only serves layout and is laid as blocks.
+
+    What stands between cells comes before the table, where browsers show it.
+    """
+    rows, others = table_parts(table)
     aligned = any(len(row) > 1 for row in rows)
-    for child in table.children:
-        if isinstance(child, str) or child.tag not in ("thead", "tbody", "tfoot", "tr"):
-            lay(child, out)
+    for other in others:
+        lay(other, out)
     if not aligned:
         for cell in (cell for row in rows for cell in row):
             out.block(1)
