@@ -21,11 +21,13 @@ def range_shards(rows: DataFrame, shards: int = 40, ranges: int = 160, sample_dr
     1. Rows are drawn with a chance in proportion to their size; the draws'
        quantiles are the splitters. Only the splitters reach the driver.
     2. Splitters cut the keys into ranges, whose true sizes are then summed.
-       A range of over twice the mean size (a key with very many rows) is
-       subdivided by document id, so no task sorts more than a few ranges' share.
+       A splitter is a range of its own, since a key with very many rows is one. Ranges of
+       over twice the mean size are subdivided, by document id at a splitter and else by
+       key, so no task sorts more than a few ranges' share.
     3. Running sizes inside each piece plus the sizes of the pieces before it
-       give each row's place in the whole order, which the shards cut evenly: a
-       shard departs from the mean by less than its two border rows.
+       give each row's place in the whole order, which the shards cut evenly. A key of up to a
+       hundredth of a shard is never cut: a shard departs from the mean by less than
+       that or its two border rows.
 
     An empty table gives an empty result. Rows alike in every column are
     interchangeable; they get different slots. Columns that ``rows`` has beside
@@ -42,14 +44,14 @@ def range_shards(rows: DataFrame, shards: int = 40, ranges: int = 160, sample_dr
         .first()[0]
     )
     splitters = F.array(*[F.lit(float(x)) for x in sorted(set(splitters or [0.0]))])
-    ranged = rows.withColumn("_range", F.size(F.filter(splitters, lambda s: s < F.col("key").cast("double"))))
+    key = F.col("key").cast("double")
+    ranged = rows.withColumn("_range", F.size(F.filter(splitters, lambda s: s < key)) + F.size(F.filter(splitters, lambda s: s <= key)))
 
     pieces = ranged.groupBy("_range").agg(
         F.ceil(F.sum("size") * ranges / (2 * max(total, 1))).cast("long").alias("_pieces")
     )
-    split = ranged.join(F.broadcast(pieces), "_range").withColumn(
-        "_piece", F.pmod(F.xxhash64("doc_id"), F.col("_pieces"))
-    )
+    dealt_by = F.when(F.col("_range") % 2 == 1, F.xxhash64("doc_id")).otherwise(F.xxhash64("key"))
+    split = ranged.join(F.broadcast(pieces), "_range").withColumn("_piece", F.pmod(dealt_by, F.col("_pieces")))
     in_order = Window.orderBy("_range", "_piece").rowsBetween(Window.unboundedPreceding, -1)
     before = (
         split.groupBy("_range", "_piece")
@@ -61,11 +63,17 @@ def range_shards(rows: DataFrame, shards: int = 40, ranges: int = 160, sample_dr
         )
     )
     in_piece = Window.partitionBy("_range", "_piece").orderBy("key", "doc_id")
+    of_key = Window.partitionBy("_range", "_piece", "key")
     start = F.sum("size").over(in_piece.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") + F.col("_bytes_before")
-    placed = split.join(F.broadcast(before), ["_range", "_piece"]).select(
-        *rows.columns,
-        F.floor(start * shards / max(total, 1)).cast("int").alias("shard"),
-        (F.row_number().over(in_piece) + F.col("_rows_before")).alias("_place"),
+    whole = F.sum("size").over(of_key) * shards * 100 <= total
+    placed = (
+        split.join(F.broadcast(before), ["_range", "_piece"])
+        .select(
+            *rows.columns, "_range", "_piece", start.alias("_start"), whole.alias("_whole"),
+            (F.row_number().over(in_piece) + F.col("_rows_before")).alias("_place"),
+        )
+        .withColumn("_start", F.when(F.col("_whole"), F.min("_start").over(of_key)).otherwise(F.col("_start")))
+        .select(*rows.columns, F.floor(F.col("_start") * shards / max(total, 1)).cast("int").alias("shard"), "_place")
     )
     firsts = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").select(

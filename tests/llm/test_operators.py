@@ -216,6 +216,20 @@ def test_shards_are_even_and_gapless(docs, texts):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values()) and max(slots) < 5
 
 
+def test_copies_share_a_shard_unless_they_fill_one(spark):
+    copies = ["many copies"] * 3_000 + [f"few copies {k}" for k in range(2_000) for _ in range(3)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"), shards=6).collect()
+    shards: dict[str, set[int]] = {}
+    for r in rows:
+        shards.setdefault(copies[r.doc_id], set()).add(r.shard)
+    hot = shards.pop("many copies")
+    assert len(hot) > 1 and max(hot) - min(hot) == len(hot) - 1 and all(len(own) == 1 for own in shards.values())
+    sizes = Counter()
+    for r in rows:
+        sizes[r.shard] += r["size"]
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+
+
 def test_fingerprints_tell_equal_texts_and_find_edits(spark, docs, texts):
     got = {r.doc_id: r.fingerprint for r in merkle.fingerprint_documents(docs).select("doc_id", "fingerprint").collect()}
     assert all((got[a] == got[b]) == ((texts[a] or "") == (texts[b] or "")) for a in texts for b in texts)
@@ -257,6 +271,17 @@ def test_archives_are_a_round_trip(spark, tmp_path):
     ("<head><title>t</title></head><body><script>if (a < b) {}</script>x<div hidden>y</div><p style='display: none'>z</p>", "x"),
     ("<pre>a\n  b</pre><!-- c --><b>d</b>e", "a\n  b\n\nde"),
     ("<div>" * 2000 + "deep" + "<a href='", "deep"),
+    ("<table>" * 700 + "deep", "deep"),
+    ("<p class='a hidden b' data-x='display:none'>a</p><p STYLE = 'color:red; Display : none'>b</p><dialog>c</dialog>", "a"),
+    ("<table><td>a<td>b</table>", "a  b"),
+    ("<table><tbody><td>a</td><td>b</td></tbody></table>", "a  b"),
+    ("<table><form><tr><td>a</td><td>b</td></tr></form></table>", "a  b"),
+    ("<table><tr>x<td>a</td><td>b</td>y</tr>z</table>", "xyz\na  b"),
+    ("<table><tr><td>a<td><table><tr><td>b<td>c</table><tr hidden><td>d<td>e</table>", "a  b c"),
+    ("<ul><li>a<ul></li><li>b</ul></ul>c", "- a\n  - b\n\nc"),
+    ("<pre>\na\n\nb\n</pre>c", "a\n\nb\n\nc"),
+    ("<head><title>t</title><p>a</p>", "a"),
+    ("<head><title>t</title>a</br>b", "a\nb"),
 ])
 def test_visible_text(html, text):
     assert html_text.page_text(html) == text
