@@ -24,37 +24,55 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     return docs.select(*columns)
 
 
-def _beside(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
-    """Join what an operator found to its documents; ``found`` has their id as ``_id``, and rows without an id meet too."""
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), how)
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_id``, which tells all rows apart: ``doc_id``, or where rows share or lack one, that and a row number.
+
+    Ids sort as ``doc_id`` does, rows without one last. A plan that runs again may number its rows
+    otherwise, so numbered documents are written first.
+    """
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_id", F.col("doc_id"))
+    digits = lambda number: F.lpad(F.hex(number), 16, "0")
+    place = F.coalesce(digits(F.col("doc_id").bitwiseXOR(F.lit(-(1 << 63)))), F.lit("~"))
+    numbered = docs.withColumn("_id", F.concat(place, digits(F.monotonically_increasing_id())))
+    return write_parquet(numbered, new_run_folder(docs.sparkSession, "rows"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """What operators read of documents with row ids, so that they return a row for each row."""
+    return docs.select(F.col("_id").alias("doc_id"), "text", "source")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the base rules and the learned rules keep, unchanged."""
-    judged = quality.judge_documents(docs, read_table(spark, data_dir, "labels"))
-    return _beside(docs, judged.filter("kept").select(F.col("doc_id").alias("_id")), "left_semi")
+    rows = _with_row_ids(docs)
+    labels = read_table(spark, data_dir, "labels").join(rows.select("doc_id", "_id"), "doc_id")
+    judged = quality.judge_documents(_by_row(rows), labels.select(F.col("_id").alias("doc_id"), "quality"))
+    return rows.join(judged.filter("kept").select(F.col("doc_id").alias("_id")), "_id", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, unchanged."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _beside(docs, first.select(F.col("doc_id").alias("_id")), "left_semi")
+    """One document of each near-duplicate group, the one with the smallest id, unchanged; of repeated rows one stays."""
+    rows = _with_row_ids(docs)
+    first = simhash.near_duplicates(_by_row(rows)).filter("doc_id = component_id")
+    return rows.join(first.select(F.col("doc_id").alias("_id")), "_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier; those with nothing else go."""
-    kept = substrings.remove_repeats(docs).filter("n_removed < n_words or n_words = 0")
+    rows = _with_row_ids(docs)
+    kept = substrings.remove_repeats(_by_row(rows)).filter("n_removed < n_words or n_words = 0")
     kept = kept.select(F.col("doc_id").alias("_id"), F.col("kept_text").alias("_text"))
-    return _with_text(_beside(docs.drop("text"), kept), F.col("_text"), docs.columns)
+    return _with_text(rows.drop("text").join(kept, "_id"), F.col("_text"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix as rows: a document taken more than once has a row for each time, one taken in part has its first words."""
-    mix = mixing.mix_documents(docs).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    rows = _with_row_ids(docs)
+    mix = mixing.mix_documents(_by_row(rows)).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     size, taken = F.greatest(F.col("_size"), F.lit(1)), F.col("_taken")
     whole = F.array_repeat(F.col("_size"), F.floor(taken / size).cast("int"))
-    rows = _beside(docs, mix.filter("_taken > 0")).withColumn(
+    rows = rows.join(mix.filter("_taken > 0"), "_id").withColumn(
         "_words", F.explode(F.filter(F.concat(whole, F.array(taken % size)), lambda n: n > 0))
     )
     begin = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("_words").cast("int")), " ")
