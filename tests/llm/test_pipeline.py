@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -29,6 +31,23 @@ def test_pipeline_packs_what_is_left(spark, data_dir):
     assert {r.doc_id for r in corpus_pipeline.run(spark, data_dir).collect()} <= {*range(15), None}
 
 
+def test_rows_that_share_or_lack_an_id_are_told_apart(spark, data_dir):
+    text = lambda k: " ".join(f"{k}v{(k * 17 + n * n) % 89}" for n in range(70))
+    rows = [(7, text(0)), (7, text(0)), (7, text(1)), (-7, text(2)), (None, text(3)), (None, text(4)), (None, "a b"), (9, text(3))]
+    docs = spark.createDataFrame([(k, t, "s") for k, t in rows], "doc_id long, text string, source string")
+    found = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found[name] = sorted(((r.doc_id, r.text) for r in stage(spark, docs, data_dir).collect()), key=str)
+    clean = [row for row in rows if row != (None, "a b")]
+    assert found["quality rules"] == sorted(clean, key=str)
+    single = [(7, text(0)), (7, text(1)), (-7, text(2)), (9, text(3)), (None, text(4))]
+    assert found["near-duplicates"] == sorted([*single, (None, "a b")], key=str)
+    assert found["repeated passages"] == sorted([*single, (None, "a b")], key=str)
+    # The mix is made of blocks of 128 words: all 492 words once, and the first 20 of a second round.
+    assert not Counter(rows) - Counter(found["source mix"])
+    assert sum(len(text.split()) for _, text in found["source mix"]) == 512
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     none = spark.read.parquet(f"{data_dir}/documents.parquet").limit(0)
     assert [stage(spark, none, data_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
