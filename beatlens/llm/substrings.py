@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatlens.llm.fm_index import FMIndex
 from beatlens.llm.texts import read_table
@@ -218,29 +219,32 @@ def without_spans(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
     return len(words), int(gone.sum()), b"".join([*parts, text[at:]])
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Removes each word inside a window of ``window`` words that also starts
     earlier, as judged on the input. NULL text has no words and is kept as an empty
     text. Rows that share a ``doc_id`` count as one document for the order; rows without one
-    have no place in it and stay whole.
+    have no place in it and stay whole. Columns of ``docs`` named in ``carry`` come back as the fields of ``carried``, which
+    saves joining the texts to them again.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), carried.alias("carried"))
     numbered = texts.filter("doc_id is not null")
-    spans = repeated_spans(numbered, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    spans = repeated_spans(numbered.drop("carried"), window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = [without_spans(text.as_py(), own.as_py() or []) for text, own in zip(batch["text"], batch["spans"])]
             n, removed, kept = zip(*found) if found else ((), (), ())
-            columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
+            columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()), batch["carried"]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept", "carried"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    counts = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "binary")
+    schema = StructType([texts.schema["doc_id"], *counts, texts.schema["carried"]])
     joined = numbered.join(spans, "doc_id", "left").unionByName(texts.filter("doc_id is null"), allowMissingColumns=True)
-    result = joined.mapInArrow(batches, f"doc_id {kind}, n_words bigint, n_removed bigint, kept binary")
-    return result.withColumn("kept_text", F.col("kept").cast("string")).drop("kept")
+    result = joined.mapInArrow(batches, schema)
+    return result.select("doc_id", "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"), *["carried"][: len(carry)])
 
 
 def deduplicated_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
