@@ -60,10 +60,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier; those with nothing else go."""
-    rows = _with_row_ids(docs)
-    kept = substrings.remove_repeats(_by_row(rows)).filter("n_removed < n_words or n_words = 0")
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("kept_text").alias("_text"))
-    return _with_text(rows.drop("text").join(kept, "_id"), F.col("_text"), docs.columns)
+    others = [name for name in docs.columns if name != "text"]
+    rows = _with_row_ids(docs).select(F.col("_id").alias("doc_id"), "text", F.struct(*others).alias("_others"))
+    kept = substrings.remove_repeats(rows, carry=["_others"]).filter("n_removed < n_words or n_words = 0")
+    return _with_text(kept.select("carried._others.*", "kept_text"), F.col("kept_text"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
