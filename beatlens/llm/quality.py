@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +18,10 @@ from beatlens.sources.storage import new_run_folder, write_parquet
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
+WORD = re.compile(r"\w+")
+# A word is typical of toxic texts if at least so many toxic documents have it, and so many times the share of the others.
+TOXIC_DOCUMENTS = 5
+TOXIC_RATIO = 20
 # The learner reads at most this many labelled documents.
 LABELLED_ROWS = 20_000
 THRESHOLDS_PER_FEATURE = 64
@@ -47,21 +53,51 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
     )
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``STATISTICS`` of every row's whole text; NULL text has zeros."""
+def toxic_words(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
+    """Lower-case words typical of documents labelled toxic, learned from at most ``LABELLED_ROWS`` chosen by a hash of the id."""
+    if "toxic" not in labels.columns:
+        return frozenset()
+    known = labels.filter("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = np.array([text_statistics(text.as_py() or b"") for text in batch["text"]], np.int64).reshape(-1, len(STATISTICS))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, found.T.copy())], ["doc_id", *STATISTICS])
+            # None counts the documents themselves.
+            found = {True: Counter(), False: Counter()}
+            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                found[toxic].update({None, *WORD.findall((text.as_py() or "").lower())})
+            words = list(found[True] | found[False])
+            counts = [pa.array([found[toxic][word] for word in words], pa.int64()) for toxic in (True, False)]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *counts], ["word", "toxic", "others"])
+
+    counts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    counts = counts.mapInArrow(batches, "word string, toxic bigint, others bigint").groupBy("word").agg(F.sum("toxic"), F.sum("others"))
+    found = {word: own for word, *own in counts.filter(F.col("word").isNull() | (F.col("sum(toxic)") >= TOXIC_DOCUMENTS)).collect()}
+    n_toxic, n_others = found.pop(None, (0, 0))
+    # Half a document is added, so that a word which the others lack has a ratio too.
+    return frozenset(word for word, (toxic, others) in found.items() if toxic * n_others > TOXIC_RATIO * (others + 0.5) * n_toxic)
+
+
+def document_statistics(docs: DataFrame, toxic: frozenset[str] = frozenset()) -> DataFrame:
+    """``doc_id``, the ``STATISTICS`` of every row's whole text and ``n_toxic_words``, its words in ``toxic``; NULL text has zeros."""
+    names = [*STATISTICS, "n_toxic_words"]
+
+    def values(text: bytes) -> tuple[int, ...]:
+        words = WORD.findall(text.decode("utf-8", "replace").lower()) if toxic else []
+        return *text_statistics(text), sum(map(toxic.__contains__, words))
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = np.array([values(text.as_py() or b"") for text in batch["text"]], np.int64).reshape(-1, len(names))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, found.T.copy())], ["doc_id", *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = ", ".join(f"{name} bigint" for name in STATISTICS)
+    columns = ", ".join(f"{name} bigint" for name in names)
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(batches, f"doc_id {kind}, {columns}")
 
 
 def features() -> dict[str, Column]:
-    """What the rules compare with thresholds: length and shares, none of which depends on the language."""
+    """What the rules compare with thresholds: length and shares."""
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return {
         "n_words": F.col("n_words").cast("double"),
@@ -70,6 +106,7 @@ def features() -> dict[str, Column]:
         "dup_line_share": share("n_dup_lines", "n_lines"),
         "repeat_word_share": share("n_repeat_words", "n_words"),
         "capital_share": share("n_capitals", "word_chars"),
+        "toxic_word_share": share("n_toxic_words", "n_words"),
     }
 
 
@@ -138,8 +175,12 @@ def verdict(rules: Sequence[Rule]) -> Column:
 
 
 def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
-    """Learn from the labelled documents (``doc_id``, ``quality`` 1 or 0), at most ``LABELLED_ROWS`` chosen by a hash of the id."""
-    known = labels.filter("quality is not null").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    """Learn from the labelled documents, at most ``LABELLED_ROWS`` chosen by a hash of the id.
+
+    ``labels`` has ``doc_id``, ``quality`` (1 or 0) and maybe ``toxic`` (1 or 0). Documents of quality 0 and toxic ones are bad.
+    """
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
+    known = labels.select("doc_id", ((F.col("quality") == 0) | toxic).alias("bad")).filter("bad is not null")
     sample = (
         statistics.join(known, "doc_id")
         .select("bad", *[column.alias(name) for name, column in features().items()], F.xxhash64("doc_id").alias("_draw"))
@@ -150,13 +191,13 @@ def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, the ``STATISTICS``, ``base_failed`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, the ``STATISTICS``, ``n_toxic_words``, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     ``base_failed``: under 50 words, or over half of the words in repeated three-word
     windows. Such documents aren't kept; the learned rules decide on the others. NULL
     and empty texts fail. Without labels, all that pass the base are kept.
     """
-    statistics = write_parquet(document_statistics(docs), new_run_folder(docs.sparkSession, "quality"))
+    statistics = write_parquet(document_statistics(docs, toxic_words(docs, labels)), new_run_folder(docs.sparkSession, "quality"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = rules_from_labels(statistics, labels)
     return statistics.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))

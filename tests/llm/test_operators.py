@@ -181,6 +181,16 @@ def test_quality_rules(spark):
     assert judged[902].n_repeat_words == 180 and judged[900].n_words == 0
 
 
+def test_toxic_documents_are_rejected(spark):
+    # The insults are made up for the test.
+    rng = random.Random(8)
+    clean = [rng.choices(WORDS, k=rng.randint(60, 200)) for _ in range(240)]
+    rows = [(k, " ".join(own if k % 4 else [*own, "Grobnik!", *own[:9], "you", "snarfel,"])) for k, own in enumerate(clean)]
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 0)) for k in range(160)], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in quality.judge_documents(docs, labels).filter("kept").collect()} == {k for k in range(240) if k % 4}
+
+
 def test_text_statistics_by_hand():
     found = dict(zip(quality.STATISTICS, quality.text_statistics("a b c x\n\na b c é|\n \na b c x".encode())))
     assert found == {"n_words": 12, "word_chars": 13, "n_symbols": 1, "n_dup_lines": 1, "n_repeat_words": 11, "n_lines": 3, "n_capitals": 0}

@@ -27,6 +27,15 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_dir):
     assert {r.doc_id for r in single.collect()} <= {*range(15), None} and single.columns == docs.columns
 
 
+def test_toxic_documents_are_dropped(spark, tmp_path):
+    # The insult is made up for the test.
+    text = lambda k: " ".join(f"w{(k * 31 + n * n) % 97}" for n in range(80)) + " grobnik" * (k % 3 == 0)
+    docs = spark.createDataFrame([(k, text(k), "s") for k in range(120)], "doc_id long, text string, source string")
+    spark.createDataFrame([(k, 1, int(k % 3 == 0)) for k in range(90)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {k for k in range(120) if k % 3}
+
+
 def test_pipeline_packs_what_is_left(spark, data_dir):
     assert {r.doc_id for r in corpus_pipeline.run(spark, data_dir).collect()} <= {*range(15), None}
 
