@@ -63,14 +63,14 @@ def _first_of_equals(doc: np.ndarray, first: np.ndarray, words: list[bytes]) ->
     return order[origin == order], order[elsewhere]
 
 
-def repeated_anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``anchors``: of each document those that stand at more than one place, and whether they are common."""
+def repeated_anchors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id`` and ``anchors``: of each document those of its windows that stand at more than one place, and whether they are common."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             owner, found, counts = [], [], []
             for k, text in enumerate(batch["text"]):
-                value, at = anchors((text.as_py() or b"").split())
+                value, at = anchors((text.as_py() or b"").split(), window)
                 value, count = np.unique(value[_stretches(at)[0]], return_counts=True)
                 owner.append(np.full(len(value), k))
                 found.append(value)
@@ -197,7 +197,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         if held:
             yield from flush(last=True)
 
-    stretches = docs.join(repeated_anchors(docs), "doc_id").mapInArrow(cut, f"{span}, shard bigint, words binary")
+    stretches = docs.join(repeated_anchors(docs, window), "doc_id").mapInArrow(cut, f"{span}, shard bigint, words binary")
     return stretches.repartition("shard").sortWithinPartitions("shard").mapInArrow(find, span)
 
 

@@ -105,19 +105,20 @@ def test_packing_is_a_round_trip(docs, texts):
         assert sum(p.length for p in own).bit_count() == 1
 
 
-def test_repeated_windows_are_removed(docs, texts, monkeypatch):
+@pytest.mark.parametrize("window", [20, 11])
+def test_repeated_windows_are_removed(docs, texts, monkeypatch, window):
     seen, expected = set(), {}
     for k, text in texts.items():
         own = words(text)
         gone = np.zeros(len(own), bool)
-        for at in range(len(own) - 19):
-            window = tuple(own[at : at + 20])
-            gone[at : at + 20] |= window in seen
-            seen.add(window)
+        for at in range(len(own) - window + 1):
+            passage = tuple(own[at : at + window])
+            gone[at : at + window] |= passage in seen
+            seen.add(passage)
         expected[k] = (len(own), int(gone.sum()), [w for w, g in zip(own, gone) if not g])
     for common in (2_000, 1):
         monkeypatch.setattr(substrings, "COMMON_ANCHOR", common)
-        got = {r.doc_id: (r.n_words, r.n_removed, words(r.kept_text)) for r in substrings.remove_repeats(docs).collect()}
+        got = {r.doc_id: (r.n_words, r.n_removed, words(r.kept_text)) for r in substrings.remove_repeats(docs, window).collect()}
         assert got == expected
 
 
