@@ -20,7 +20,7 @@ from beatlens.sources.storage import new_run_folder, write_parquet
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 5
-# Windows of an anchor that more documents have are dealt out one by one.
+# Windows of an anchor that stands at more places are dealt out one by one.
 COMMON_ANCHOR = 2_000
 INDEX_WORDS = 500_000
 # Documents whose equal stretches are combined before they are sent to shards; bounds a task's memory.
@@ -74,13 +74,13 @@ def repeated_anchors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 value, count = np.unique(value[_stretches(at)[0]], return_counts=True)
                 owner.append(np.full(len(value), k))
                 found.append(value)
-                counts.append(np.minimum(count, 2))
+                counts.append(count)
             if owner:
-                columns = [batch["doc_id"].take(pa.array(np.concatenate(owner))), pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(counts).astype(np.int8))]
+                columns = [batch["doc_id"].take(pa.array(np.concatenate(owner))), pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(counts).astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.mapInArrow(batches, f"doc_id {kind}, anchor bigint, times tinyint")
+    found = docs.mapInArrow(batches, f"doc_id {kind}, anchor bigint, times bigint")
     found = write_parquet(found, new_run_folder(docs.sparkSession, "anchors"))
     repeated = found.groupBy("anchor").agg(F.sum("times").alias("n")).filter("n > 1")
     common = F.struct("anchor", (F.col("n") > COMMON_ANCHOR).alias("common"))

@@ -122,6 +122,17 @@ def test_repeated_windows_are_removed(docs, texts, monkeypatch, window):
         assert got == expected
 
 
+def test_phrases_repeated_inside_one_document_are_common(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "COMMON_ANCHOR", 20)
+    text = " ".join(f"a{p} b{p} c{p} d{p} e{p} x{p}y{k}" for p in range(30) for k in range(40))
+    own = text.encode().split()
+    value, at = substrings.anchors(own)
+    places = Counter(anchor for anchor, _ in set(zip(value.view(np.int64).tolist(), at.tolist())))
+    found = substrings.repeated_anchors(spark.createDataFrame([(1, text.encode())], "doc_id long, text binary")).first().anchors
+    assert {x.anchor: x.common for x in found} == {anchor: n > 20 for anchor, n in places.items() if n > 1}
+    assert any(x.common for x in found)
+
+
 def test_passage_of_every_document_is_combined_where_it_fills_a_shard(spark, monkeypatch):
     monkeypatch.setattr(substrings, "COMMON_ANCHOR", 1)
     monkeypatch.setattr(substrings, "INDEX_WORDS", 50)
