@@ -18,7 +18,10 @@ ATTRIBUTE = re.compile(r"""([^\s=/>"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++
 MAY_HIDE = re.compile(r"hidden|none|collapse", re.I)
 HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 LIST_START = re.compile(r"""\sstart\s*=\s*["']?(\d{1,9})""", re.I)
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "audio", "video", "canvas", "datalist", "title"}
+HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "audio", "video", "canvas", "datalist", "title"}
+# Parts of drawings and formulas that aren't shown where they stand.
+HIDDEN_IN_DRAWING = {"annotation", "annotation-xml", "desc", "metadata", "defs", "symbol", "clippath", "mask", "pattern", "marker"}
+HIDING_IN_DRAWING = re.compile(r"""(?<![\w-])(?:display\s*=\s*["']?none|visibility\s*=\s*["']?(?:hidden|collapse))""", re.I)
 RAW = {"script", "style", "noscript", "iframe", "title", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
@@ -76,10 +79,17 @@ def build_tree(html: str) -> Element:
             if open_elements[k].tag in bounds:
                 return
 
+    def in_drawing() -> bool:
+        around = (x.tag for x in reversed(open_elements) if x.tag in ("svg", "math", "foreignobject"))
+        return next(around, "") in ("svg", "math")
+
     def add(element: Element) -> None:
-        if not is_hidden(element.tag, element.attributes):
+        tag, attributes = element.tag, element.attributes
+        closed = attributes.endswith("/>") and (tag in ("svg", "math") or in_drawing())
+        unseen = (tag in HIDDEN_IN_DRAWING or HIDING_IN_DRAWING.search(attributes)) and in_drawing()
+        if not unseen and not is_hidden(tag, attributes):
             open_elements[-1].children.append(element)
-        if element.tag not in VOID and len(open_elements) < MAX_DEPTH:
+        if tag not in VOID and not closed and len(open_elements) < MAX_DEPTH:
             open_elements.append(element)
 
     def close_to_table(levels: int) -> None:
@@ -120,7 +130,7 @@ def build_tree(html: str) -> Element:
         if tag in ("pre", "textarea") and html.startswith("\n", at):
             at += 1
         element = Element(tag, token[3])
-        if tag in RAW:
+        if tag in RAW and not (token[3].endswith("/>") and in_drawing()):
             end = re.compile(f"</{tag}", re.I).search(html, at)
             element.children.append(unescape(html[at : end.start() if end else len(html)]))
             at = end.start() if end else len(html)
@@ -210,7 +220,7 @@ def lay(node: Element | str, out: Layout, as_is: bool = False) -> None:
     if isinstance(node, str):
         out.write(node, as_is)
         return
-    tag, breaks = node.tag, 2 if node.tag in SPACED else 1 if node.tag in BLOCKS else 0
+    tag, breaks = node.tag, 2 if node.tag in SPACED else 1 if node.tag in BLOCKS or node.tag == "text" else 0
     if tag == "br":
         out.breaks += 1
         return

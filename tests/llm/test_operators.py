@@ -304,6 +304,9 @@ def test_archives_are_a_round_trip(spark, tmp_path):
     ("<pre>\na\n\nb\n</pre>c", "a\n\nb\n\nc"),
     ("<head><title>t</title><p>a</p>", "a"),
     ("<head><title>t</title>a</br>b", "a\nb"),
+    ("<p>a <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1</annotation></semantics></math> b</p>", "a x=1 b"),
+    ("<svg><title>t</title><desc>d</desc><defs/><defs><text>u</text></defs><path fill='none'/><text>a</text><text>b</text></svg>c", "a\nb\nc"),
+    ("<svg><title/><text display='none'>a</text><foreignObject><p>b</p></foreignObject></svg><svg/><desc>c</desc>", "b\n\nc"),
 ])
 def test_visible_text(html, text):
     assert html_text.page_text(html) == text
