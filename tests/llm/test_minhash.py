@@ -46,7 +46,7 @@ def test_components_equal_those_of_all_pairs(spark):
     while len(texts) < 260:
         kind = rng.random()
         words = edited(rng, original, rng.randrange(14)) if kind < 0.6 else rng.choices(WORDS, k=rng.randint(1, 60))
-        texts[len(texts) * 7 % 1009] = " ".join(words if kind < 0.9 else rng.choice([t for t in texts.values() if t]).split())
+        texts[5000 - 7 * len(texts)] = " ".join(words if kind < 0.9 else rng.choice([t for t in texts.values() if t]).split())
     rows = [(k, text, 1, "x", 2) for k, text in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int, node string, keys int")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(docs).collect()}
