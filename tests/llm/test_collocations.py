@@ -20,8 +20,8 @@ def plain_collocations(rows: list[tuple[str | None, str | None]], top: int, leas
     for lang, text in rows:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(CAPITALS)):
             words = re.findall(r"[^\x20\x09]+", piece)
-            sizes[lang or "und"] += len(words)
-            counts[lang or "und"].update(tuple(words[k : k + n]) for n in range(1, 6) for k in range(len(words) - n + 1))
+            sizes["und" if lang is None else lang] += len(words)
+            counts["und" if lang is None else lang].update(tuple(words[k : k + n]) for n in range(1, 6) for k in range(len(words) - n + 1))
     result = []
     for lang, times in counts.items():
         frequent = {p: a for p, a in times.items() if a >= least and len(p) > 1}
