@@ -58,6 +58,8 @@ def _places(leaves: DataFrame, folder: str) -> DataFrame:
     moves = sizes.select(
         "_tree", "_range", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_move"), F.sum("_n").over(tree).alias("_leaves")
     )
+    # Written, so that Spark knows how few rows these are and leaves the rows where they lie.
+    moves = write_parquet(moves, f"{folder}/moves")
     return ranged.join(moves, ["_tree", "_range"]).withColumn("_place", F.col("_row") + F.col("_move")).drop("_row", "_range", "_move")
 
 
@@ -149,7 +151,7 @@ def prove_rows(leaves: DataFrame) -> DataFrame:
     count = subroots.select(F.count("*").over(Window.partitionBy()).alias("_leaves"), F.col("_tree").alias("_place"), F.col("root").alias("leaf"))
     top_proofs, top = _tree_proofs(count.withColumn("_tree", F.lit(0).cast("long")), f"{folder}/parts-tree")
     above = top_proofs.join(top, "_tree").select(F.col("_place").alias("_tree"), F.col("proof").alias("_rest"), "root")
-    above = above.join(subroots.withColumnRenamed("root", "subroot"), "_tree")
+    above = write_parquet(above.join(subroots.withColumnRenamed("root", "subroot"), "_tree"), f"{folder}/above")
     return placed.join(proofs, ["_tree", "_place"]).join(above, "_tree").select(
         *leaves.columns, "subroot", "root", F.concat("proof", "_rest").alias("proof")
     )
