@@ -1,8 +1,9 @@
 """Collocations: phrases whose words stand together far more often than their parts would by chance.
 
-Phrases are counted in two passes over blocks of the corpus. The first counts words and pairs of neighbours by their hashes
-and tells each block which of its own are frequent in the whole corpus. Only stretches of frequent pairs can hold a frequent
-phrase, so the second indexes these alone, enumerates their phrases, and sums the counts of all blocks.
+Phrases are counted in three passes over blocks of the corpus. The first counts words and pairs of neighbours by their hashes
+and tells each block which of its own are frequent in the whole corpus; the second does the same for triples of frequent
+pairs. Only stretches of frequent triples can hold a longer frequent phrase, so the third indexes these alone, enumerates
+their phrases, and sums the counts of all blocks.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
 BREAK = b"\xff"
 TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
-PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Numbers(dict):
@@ -76,38 +77,72 @@ def phrase_blocks(docs: DataFrame) -> DataFrame:
 
 
 class Block:
-    """A block's tokens with hashes that name its words and pairs of neighbours in all blocks of its language."""
+    """A block's tokens, and keys that name its words, pairs and triples of neighbours in all blocks of its language."""
 
     def __init__(self, row: dict):
         self.lang, self.tokens = row["lang"], np.frombuffer(row["tokens"], np.int32)
         self.words = [BREAK, *row["words"].split(b" ")]
         hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, self.words)), np.uint64)
         self.word_keys = hashes ^ np.uint64(xxhash.xxh64_intdigest(self.lang))
-        self.joined = (self.tokens[:-1] > 0) & (self.tokens[1:] > 0)
+        self.counts = np.bincount(self.tokens, minlength=len(self.words))
+        self.counts[0] = 0
 
-    def pair_keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        keys = (self.word_keys[first] * PAIR_FACTOR) ^ self.word_keys[second]
-        return (keys ^ (keys >> np.uint64(29))) * PAIR_FACTOR
+    def with_next(self, keys: np.ndarray, next_word: np.ndarray) -> np.ndarray:
+        """The keys of phrases that go on with these words."""
+        keys = (keys * PHRASE_FACTOR) ^ self.word_keys[next_word]
+        return (keys ^ (keys >> np.uint64(29))) * PHRASE_FACTOR
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and second word of each distinct pair, and its count."""
+        inside = (self.tokens[:-1] > 0) & (self.tokens[1:] > 0)
+        pair, times = np.unique(self.tokens[:-1][inside].astype(np.int64) * len(self.words) + self.tokens[1:][inside], return_counts=True)
+        return *np.divmod(pair, len(self.words)), times
 
-def _frequent_in_all(blocks: DataFrame, least_count: int) -> DataFrame:
-    """``block`` and ``frequent``: the keys of its words and pairs that all blocks together hold often enough."""
+    def triples(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the triples of two frequent pairs begin, and their keys."""
+        keys = self.with_next(self.word_keys[self.tokens[:-1]], self.tokens[1:])
+        linked = (self.tokens[:-1] > 0) & (self.tokens[1:] > 0) & among(keys, frequent)
+        at = np.flatnonzero(linked[:-1] & linked[1:])
+        return at, self.with_next(keys[at], self.tokens[at + 2])
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in rows for row in batch.to_pylist()):
-            block = Block(row)
-            counts = np.bincount(block.tokens)
-            word = np.flatnonzero(counts[1:]) + 1
-            pairs = block.tokens[:-1][block.joined].astype(np.int64) * len(block.words) + block.tokens[1:][block.joined]
-            pair, times = np.unique(pairs, return_counts=True)
-            keys = np.r_[block.word_keys[word], block.pair_keys(*np.divmod(pair, len(block.words)))]
-            columns = np.full(len(keys), row["block"]), keys.view(np.int64), np.r_[counts[word], times].astype(np.int64)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "key", "times"])
-
-    # A key has one row a block, however often it occurs there.
-    found = blocks.select("block", "lang", "tokens", "words").mapInArrow(batches, "block bigint, key bigint, times bigint")
+
+def among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are in ``wanted``, which is sorted."""
+    if not len(wanted):
+        return np.zeros(len(keys), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+
+
+def _sorted_keys(keys: list[int] | None) -> np.ndarray:
+    return np.sort(np.array(keys or [], np.int64).view(np.uint64))
+
+
+def _rows(blocks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in blocks for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist())
+
+
+def _frequent(found: DataFrame, least_count: int, name: str) -> DataFrame:
+    """For each ``block`` those of its keys that all blocks together hold often enough; a key has one row a block."""
     total = F.sum("times").over(Window.partitionBy("key"))
-    return found.withColumn("total", total).filter(F.col("total") >= least_count).groupBy("block").agg(F.collect_list("key").alias("frequent"))
+    return found.withColumn("total", total).filter(F.col("total") >= least_count).groupBy("block").agg(F.collect_list("key").alias(name))
+
+
+def _count_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``block``, ``key`` and ``times`` of every word and every pair."""
+    for row in _rows(blocks):
+        block = Block(row)
+        word, (first, second, times) = np.flatnonzero(block.counts), block.pairs()
+        keys = np.r_[block.word_keys[word], block.with_next(block.word_keys[first], second)]
+        columns = np.full(len(keys), row["block"]), keys.view(np.int64), np.r_[block.counts[word], times].astype(np.int64)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "key", "times"])
+
+
+def _count_triples(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same of every triple whose pairs are frequent."""
+    for row in _rows(blocks):
+        keys, times = np.unique(Block(row).triples(_sorted_keys(row["pairs"]))[1], return_counts=True)
+        columns = np.full(len(keys), row["block"]), keys.view(np.int64), times.astype(np.int64)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "key", "times"])
 
 
 def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -119,30 +154,32 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int
     folder = new_run_folder(docs.sparkSession, "phrases")
     blocks = write_parquet(phrase_blocks(docs), f"{folder}/blocks")
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in rows for row in batch.to_pylist()):
-            block = Block(row)
-            frequent = np.sort(np.array(row["frequent"], np.int64).view(np.uint64))
-            known = lambda keys: frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
-            counts = np.bincount(block.tokens, minlength=len(block.words))
-            word = np.flatnonzero((counts > 0) & known(block.word_keys))
-            word = word[word > 0]
-            tables = [(word[:, None], counts[word])]
-            linked = block.joined & known(block.pair_keys(block.tokens[:-1], block.tokens[1:]))
-            inside = np.r_[linked, False] | np.r_[False, linked]
-            # A stretch ends where no frequent pair goes on; there a 0 follows.
-            ends = np.flatnonzero(inside & ~np.r_[linked, False])
-            at = np.searchsorted(np.flatnonzero(inside), ends) + 1
-            text = np.r_[0, np.insert(block.tokens[inside], at, 0)].astype(np.int64)
-            if len(text) > 1:
-                tables += [(found.letters, found.counts) for found in PhraseIndex(text, longest).phrases()]
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(rows):
+            block, frequent = Block(row), _sorted_keys(row["pairs"])
+            word, (first, second, times) = np.flatnonzero(block.counts), block.pairs()
+            word = word[among(block.word_keys[word], frequent)]
+            known = among(block.with_next(block.word_keys[first], second), frequent)
+            tables = [(word[:, None], block.counts[word]), (np.stack([first, second], axis=1)[known], times[known])]
+            at, keys = block.triples(frequent)
+            at = at[among(keys, _sorted_keys(row["triples"]))]
+            if len(at):
+                # Neighbouring triples make a stretch, which ends two words after its last one begins; a 0 follows.
+                last = np.r_[np.diff(at) > 1, True]
+                lengths = np.where(last, 4, 1)
+                offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                text = np.where(offset < 3, np.r_[block.tokens, 0, 0][np.repeat(at, lengths) + offset], 0).astype(np.int64)
+                tables += [(found.letters, found.counts) for found in PhraseIndex(np.r_[0, text], longest).phrases()][1:]
             for letters, times in tables:
                 phrases = pa.array([b" ".join([block.words[k] for k in own]) for own in letters.tolist()], pa.binary())
                 columns = [pa.array([block.lang] * len(times), pa.string()), phrases, pa.array(np.full(len(times), letters.shape[1], np.int32)), pa.array(times.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "length", "times"])
 
-    informed = blocks.select("block", "lang", "tokens", "words").join(_frequent_in_all(blocks, least_count), "block")
-    found = informed.mapInArrow(batches, "lang string, phrase binary, length int, times bigint")
+    texts, counts = blocks.select("block", "lang", "tokens", "words"), "block bigint, key bigint, times bigint"
+    pairs = write_parquet(_frequent(texts.mapInArrow(_count_pairs, counts), least_count, "pairs"), f"{folder}/pairs")
+    texts = texts.join(pairs, "block")
+    triples = write_parquet(_frequent(texts.mapInArrow(_count_triples, counts), least_count, "triples"), f"{folder}/triples")
+    found = texts.join(triples, "block", "left").mapInArrow(count, "lang string, phrase binary, length int, times bigint")
     totals = found.groupBy("lang", "phrase", "length").agg(F.sum("times").alias("times")).filter(F.col("times") >= least_count)
     totals = totals.withColumn("phrase", F.col("phrase").cast("string"))
     return write_parquet(totals, f"{folder}/counts"), blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
