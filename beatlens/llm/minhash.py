@@ -30,6 +30,8 @@ LEAST_PERCENT = 80
 BLOCK_SHINGLES = 1 << 14
 # A set's outline has a bit for each part of the hash range, set where an odd number of its shingles lies.
 OUTLINE_LONGS = 16
+# Size of the bitmap that tells tasks which documents to compare in full: 2 MB.
+MARK_BITS = 24
 
 _random = np.random.default_rng(42)
 MASKS = _random.integers(0, 1 << 63, CHUNKS * CHUNK_SLOTS, np.uint64)
@@ -67,12 +69,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def chunk_keys(slots: np.ndarray) -> np.ndarray:
-    """The keys of a signature: each chunk with each of its slots left out."""
-    chunks = slots.reshape(CHUNKS, CHUNK_SLOTS)
+    """The keys of each row's signature: every chunk with each of its slots left out."""
+    chunks = slots.reshape(-1, CHUNKS, CHUNK_SLOTS)
     number = np.arange(CHUNKS * CHUNK_SLOTS, dtype=np.uint64).reshape(CHUNKS, CHUNK_SLOTS)
-    others = np.stack([np.delete(chunks, k, axis=1) for k in range(CHUNK_SLOTS)], axis=1)
-    whole = (others << (np.arange(CHUNK_SLOTS - 1, dtype=np.uint64) * np.uint64(SLOT_BITS))).sum(2, dtype=np.uint64)
-    return mixed(whole + mixed(number)).ravel()
+    others = np.stack([np.delete(chunks, k, axis=2) for k in range(CHUNK_SLOTS)], axis=2)
+    whole = (others << (np.arange(CHUNK_SLOTS - 1, dtype=np.uint64) * np.uint64(SLOT_BITS))).sum(3, dtype=np.uint64)
+    return mixed(whole + mixed(number)).reshape(len(chunks), -1)
 
 
 def outline(shingles: np.ndarray) -> np.ndarray:
@@ -82,32 +84,76 @@ def outline(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
 
 
-def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``shingles`` (hashes), their number ``n``, ``node`` (a hash of the set), ``keys`` and ``outline`` of every row's text.
+def set_hash(shingles: np.ndarray) -> int:
+    """What names a set, equal for equal sets; 0 for the empty one."""
+    return xxhash.xxh64_intdigest(shingles.tobytes()) if len(shingles) else 0
 
-    Equal sets have equal nodes. NULL and blank texts have an empty set, the node 0 and no keys.
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)))
+
+
+def document_signatures(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``node`` (a hash of the set), ``n`` (its shingles), ``slots`` and ``outline`` of every row's text.
+
+    NULL and blank texts have an empty set and the node 0.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "node", "n", "keys", "outline", "shingles"]
-
-    def lists(arrays: list[np.ndarray]) -> pa.Array:
-        ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.slice(k, 1_000) for batch in rows for k in range(0, batch.num_rows, 1_000)):
-            sets = [shingle_set(text.as_py() or b"") for text in batch["text"]]
-            nodes = np.array([xxhash.xxh64_intdigest(own.tobytes()) if len(own) else 0 for own in sets], np.uint64)
-            keys = lists([chunk_keys(signature(own)) if len(own) else own for own in sets])
-            sizes = pa.array(np.array([len(own) for own in sets], np.int64))
-            columns = [pa.array(nodes.view(np.int64)), sizes, keys, lists(list(map(outline, sets))), lists(sets)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
+        for batch in rows:
+            nodes, sizes, slots, outlines = [], [], [], []
+            for text in batch["text"]:
+                own = shingle_set(text.as_py() or b"")
+                nodes.append(set_hash(own))
+                sizes.append(len(own))
+                slots.append(signature(own).astype(np.uint16).tobytes())
+                outlines.append(outline(own))
+            columns = pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(slots, pa.binary()), _lists(outlines)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "node", "n", "slots", "outline"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        batches, f"doc_id {kind}, node bigint, n bigint, keys array<bigint>, outline array<bigint>, shingles array<bigint>"
+        batches, f"doc_id {kind}, node bigint, n bigint, slots binary, outline array<bigint>"
     )
 
 
+def filed_sets(sets: DataFrame) -> DataFrame:
+    """``key`` and ``node``: every set under each of its signature's keys."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            slots = np.frombuffer(b"".join(batch["slots"].to_pylist()), np.uint16).astype(np.uint64).reshape(batch.num_rows, -1)
+            keys, nodes = chunk_keys(slots), batch["node"].to_numpy()
+            columns = [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes, keys.shape[1]))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "node"])
+
+    return sets.select("node", "slots").mapInArrow(batches, "key bigint, node bigint")
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the documents in ``ids`` (``doc_id``), and of a few others.
+
+    The ids are marked in a bitmap of a fixed size, so that each task can pick its own documents and no text is
+    shuffled. Documents that share a mark with one of them come along.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS))
+    bits = np.zeros(1 << MARK_BITS >> 3, np.uint8)
+    parts = ids.select(mark.alias("mark")).groupBy(F.shiftright("mark", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("mark") % (1 << 15)))
+    for part, own in parts.collect():
+        bits[part << 12 : (part + 1) << 12] = np.frombuffer(own, np.uint8)
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            marks = batch["mark"].to_numpy()
+            wanted = np.flatnonzero(bits[marks >> 3] >> (marks & 7).astype(np.uint8) & 1)
+            sets = [shingle_set(batch["text"][int(k)].as_py() or b"") for k in wanted]
+            nodes = pa.array(np.array(list(map(set_hash, sets)), np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([nodes, _lists(sets)], ["node", "shingles"])
+
+    return docs.select(mark.alias("mark"), F.col("text").cast("binary").alias("text")).mapInArrow(batches, "node bigint, shingles array<bigint>")
+
+
 def _may_reach(n: Column, other: Column, least_percent: int) -> Column:
     """Whether sets of these sizes can be so similar: the smaller one may lie in the larger one."""
     return 100 * F.least(n, other) >= least_percent * F.greatest(n, other)
@@ -119,10 +165,10 @@ def _outlines_near(least_percent: int) -> Column:
     return (100 + least_percent) * apart <= (100 - least_percent) * (F.col("n") + F.col("other_n"))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of nodes whose full sets have at least this percentage of all their shingles in common."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    own = sets.select("node", "shingles").join(needed, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    own = _full_sets(docs, sets.join(needed, "node").select("doc_id")).groupBy("node").agg(F.first("shingles").alias("shingles"))
     own = write_parquet(own, new_run_folder(pairs.sparkSession, "minhash-sets"))
     both = pairs.join(own.toDF("a", "a_set"), "a").join(own.toDF("b", "b_set"), "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -145,18 +191,19 @@ def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Data
        their outlines.
     """
     folder = new_run_folder(docs.sparkSession, "minhash")
-    sets = write_parquet(document_sets(docs), f"{folder}/documents")
-    filled = sets.filter("n > 0")
-    distinct = filled.select("node", "n", "keys").groupBy("node").agg(F.first("n").alias("n"), F.first("keys").alias("keys"))
-    filed = distinct.select("node", "n", F.explode("keys").alias("key"))
+    marked = write_parquet(document_signatures(docs), f"{folder}/documents")
+    filled = marked.filter("n > 0")
+    own = [F.first(name).alias(name) for name in ("n", "slots", "outline")]
+    sets = write_parquet(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *own), f"{folder}/sets")
+    filed = filed_sets(sets)
     crowded = filed.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1")
-    shared = write_parquet(filed.join(crowded, "key"), f"{folder}/shared")
+    shared = write_parquet(filed.join(crowded, "key").join(sets.select("node", "n"), "node"), f"{folder}/shared")
     weighed = shared.join(shared.groupBy("node").agg(F.sum("rows").alias("weight")), "node")
     central = weighed.groupBy("key").agg(F.max(F.struct("weight", "node", "n")).alias("hub")).select("key", "hub.node", "hub.n").toDF("key", "hub", "hub_n")
     met = shared.join(central, "key").filter((F.col("node") != F.col("hub")) & _may_reach(F.col("n"), F.col("hub_n"), least_percent))
     first = met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     first = write_parquet(first, f"{folder}/first-pairs")
-    links = write_parquet(confirmed(first, sets, least_percent), f"{folder}/first-links")
+    links = write_parquet(confirmed(first, sets, docs, least_percent), f"{folder}/first-links")
 
     roots = connected_components(links)
     placed = shared.join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
@@ -164,21 +211,17 @@ def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Data
         F.max(F.struct("rows", "root")).alias("top"), F.count("*").alias("roots")
     )
     apart = placed.join(largest.filter("roots > 1").select("key", "top.root").toDF("key", "top"), "key")
-    outlines = filled.groupBy("node").agg(F.first("outline").alias("outline"))
-    apart = write_parquet(apart.join(outlines, "node"), f"{folder}/apart")
+    apart = write_parquet(apart.join(sets.select("node", "outline"), "node"), f"{folder}/apart")
     others = apart.select("key", *[F.col(name).alias(f"other_{name}") for name in ("node", "n", "root", "outline")])
-    met = apart.filter("root <> top").join(others, "key").filter(
-        (F.col("root") != F.col("other_root")) & _outlines_near(least_percent)
-    )
+    met = apart.filter("root <> top").join(others, "key").filter((F.col("root") != F.col("other_root")) & _outlines_near(least_percent))
     second = met.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
     second = write_parquet(second.join(first, ["a", "b"], "left_anti"), f"{folder}/second-pairs")
-    links = links.union(write_parquet(confirmed(second, sets, least_percent), f"{folder}/second-links"))
+    links = links.union(write_parquet(confirmed(second, sets, docs, least_percent), f"{folder}/second-links"))
 
-    roots = connected_components(links)
-    rooted = filled.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id")
+    rooted = sets.select("node", "doc_id").join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("node", "component_id")
     linked = filled.select("doc_id", "n", "node").join(named, "node").select("doc_id", "n", "component_id")
-    alone = sets.filter("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    alone = marked.filter("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone).withColumnRenamed("n", "n_shingles")
 
 

@@ -64,11 +64,11 @@ def test_rows_without_or_with_the_same_id_and_empty_tables(spark):
 def test_signatures_within_the_distance_share_a_key():
     rng = np.random.default_rng(1)
     slots = rng.integers(0, 1 << minhash.SLOT_BITS, len(minhash.MASKS), np.uint64)
-    keys = set(minhash.chunk_keys(slots).tolist())
+    keys = set(minhash.chunk_keys(slots)[0].tolist())
     for _ in range(300):
         other = slots.copy()
         other[rng.choice(len(slots), 2 * minhash.CHUNKS - 1, replace=False)] += np.uint64(1)
-        assert keys & set(minhash.chunk_keys(other).tolist())
+        assert keys & set(minhash.chunk_keys(other)[0].tolist())
 
 
 def test_outlines_never_rule_out_a_link():
