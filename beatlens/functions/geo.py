@@ -40,6 +40,16 @@ def haversine_km(
     return F.when(c1.isNotNull() & o1.isNotNull() & c2.isNotNull() & o2.isNotNull(), km)
 
 
+def on_globe_km(lat: Column | str, lon: Column | str) -> tuple[Column, Column, Column]:
+    """A point's place in space, as km from the Earth's centre along three axes.
+
+    The straight line between two points is never longer than their great-circle distance.
+    """
+    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
+    axes = F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+    return tuple(F.lit(EARTH_RADIUS_KM) * axis for axis in axes)
+
+
 def is_located(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
     """A report is located when both coordinates are present and non-zero (0 marks an unknown place)."""
     la, lo = _col(lat), _col(lon)

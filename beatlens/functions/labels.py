@@ -72,6 +72,11 @@ def age_band(age: Column | str) -> Column:
     return band.otherwise(F.lit(OLDEST_BAND))
 
 
+def method_codes(text: Column | str) -> Column:
+    """The distinct modus operandi codes of a text that separates them by white space; NULL text gives NULL."""
+    return F.array_distinct(F.filter(F.split(_col(text), r"\s+"), lambda code: code != ""))
+
+
 def is_firearm(weapon_code: Column | str) -> Column:
     """Firearm weapon codes start with '1' (a text prefix, not a numeric range); NULL for a NULL code.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.operators.keyed import merge_into_table, write_keyed_table
-from beatlens.plans import audits, calendar, dayparts, distances, income, planning
+from beatlens.plans import audits, calendar, dayparts, distances, income, planning, series
 from beatlens.sources.dimensions import load_geocodes, load_stations, load_zip_income
 from beatlens.sources.exports import (
     EXPORT_TABLES,
@@ -37,6 +37,12 @@ def _incidents(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Data
     return typed_incidents(read_exports(spark, data_dir, fmt))
 
 
+def _incidents_with(spark: SparkSession, data_dir: str, fmt: str, *texts: str) -> DataFrame:
+    """The typed incidents with raw columns beside them."""
+    frames = [type_reports(raw, export, *texts) for export, raw in read_exports(spark, data_dir, fmt).items()]
+    return frames[0].unionByName(frames[1])
+
+
 def _raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return raw_reports(read_exports(spark, data_dir, fmt))
 
@@ -396,9 +402,18 @@ def officer_workload_job(spark: SparkSession, data_dir: str, fmt: str = "parquet
 
 
 def recovered_locations_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    exports = read_exports(spark, data_dir, fmt)
-    with_address = [type_reports(raw, export, "location") for export, raw in exports.items()]
-    return planning.recovered_locations(with_address[0].unionByName(with_address[1]))
+    return planning.recovered_locations(_incidents_with(spark, data_dir, fmt, "location"))
+
+
+# --- crimes that belong together -----------------------------------------------------------------
+
+
+def linked_crime_series_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return series.linked_crime_series(_incidents_with(spark, data_dir, fmt, "crm_cd", "mocodes"), **settings)
+
+
+def near_repeat_burglaries_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return series.near_repeats(_incidents_with(spark, data_dir, fmt, "crm_cd"), **settings)
 
 
 # --- streaming -----------------------------------------------------------------------------------

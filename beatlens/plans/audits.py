@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.functions.geo import grid_cell, is_located
-from beatlens.functions.labels import descent_label, is_arrest
+from beatlens.functions.labels import descent_label, is_arrest, method_codes
 from beatlens.functions.labels import descent_label_duckdb_sql
 from beatlens.functions.parsing import (
     DECIMAL_SHAPE,
@@ -161,10 +161,9 @@ def status_outcomes_by_area(raw_reports: DataFrame) -> DataFrame:
 
 def mocode_frequency(raw_reports: DataFrame) -> DataFrame:
     """Rows mentioning each modus operandi code; a code repeated within a row counts once."""
-    codes = F.array_distinct(F.filter(F.split(F.col("mocodes"), r"\s+"), lambda x: x != ""))
     return (
         raw_reports.where(F.col("mocodes").isNotNull())
-        .select(F.explode(codes).alias("mocode"))
+        .select(F.explode(method_codes("mocodes")).alias("mocode"))
         .groupBy("mocode")
         .agg(F.count(F.lit(1)).alias("report_rows"))
         .orderBy(F.desc("report_rows"), "mocode")
