@@ -13,6 +13,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def central_angle_km(p1: Column, l1: Column, cos1: Column, p2: Column, l2: Column, cos2: Column) -> Column:
+    """Great-circle distance in km from latitudes and longitudes in radians and the latitudes' cosines, for callers that have them."""
+    a = F.pow(F.sin((p2 - p1) / 2), 2) + cos1 * cos2 * F.pow(F.sin((l2 - l1) / 2), 2)
+    a = F.least(a, F.lit(1.0))
+    return F.lit(EARTH_RADIUS_KM) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+
+
 def haversine_km(
     lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str, nullable: bool = True
 ) -> Column:
@@ -32,9 +39,7 @@ def haversine_km(
     """
     c1, o1, c2, o2 = _col(lat1), _col(lon1), _col(lat2), _col(lon2)
     p1, l1, p2, l2 = F.radians(c1), F.radians(o1), F.radians(c2), F.radians(o2)
-    a = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2)
-    a = F.least(a, F.lit(1.0))
-    km = F.lit(EARTH_RADIUS_KM) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+    km = central_angle_km(p1, l1, F.cos(p1), p2, l2, F.cos(p2))
     if not nullable:
         return km
     return F.when(c1.isNotNull() & o1.isNotNull() & c2.isNotNull() & o2.isNotNull(), km)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.operators.keyed import merge_into_table, write_keyed_table
-from beatlens.plans import audits, calendar, dayparts, distances, income, planning, series
+from beatlens.plans import addresses, audits, calendar, dayparts, distances, facts, hotspots, income, outlook, planning, series, sites
 from beatlens.sources.dimensions import load_geocodes, load_stations, load_zip_income
 from beatlens.sources.exports import (
     EXPORT_TABLES,
@@ -405,6 +405,41 @@ def recovered_locations_job(spark: SparkSession, data_dir: str, fmt: str = "parq
     return planning.recovered_locations(_incidents_with(spark, data_dir, fmt, "location"))
 
 
+def new_station_sites_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return sites.new_station_sites(_incidents(spark, data_dir, fmt), load_stations(spark, data_dir, fmt), **settings)
+
+
+def area_month_forecast_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return outlook.area_month_forecast(_incidents(spark, data_dir, fmt))
+
+
+def area_level_shifts_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return outlook.area_level_shifts(_incidents(spark, data_dir, fmt))
+
+
+def incident_fact_table_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write the clean, labelled rows as a table split by year of occurrence, and the raw bad rows as a quarantine beside it.
+
+    Exact repeats within an export count once. Every run writes a new version of both from the exports as they are, so running
+    it again gives the same table.
+    """
+    folder = new_run_folder(spark, "incident_facts")
+    split = [audits.split_bad_rows(raw.dropDuplicates(), export, "crm_cd_desc") for export, raw in read_exports(spark, data_dir, fmt).items()]
+    (bad, good), (more_bad, more_good) = split
+    write_parquet(bad.unionByName(more_bad), f"{folder}/quarantine")
+    table = facts.incident_facts(good.unionByName(more_good), load_stations(spark, data_dir, fmt), load_geocodes(spark, data_dir, fmt))
+    written = write_parquet(table.withColumn("year", F.year("occurred_on")), f"{folder}/table", partition_by=["year"])
+    return written.select(*table.columns)
+
+
+def misspelt_addresses_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return addresses.misspelt_addresses(_incidents_with(spark, data_dir, fmt, "location"))
+
+
+def emerging_hotspots_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return hotspots.emerging_hotspots(_incidents(spark, data_dir, fmt), **settings)
+
+
 # --- crimes that belong together -----------------------------------------------------------------
 
 
@@ -471,4 +506,11 @@ def streaming_nearest_division_counts_job(spark: SparkSession, data_dir: str, st
     return _stream_counts(spark, data_dir, "nearest_division_counts", state, count, ["division"])
 
 
+def streaming_area_alerts_job(spark: SparkSession, data_dir: str, state: str | None = None, spreads: float = 3.0) -> DataFrame:
+    """Count the recent export's reports per area and day as they arrive, and compare them with the historical export."""
+    counts = _stream_counts(spark, data_dir, "area_alerts", state, streams.daily_area_counts, ["area_id", "day"])
+    usual = streams.usual_levels(read_exports(spark, data_dir)["hist"])
+    return streams.area_alerts(counts, usual, spreads)
+
+
 __all__ = [n for n in dir() if n.endswith("_job")]

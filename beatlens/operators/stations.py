@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.functions.geo import haversine_km
+from beatlens.functions.geo import central_angle_km, haversine_km
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -54,25 +54,36 @@ def _with_stations(points: DataFrame, stations: DataFrame, lat: str, lon: str) -
     return points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).join(_station_array(stations), how="inner")
 
 
+def with_nearest_station(
+    rows: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon", drop_unmatched: bool = False
+) -> DataFrame:
+    """Every row with ``nearest``, a struct of its nearest station's distance_km, fid and division.
+
+    Least distance wins, equal distances go to the lowest fid, stations without coordinates are ignored. NULL for a row
+    without coordinates, and for all where no station has any, unless ``drop_unmatched`` leaves those out. Radians and cosines are taken once for each row and each station.
+    """
+    phi, lam = F.radians("lat"), F.radians("lon")
+    listed = located_stations(stations).select(F.struct("fid", "division", phi.alias("phi"), lam.alias("lam"), F.cos(phi).alias("cos")).alias("_s"))
+    placed = rows.join(listed.agg(F.collect_list("_s").alias("_stations")), how="inner").withColumns(
+        {"_phi": F.radians(lat), "_lam": F.radians(lon), "_cos": F.cos(F.radians(lat))}
+    )
+    distance = lambda s: F.struct(
+        central_angle_km(F.col("_phi"), F.col("_lam"), F.col("_cos"), s["phi"], s["lam"], s["cos"]).alias("distance_km"), s["fid"].alias("fid"), s["division"].alias("division")
+    )
+    nearest = F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.array_min(F.transform("_stations", distance)))
+    # Where no station has coordinates, a filter drops the rows before they are measured.
+    placed = placed.where(F.size("_stations") > 0) if drop_unmatched else placed
+    return placed.select(*rows.columns, nearest.alias("nearest"))
+
+
 def attach_nearest_station(incidents: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Each incident row with its nearest station: fid, division and distance_km.
 
-    Least distance wins, equal distances go to the lowest fid, stations without
-    coordinates are ignored, and the area plays no part. Incidents without
-    coordinates get no match (no row). With no located station, no rows come out.
+    The area plays no part. Incidents without coordinates get no match (no row). With no located station, no rows come out.
     """
-    best = F.array_min(
-        F.transform(
-            "_stations",
-            lambda s: F.struct(
-                haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"], nullable=False).alias("distance_km"),
-                s["fid"].alias("fid"),
-                s["division"].alias("division"),
-            ),
-        )
-    )
-    matched = _with_stations(incidents, stations, lat, lon).where(F.size("_stations") > 0).withColumn("_nearest", best)
-    return matched.select(*incidents.columns, "_nearest.fid", "_nearest.division", "_nearest.distance_km")
+    located = incidents.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    matched = with_nearest_station(located, stations, lat, lon, drop_unmatched=True)
+    return matched.select(*incidents.columns, "nearest.fid", "nearest.division", "nearest.distance_km")
 
 
 def explode_station_distances(incidents: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:

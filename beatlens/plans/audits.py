@@ -85,15 +85,17 @@ def failed_columns(raw: DataFrame) -> F.Column:
     return F.filter(names, lambda x: x.isNotNull())
 
 
-def split_bad_rows(raw: DataFrame, export: str) -> tuple[DataFrame, DataFrame]:
+def split_bad_rows(raw: DataFrame, export: str, *texts: str) -> tuple[DataFrame, DataFrame]:
     """(bad raw rows with ``failed_columns``, typed rows of the good ones). NULL text alone is never bad.
 
+    ``texts`` names raw columns that the good rows keep beside the typed ones.
+
     Rows are split on a plain OR of the per-column failure tests (compiled
     code); the list of failing column names is built only for the bad rows.
     """
     any_bad = reduce(lambda a, b: a | b, [bad for _, bad in _failure_flags(raw)])
     bad = raw.where(any_bad).withColumn("failed_columns", failed_columns(raw)).withColumn("export", F.lit(export))
-    good = type_reports(raw.where(~any_bad), export)
+    good = type_reports(raw.where(~any_bad), export, *texts)
     return bad, good
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.geo import is_located
+from beatlens.plans.addresses import address_text
 
 
 def officer_workload(incidents: DataFrame, stations: DataFrame, staffing: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def officer_workload(incidents: DataFrame, stations: DataFrame, staffing: DataFr
     """
     entries = staffing.groupBy("division", "from_date").agg(F.max("officers").alias("officers"))
     following = F.lead("from_date").over(Window.partitionBy("division").orderBy("from_date"))
-    span = incidents.agg(F.min("occurred_on").alias("_first"), F.max("occurred_on").alias("_last"))
+    span = incidents.agg(F.min("occurred_on").alias("_first"), F.max("occurred_on").alias("_last")).where("_first is not null")
     terms = entries.withColumn("_next", following).join(span, how="inner").select(
         "division", "officers", F.greatest("from_date", "_first").alias("_from"),
         F.least(F.date_sub("_next", 1), "_last").alias("_to"),
@@ -45,10 +46,9 @@ def recovered_locations(incidents: DataFrame) -> DataFrame:
     white space and the length of inner runs. Equal counts go to the lowest lat, then the lowest lon. Places are counted per
     address before they are joined, so a busy address is one row.
     """
-    address = F.lower(F.trim(F.regexp_replace("location", r"\s+", " ")))
     rows = incidents.select(
         "incident_id", "lat", "lon", "area_id", is_located().alias("_located"),
-        F.when(address != "", address).alias("_address"),
+        address_text("location").alias("_address"),
     )
     places = rows.where(F.col("_located") & F.col("_address").isNotNull() & F.col("area_id").isNotNull())
     counts = places.groupBy("_address", "area_id", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))

@@ -75,7 +75,13 @@ def ingest_typed_reports(
 def run_count_log(
     raw_stream: DataFrame, count: Callable[[DataFrame], DataFrame], log_path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Run until the input is drained, writing what ``count`` makes of each batch of raw rows to ``log_path``."""
+    """Run until the input is drained, writing what ``count`` makes of each batch of raw rows to ``log_path``.
+
+    The log begins with the counts of no rows, so that it can be read before the first file arrives.
+    """
+    spark = raw_stream.sparkSession
+    none = count(spark.createDataFrame([], REPORT_TEXT_SCHEMA))
+    none.write.mode("ignore").parquet(f"{log_path}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         count(batch).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
@@ -129,6 +135,31 @@ def nearest_division_counts(raw: DataFrame, stations: DataFrame) -> DataFrame:
     return attach_nearest_station(armed, stations).groupBy("division").agg(_count("incident_count"))
 
 
+def daily_area_counts(raw: DataFrame) -> DataFrame:
+    """Rows per area and day of filing; rows without either are ignored."""
+    typed = type_reports(raw, "recent").where(F.col("area_id").isNotNull() & F.col("reported_on").isNotNull())
+    return typed.groupBy("area_id", F.col("reported_on").alias("day")).agg(_count("report_count"))
+
+
+def usual_levels(raw: DataFrame) -> DataFrame:
+    """Each area's mean daily reports (``usual_mean``) and their population standard deviation (``usual_spread``).
+
+    Over every day from the first to the last on which any area has a report, those without reports counting 0.
+    """
+    daily = daily_area_counts(raw)
+    span = daily.agg((F.datediff(F.max("day"), F.min("day")) + 1).alias("days"))
+    sums = daily.groupBy("area_id").agg(F.sum("report_count").alias("total"), F.sum(F.col("report_count") ** 2).alias("squares")).join(span)
+    spread = F.sqrt(F.col("days") * F.col("squares") - F.col("total") * F.col("total")) / F.col("days")
+    return sums.select("area_id", (F.col("total") / F.col("days")).alias("usual_mean"), spread.alias("usual_spread"))
+
+
+def area_alerts(counts: DataFrame, usual: DataFrame, spreads: float = 3.0) -> DataFrame:
+    """Days on which an area's reports exceed its usual mean by more than ``spreads`` deviations; unknown areas are used to none."""
+    known = counts.join(usual, "area_id", "left").withColumn("usual_mean", F.coalesce("usual_mean", F.lit(0.0)))
+    level = F.col("usual_mean") + spreads * F.coalesce("usual_spread", F.lit(0.0))
+    return known.where(F.col("report_count") > level).select("area_id", "day", "report_count", "usual_mean")
+
+
 # --- DuckDB reference SQL: once drained, each stream equals these batch results over the recent export ---
 
 INGESTED_REPORTS_DUCKDB_SQL = with_typed_tables("SELECT * FROM typed_incidents WHERE export = 'recent'")

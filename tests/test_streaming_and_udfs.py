@@ -61,6 +61,29 @@ def test_running_counts_resume(spark):
     assert got == [(2015, 1, 3), (2016, 2, 1)]
 
 
+def test_area_alerts_are_the_same_in_any_order_and_after_restarts(spark):
+    filed = lambda day, **fields: report("1", date_rptd=f"{day} 12:00:00 AM", **fields)
+    usual = [filed(f"01/{k:02}/2019", area="07") for k in range(1, 11)] + [filed("01/01/2019", area="7"), filed("01/05/2019"), filed("01/20/2019", area="8")]
+    # Area 7: 11 reports in 20 days, so 0.55 a day; 3 are over its mean and three deviations, 2 are not. Nothing is known of area 9.
+    new = [filed("02/01/2021", area="7")] * 3 + [filed("02/02/2021", area="7")] * 2 + [filed("02/01/2021", area="9"), filed("bad", area="9"), filed("02/01/2021")]
+    for order in (new, new[::-1]):
+        folder = tempfile.mkdtemp(prefix="beatlens-alerts-")
+        raw_export(spark, usual).write.parquet(f"{folder}/crimes_hist.parquet")
+        export = f"{folder}/crimes_recent.parquet"
+        raw_export(spark, []).write.parquet(export)
+        for low in range(0, len(order), 3):
+            raw_export(spark, order[low : low + 3]).write.mode("append").parquet(export)
+            found = jobs.streaming_area_alerts_job(spark, folder).collect()
+        assert sorted(map(tuple, found)) == [(7, dt.date(2021, 2, 1), 3, 0.55), (9, dt.date(2021, 2, 1), 1, 0.0)]
+
+
+def test_counts_before_the_first_file_are_empty(spark, tmp_path):
+    (tmp_path / "crimes_recent.parquet").mkdir()
+    assert jobs.streaming_monthly_counts_job(spark, str(tmp_path)).collect() == []
+    raw_export(spark, [report("1")]).write.mode("append").parquet(f"{tmp_path}/crimes_recent.parquet")
+    assert [r.incident_count for r in jobs.streaming_monthly_counts_job(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_first_seen_spans_runs(spark):
     folder = tempfile.mkdtemp(prefix="beatlens-first-seen-")
     export = f"{folder}/crimes_recent.parquet"
