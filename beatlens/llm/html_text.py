@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -42,8 +43,10 @@ SECTIONS = {"thead", "tbody", "tfoot"}
 # How many levels of a table, of sections and rows, stand above each of its parts.
 TABLE_LEVELS = dict.fromkeys(SECTIONS, 0) | {"tr": 1, "td": 2, "th": 2}
 PARAGRAPH_BOUNDS = {"table", "td", "th", "li", "button", "div", "body"}
-# Elements nested deeper add their text to the one above, as browsers do.
+# Elements nested deeper add what they hold to the one at this depth.
 MAX_DEPTH = 256
+# Where aligning a table would take more padding than this, cells over the width stand outside of its columns.
+MAX_PADDING = 1_000_000
 MAX_ALIGNED_WIDTH = 40
 
 
@@ -70,16 +73,26 @@ def build_tree(html: str) -> Element:
     """The page's tree without hidden elements; tags that HTML lets authors omit are implied."""
     root = Element("html")
     open_elements, at = [root], 0
+    # How many elements of each tag are open, so that an end tag without a start isn't searched for.
+    opened = Counter()
+
+    def close_from(k: int) -> None:
+        opened.subtract(element.tag for element in open_elements[k:])
+        del open_elements[k:]
 
     def close(tags: set[str], bounds: set[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for k in range(len(open_elements) - 1, 0, -1):
             if open_elements[k].tag in tags:
-                del open_elements[k:]
+                close_from(k)
                 return
             if open_elements[k].tag in bounds:
                 return
 
     def in_drawing() -> bool:
+        if not opened["svg"] and not opened["math"]:
+            return False
         around = (x.tag for x in reversed(open_elements) if x.tag in ("svg", "math", "foreignobject"))
         return next(around, "") in ("svg", "math")
 
@@ -87,19 +100,25 @@ def build_tree(html: str) -> Element:
         tag, attributes = element.tag, element.attributes
         closed = attributes.endswith("/>") and (tag in ("svg", "math") or in_drawing())
         unseen = (tag in HIDDEN_IN_DRAWING or HIDING_IN_DRAWING.search(attributes)) and in_drawing()
+        around = open_elements[-1].children
         if not unseen and not is_hidden(tag, attributes):
-            open_elements[-1].children.append(element)
-        if tag not in VOID and not closed and len(open_elements) < MAX_DEPTH:
+            if tag in VOID or len(open_elements) < MAX_DEPTH:
+                around.append(element)
+            else:
+                around += element.children
+                element.children = around
+        if tag not in VOID and not closed:
             open_elements.append(element)
+            opened[tag] += 1
 
     def close_to_table(levels: int) -> None:
         """Close what a new part of the innermost table can't stand in; a cell without a row gets one."""
-        keep = 1 + next((k for k in reversed(range(len(open_elements))) if open_elements[k].tag == "table"), -1)
-        if not keep:
+        if not opened["table"]:
             return
+        keep = 1 + next(k for k in reversed(range(len(open_elements))) if open_elements[k].tag == "table")
         for tags in (SECTIONS, {"tr"})[:levels]:
             keep += keep < len(open_elements) and open_elements[keep].tag in tags
-        del open_elements[keep:]
+        close_from(keep)
         if levels == 2 and open_elements[-1].tag != "tr":
             add(Element("tr"))
 
@@ -107,7 +126,7 @@ def build_tree(html: str) -> Element:
         token = TOKEN.search(html, at)
         if text := html[at : token.start() if token else len(html)]:
             if open_elements[-1].tag == "head" and not text.isspace():
-                open_elements.pop()
+                close_from(-1)
             open_elements[-1].children.append(unescape(text))
         if not token:
             break
@@ -120,7 +139,7 @@ def build_tree(html: str) -> Element:
             close({tag}, set() if tag in ("table", "body", "html") else {"table"} if tag in TABLE_LEVELS else {"table", "td", "th"} | bounds)
             continue
         if open_elements[-1].tag == "head" and tag not in IN_HEAD:
-            open_elements.pop()
+            close_from(-1)
         if tag in BLOCKS:
             close({"p"}, PARAGRAPH_BOUNDS - {tag} | {"table"})
         if ends:
@@ -207,10 +226,10 @@ def lay_table(table: Element, out: Layout) -> None:
                 lay(child, own)
             cells.append(" ".join(own.text().split()))
         lines.append(cells)
-    widths = [
-        max((len(cells[k]) for cells in lines if k < len(cells) and len(cells[k]) <= MAX_ALIGNED_WIDTH), default=0)
-        for k in range(max(map(len, lines)))
-    ]
+    columns = [[len(cells[k]) for cells in lines if k < len(cells)] for k in range(max(map(len, lines)))]
+    widths = list(map(max, columns))
+    if sum(widths) * len(lines) > MAX_PADDING:
+        widths = [max((width for width in column if width <= MAX_ALIGNED_WIDTH), default=0) for column in columns]
     for cells in lines:
         out.block(1)
         out.write("  ".join(cell.ljust(width) for cell, width in zip(cells, widths)).rstrip(), as_is=True)
