@@ -20,7 +20,9 @@ from beatlens.llm.texts import read_table
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # How the byte-level BPE splits texts before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NOT_BY_WORD = re.compile(r" \s|\s |\0")
+NOT_BY_WORD = re.compile(r" \s|\s |\0|<\|endoftext\|>")
+# The tokenizer's own special text, and its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_TEXT_ID = 1
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many tokens, which bounds a task's memory.
@@ -35,7 +37,7 @@ class Encoder(dict):
 
     Byte-level BPE never merges across a single space between words, so a text's
     ids are its words' ids in a row, and frequent words are encoded once. Texts with a space
-    next to other white space are encoded whole, since such runs can form tokens.
+    next to other white space are encoded whole, since such runs can form tokens, and so are those with a special token's text.
     """
 
     def __init__(self, path: str):
@@ -44,10 +46,10 @@ class Encoder(dict):
         super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
     def whole(self, text: str) -> bytes:
-        ids = self.bpe.encode_ordinary(text)
+        ids = self.bpe.encode(text, allowed_special="all")
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:

@@ -84,6 +84,19 @@ def test_trie_join_links_all_near_fingerprints(spark, monkeypatch, cell_rows):
     assert groups((unsigned(r.a), unsigned(r.b)) for r in links) == groups(near)
 
 
+def test_depth_never_shows_hidden_text():
+    deep = "<div>" * 300
+    assert html_text.page_text(f"{deep}<p hidden>secret</p>seen") == "seen"
+    assert html_text.page_text(f"<div hidden>{deep}secret{'</div>' * 300}secret</div>{deep}<b hidden><i>secret</i></b>seen") == "seen"
+    assert html_text.page_text("<b>" * 50_000 + "<p>a<br/>" * 50_000).count("a") == 50_000
+
+
+def test_long_cells_stay_in_their_columns():
+    long = "x" * 45
+    rows = "".join(f"<tr><td>{cell}<td>y" for cell in (long, "a"))
+    assert html_text.page_text(f"<table>{rows}</table>") == f"{long}  y\n{'a'.ljust(45)}  y"
+
+
 def test_packing_is_a_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
