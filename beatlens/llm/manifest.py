@@ -96,6 +96,14 @@ def _climb(nodes: DataFrame) -> DataFrame:
     return groups.select("_tree", "up", "levels", F.element_at(F.element_at("tree", -1), 1).alias("top"), held.alias("held"))
 
 
+def _jump(held: DataFrame, above: DataFrame) -> DataFrame:
+    """Every node's segment with that of the ancestor where it ends; nodes at the root stay as they are."""
+    return held.join(above, ["_tree", "up_step", "up"], "left").select(
+        "step", "_tree", "_place", F.concat("segment", F.coalesce("more", F.array())).alias("segment"),
+        F.coalesce("next_step", "up_step").alias("up_step"), F.coalesce("next", "up").alias("up"),
+    )
+
+
 def _tree_proofs(leaves: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """``proof`` of each leaf (``_tree``, ``_place``) within its tree, and the ``root`` of each ``_tree``.
 
@@ -114,17 +122,15 @@ def _tree_proofs(leaves: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         if nodes.isEmpty():
             break
     union = lambda tables: tables[0] if len(tables) == 1 else tables[0].unionByName(union(tables[1:]))
-    held, distance = union(pointers), 1
+    held, distance = pointers[0], 1
+    # Only these are ancestors: far fewer than the leaves, and written, so that Spark knows it.
+    upper = write_parquet(union(pointers[1:]), f"{folder}/jump-1") if step > 1 else None
     while distance < step:
-        above = held.select("_tree", F.col("step").alias("up_step"), F.col("_place").alias("up"), F.col("segment").alias("more"),
-                            F.col("up_step").alias("next_step"), F.col("up").alias("next"))
-        held = held.join(above, ["_tree", "up_step", "up"], "left").select(
-            "step", "_tree", "_place", F.concat("segment", F.coalesce("more", F.array())).alias("segment"),
-            F.coalesce("next_step", "up_step").alias("up_step"), F.coalesce("next", "up").alias("up"),
-        )
+        above = upper.select("_tree", F.col("step").alias("up_step"), F.col("_place").alias("up"), F.col("segment").alias("more"),
+                             F.col("up_step").alias("next_step"), F.col("up").alias("next"))
+        held, upper = _jump(held, above), write_parquet(_jump(upper, above), f"{folder}/jump-{2 * distance}")
         distance *= 2
-        held = write_parquet(held.filter("step = 0") if distance >= step else held, f"{folder}/jump-{distance}")
-    return held.filter("step = 0").select("_tree", "_place", F.col("segment").alias("proof")), union(roots)
+    return held.select("_tree", "_place", F.col("segment").alias("proof")), union(roots)
 
 
 def prove_rows(leaves: DataFrame) -> DataFrame:
@@ -152,6 +158,7 @@ def prove_rows(leaves: DataFrame) -> DataFrame:
     top_proofs, top = _tree_proofs(count.withColumn("_tree", F.lit(0).cast("long")), f"{folder}/parts-tree")
     above = top_proofs.join(top, "_tree").select(F.col("_place").alias("_tree"), F.col("proof").alias("_rest"), "root")
     above = write_parquet(above.join(subroots.withColumnRenamed("root", "subroot"), "_tree"), f"{folder}/above")
-    return placed.join(proofs, ["_tree", "_place"]).join(above, "_tree").select(
+    # Rows and proofs both grow with the dataset, so neither is ever broadcast.
+    return placed.join(proofs.hint("merge"), ["_tree", "_place"]).join(above, "_tree").select(
         *leaves.columns, "subroot", "root", F.concat("proof", "_rest").alias("proof")
     )
