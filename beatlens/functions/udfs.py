@@ -18,20 +18,16 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from beatlens.functions.labels import DAY_PARTS, NIGHT
+
 
 def default_day_part() -> Callable[[int | None], str | None]:
     """The day-part rule as a plain Python function of an HHMM integer."""
 
+    parts, night = DAY_PARTS, NIGHT
+
     def day_part(t: int | None) -> str | None:
-        if t is None:
-            return None
-        if 500 <= t < 1200:
-            return "Morning"
-        if 1200 <= t < 1700:
-            return "Afternoon"
-        if 1700 <= t < 2100:
-            return "Evening"
-        return "Night"
+        return None if t is None else next((name for name, low, high in parts if low <= t < high), night)
 
     return day_part
 
