@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.operators.keyed import merge_into_table, write_keyed_table
-from beatlens.plans import addresses, audits, calendar, dayparts, distances, facts, hotspots, income, outlook, planning, series, sites
+from beatlens.plans import (
+    addresses, audits, balance, calendar, circumstances, dayparts, disclosure, distances, facts, hotspots, income, outcomes, outlook, planning, series, sites,
+)
 from beatlens.sources.dimensions import load_geocodes, load_stations, load_zip_income
 from beatlens.sources.exports import (
     EXPORT_TABLES,
@@ -440,6 +442,18 @@ def emerging_hotspots_job(spark: SparkSession, data_dir: str, fmt: str = "parque
     return hotspots.emerging_hotspots(_incidents(spark, data_dir, fmt), **settings)
 
 
+def balanced_station_areas_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return balance.balanced_station_areas(_incidents(spark, data_dir, fmt), load_stations(spark, data_dir, fmt), **settings)
+
+
+def arrest_likelihood_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return outcomes.arrest_likelihood(_incidents_with(spark, data_dir, fmt, "crm_cd", "status"))
+
+
+def publishable_victim_counts_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    return disclosure.publishable_victim_counts(_incidents_with(spark, data_dir, fmt, "vict_sex", "crm_cd_desc"), **settings)
+
+
 # --- crimes that belong together -----------------------------------------------------------------
 
 
@@ -451,6 +465,11 @@ def near_repeat_burglaries_job(spark: SparkSession, data_dir: str, fmt: str = "p
     return series.near_repeats(_incidents_with(spark, data_dir, fmt, "crm_cd"), **settings)
 
 
+def crime_circumstance_patterns_job(spark: SparkSession, data_dir: str, fmt: str = "parquet", **settings) -> DataFrame:
+    texts = ("crm_cd_desc", "weapon_desc", "vict_sex", "mocodes")
+    return circumstances.circumstance_patterns(_incidents_with(spark, data_dir, fmt, *texts), **settings)
+
+
 # --- streaming -----------------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from beatlens import jobs
-from beatlens.plans import audits, calendar, dayparts, distances, income
+from beatlens.plans import audits, calendar, dayparts, disclosure, distances, income
 from beatlens.sources import dimensions, exports
 from beatlens.sources.duckdb_views import TYPED_INCIDENT_ROWS_DUCKDB_SQL
 from beatlens.streaming import reports as streams
@@ -90,6 +90,7 @@ CASES = {
     "premise_day_part_matrix": (jobs.premise_day_part_matrix_job, dayparts.PREMISE_DAY_PART_MATRIX_DUCKDB_SQL),
     "late_report_profile": (jobs.late_report_profile_job, calendar.LATE_REPORT_PROFILE_DUCKDB_SQL),
     "station_coverage_gaps": (jobs.station_coverage_gaps_job, distances.STATION_COVERAGE_GAPS_DUCKDB_SQL),
+    "publishable_victim_counts": (jobs.publishable_victim_counts_job, disclosure.PUBLISHABLE_VICTIM_COUNTS_DUCKDB_SQL),
     "station_load_by_hour": (jobs.station_load_by_hour_job, distances.STATION_LOAD_BY_HOUR_DUCKDB_SQL),
 }
 
