@@ -16,7 +16,7 @@ DETAILS = ("crm_cd", "weapon_code", "premise", "area_id")
 WEIGHTS = (0.25, 1.0, 4.0, 16.0, 64.0, 256.0, 1024.0, 4096.0, 1e9)
 
 
-def _estimate(before: str, hits: Column, rows: Column, weight: float) -> Column:
+def _estimate(before: str, hits: Column, rows: Column, weight: Column) -> Column:
     return (weight * F.col(before) + hits) / (weight + rows)
 
 
@@ -50,9 +50,10 @@ def _chances(rows: DataFrame, learned: Column, folder: str) -> DataFrame:
             "without_hit": _estimate("without_hit", F.col("hits") - 1, others, weight),
             "without_miss": _estimate("without_miss", F.col("hits"), others, weight),
         }
-        error = lambda to: F.sum(F.col("hits") * F.pow(1 - to["without_hit"], 2) + (F.col("n") - F.col("hits")) * F.pow(to["without_miss"], 2))
-        errors = groups.agg(*[error(after(weight)).alias(f"e{k}") for k, weight in enumerate(WEIGHTS)]).first()
-        best = after(WEIGHTS[errors.index(min(errors))])
+        tried = groups.withColumn("weight", F.explode(F.lit(list(WEIGHTS))))
+        tried = tried.withColumns({f"tried_{name}": value for name, value in after(F.col("weight")).items()})
+        error = F.col("hits") * F.pow(1 - F.col("tried_without_hit"), 2) + (F.col("n") - F.col("hits")) * F.pow("tried_without_miss", 2)
+        best = after(F.lit(tried.groupBy("weight").agg(F.sum(error).alias("error")).orderBy("error", "weight").first().weight))
         estimates = write_parquet(groups.select(*details, *[value.alias(name) for name, value in best.items()]), f"{folder}/details-{depth}")
     return estimates.select(*DETAILS, F.col("chance").alias("probability"))
 
