@@ -53,12 +53,23 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
     )
 
 
+def drawn_rows(rows: DataFrame) -> DataFrame:
+    """At most ``LABELLED_ROWS`` of the rows, those whose ``doc_id`` has the lowest hash.
+
+    A bound on the hash, taken from the number of rows, comes first: it leaves about a tenth more rows than are
+    drawn, at any size, so that few have to be brought together and sorted.
+    """
+    draw, share = F.xxhash64("doc_id"), 1.1 * LABELLED_ROWS / max(rows.count(), 1)
+    lowest = rows.filter(draw < int(share * 2**64) - 2**63) if share < 1 else rows
+    return lowest.orderBy(draw).limit(LABELLED_ROWS)
+
+
 def toxic_words(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
     """Lower-case words typical of documents labelled toxic, learned from at most ``LABELLED_ROWS`` chosen by a hash of the id."""
     if "toxic" not in labels.columns:
         return frozenset()
     known = labels.filter("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-    sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)
+    sample = drawn_rows(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -181,11 +192,7 @@ def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
     """
     toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
     known = labels.select("doc_id", ((F.col("quality") == 0) | toxic).alias("bad")).filter("bad is not null")
-    sample = (
-        statistics.join(known, "doc_id")
-        .select("bad", *[column.alias(name) for name, column in features().items()], F.xxhash64("doc_id").alias("_draw"))
-        .orderBy("_draw").limit(LABELLED_ROWS).drop("_draw").collect()
-    )
+    sample = drawn_rows(statistics.join(known, "doc_id")).select("bad", *[column.alias(name) for name, column in features().items()]).collect()
     table = np.array([list(row) for row in sample], np.float64).reshape(-1, 1 + len(features()))
     return learn_rules(list(features()), table[:, 1:], table[:, 0] > 0)
 

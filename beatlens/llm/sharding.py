@@ -9,6 +9,8 @@ from beatlens.llm.texts import read_table, utf8
 from beatlens.sources.storage import new_run_folder, write_parquet
 
 ROW_OVERHEAD_BYTES = 16
+# A range with more rows is subdivided, so that no task sorts many more than these.
+PIECE_ROWS = 1_000_000
 
 
 def range_shards(rows: DataFrame, shards: int = 40, ranges: int = 160, sample_draws: int = 20_000) -> DataFrame:
@@ -22,8 +24,8 @@ def range_shards(rows: DataFrame, shards: int = 40, ranges: int = 160, sample_dr
        quantiles are the splitters. Only the splitters reach the driver.
     2. Splitters cut the keys into ranges, whose true sizes are then summed.
        A splitter is a range of its own, since a key with very many rows is one. Ranges of
-       over twice the mean size are subdivided, by document id at a splitter and else by
-       key, so no task sorts more than a few ranges' share.
+       over twice the mean size or ``PIECE_ROWS`` rows are subdivided, by document id at a splitter and else by
+       key, so what a task sorts doesn't grow with the table.
     3. Running sizes inside each piece plus the sizes of the pieces before it
        give each row's place in the whole order, which the shards cut evenly. A key of up to a
        hundredth of a shard is never cut: a shard departs from the mean by less than
@@ -47,9 +49,8 @@ def range_shards(rows: DataFrame, shards: int = 40, ranges: int = 160, sample_dr
     key = F.col("key").cast("double")
     ranged = rows.withColumn("_range", F.size(F.filter(splitters, lambda s: s < key)) + F.size(F.filter(splitters, lambda s: s <= key)))
 
-    pieces = ranged.groupBy("_range").agg(
-        F.ceil(F.sum("size") * ranges / (2 * max(total, 1))).cast("long").alias("_pieces")
-    )
+    by_size, by_rows = F.ceil(F.sum("size") * ranges / (2 * max(total, 1))), F.ceil(F.count("*") / PIECE_ROWS)
+    pieces = ranged.groupBy("_range").agg(F.greatest(by_size, by_rows).cast("long").alias("_pieces"))
     dealt_by = F.when(F.col("_range") % 2 == 1, F.xxhash64("doc_id")).otherwise(F.xxhash64("key"))
     split = ranged.join(F.broadcast(pieces), "_range").withColumn("_piece", F.pmod(dealt_by, F.col("_pieces")))
     in_order = Window.orderBy("_range", "_piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,8 +87,8 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16; NULL text has
     none), ``text_crc32``, ``shard`` and ``slot``. NULL and empty texts count as
-    equal. Copies of one text lie in one shard, or in neighbouring ones where a
-    group of copies is too large for one.
+    equal. Copies of one text lie in one shard if together they have up to a hundredth of its
+    bytes. Larger groups may be cut, since shards of equal size come first.
     """
     text = utf8(F.col("text"))
     narrow = docs.select(

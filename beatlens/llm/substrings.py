@@ -226,8 +226,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, carry: Sequence[
     earlier, as judged on the input. NULL text has no words and is kept as an empty
     text. Rows that share a ``doc_id`` count as one document for the order; rows without one
     have no place in it and stay whole. Columns of ``docs`` named in ``carry`` come back as the fields of ``carried``, which
-    saves joining the texts to them again.
+    saves joining the texts to them again. Windows have at least ``ANCHOR_WORDS`` words.
     """
+    if window < ANCHOR_WORDS:
+        raise ValueError(f"a window needs at least {ANCHOR_WORDS} words, not {window}")
     carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), carried.alias("carried"))
     numbered = texts.filter("doc_id is not null")

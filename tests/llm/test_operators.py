@@ -160,6 +160,11 @@ def test_passage_of_every_document_is_combined_where_it_fills_a_shard(spark, mon
     assert got == {0: (0, rows[0][1]), 70: (50, ""), 71: (0, rows[-1][1])} | {k: (25, f"a{k} b{k}") for k in range(1, 60)}
 
 
+def test_windows_too_short_for_an_anchor_are_refused(docs):
+    with pytest.raises(ValueError, match="at least 5 words"):
+        substrings.remove_repeats(docs, window=4)
+
+
 def test_fm_index_finds_every_occurrence():
     rng = np.random.default_rng(5)
     text = rng.integers(0, 3, 400)
@@ -189,12 +194,53 @@ def test_katz_followers_sum_to_one_and_beat_unigrams(spark, docs, texts, monkeyp
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 1.2
 
 
+def test_katz_scores_equal_a_plain_model_whose_followers_sum_to_one(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", 2_000)
+    rows = [(k, text, k % 4 == 0) for k, text in texts.items()] + [(1000, "w1 never w2 W3 w3 never never", True)]
+    read = {k: [*words((text or "").lower()), "end"] for k, text, _ in rows}
+    learned = [read[k] for k, _, out in rows if not out]
+    single, pairs = Counter(w for own in learned for w in own), Counter(pair for own in learned for pair in zip(["start", *own], own))
+    kept = lambda counts: katz.katz_discounts(np.array([sum(n == c for n in counts.values()) for c in range(7)], float))
+    share = lambda count, discounts: count * (discounts[count] if count < len(discounts) else 1)
+    of_words, of_pairs, total = kept(single), kept(pairs), sum(single.values())
+    unknown = max(1 - sum(share(n, of_words) for n in single.values()) / total, 1 / (total + 1))
+    scale = (1 - unknown) / sum(share(n, of_words) for n in single.values())
+    alone = lambda word: share(single[word], of_words) * scale if word in single else unknown
+    followers: dict = {}
+    for before, word in pairs:
+        followers.setdefault(before, []).append(word)
+    times = lambda before: len(learned) if before == "start" else single[before]
+
+    def weight(before) -> float:
+        seen = followers.get(before, [])
+        left = 1 - sum(share(pairs[before, word], of_pairs) for word in seen) / max(times(before), 1)
+        return max(left, 1e-12) / (1 - sum(map(alone, seen)))
+
+    weights = {before: weight(before) for before in {"start", *(w for own in read.values() for w in own)}}
+    after = lambda before, word: share(pairs[before, word], of_pairs) / times(before) if (before, word) in pairs else weights[before] * alone(word)
+    for before in ("start", b"w1", b"w7", b"never"):
+        assert sum(after(before, word) for word in [*single, "unknown"]) == pytest.approx(1)
+    got = katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    for r in got:
+        own = read[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(after(*pair)) for pair in zip(["start", *own], own)), rel=1e-9)
+    assert len(got) == len(rows)
+
+
 def test_katz_discounts_keep_a_share_of_each_low_count():
     for times in ([0, 100, 40, 22, 14, 10, 7], [0, 0, 0, 0, 0, 0, 0], [0, 3, 0, 0, 1, 0, 0]):
         kept = katz.katz_discounts(np.array(times, float))
         assert ((kept[1:] > 0) & (kept[1:] < 1)).all()
 
 
+def test_labelled_rows_drawn_are_those_of_the_lowest_hash(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LABELLED_ROWS", 3_000)
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    drawn = {r.doc_id for r in quality.drawn_rows(ids).collect()}
+    assert drawn == {r.doc_id for r in ids.selectExpr("doc_id", "xxhash64(doc_id) h").orderBy("h").limit(3_000).collect()}
+    assert quality.drawn_rows(ids.limit(70)).count() == 70 and quality.drawn_rows(ids.limit(0)).count() == 0
+
+
 def test_quality_rules(spark):
     rng = random.Random(2)
     clean = [" ".join(rng.choices(WORDS, k=rng.randint(60, 200))) for _ in range(150)]
@@ -241,7 +287,9 @@ def test_seats_go_to_the_highest_quotients(spark):
     assert got == dict(Counter(p for _, p in quotients)) | {p: 0 for p in votes if p not in {q for _, q in quotients}}
 
 
-def test_shards_are_even_and_gapless(docs, texts):
+@pytest.mark.parametrize("piece_rows", [1_000_000, 2])
+def test_shards_are_even_and_gapless(docs, texts, monkeypatch, piece_rows):
+    monkeypatch.setattr(sharding, "PIECE_ROWS", piece_rows)
     rows = sharding.shard_documents(docs, shards=5).collect()
     assert {r.doc_id: r["size"] for r in rows} == {k: len((t or "").encode()) + 16 for k, t in texts.items()}
     slots: dict[int, list[int]] = {}
