@@ -44,7 +44,7 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the base rules and the learned rules keep, unchanged."""
+    """Documents that the base rules and the learned rules keep, unchanged; those with NULL or empty text go, being too short."""
     rows = _with_row_ids(docs)
     labels = read_table(spark, data_dir, "labels").join(rows.select("doc_id", "_id"), "doc_id")
     judged = quality.judge_documents(_by_row(rows), labels.drop("doc_id").withColumnRenamed("_id", "doc_id"))
@@ -67,7 +67,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mix as rows: a document taken more than once has a row for each time, one taken in part has its first words."""
+    """The mix as rows: a document taken more than once has a row for each time, one taken in part has its first words.
+
+    Documents without words, NULL texts among them, add nothing to a source and go.
+    """
     rows = _with_row_ids(docs)
     mix = mixing.mix_documents(_by_row(rows)).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     size, taken = F.greatest(F.col("_size"), F.lit(1)), F.col("_taken")
@@ -80,7 +83,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of training sequences of 2048 tokens."""
+    """Pieces of training sequences of 2048 tokens; a NULL or empty text is its end token alone."""
     return packing.pack_documents(docs, packing.tokenizer_file())
 
 
