@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from beatlens.llm.texts import read_table
 from beatlens.sources.storage import new_run_folder, write_parquet
@@ -89,8 +90,11 @@ def toxic_words(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
     return frozenset(word for word, (toxic, others) in found.items() if toxic * n_others > TOXIC_RATIO * (others + 0.5) * n_toxic)
 
 
-def document_statistics(docs: DataFrame, toxic: frozenset[str] = frozenset()) -> DataFrame:
-    """``doc_id``, the ``STATISTICS`` of every row's whole text and ``n_toxic_words``, its words in ``toxic``; NULL text has zeros."""
+def document_statistics(docs: DataFrame, toxic: frozenset[str] = frozenset(), carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the ``STATISTICS`` of every row's whole text and ``n_toxic_words``, its words in ``toxic``; NULL text has zeros.
+
+    The columns named in ``carry`` come along unchanged in the struct ``carried``, if there are any.
+    """
     names = [*STATISTICS, "n_toxic_words"]
 
     def values(text: bytes) -> tuple[int, ...]:
@@ -100,11 +104,12 @@ def document_statistics(docs: DataFrame, toxic: frozenset[str] = frozenset()) ->
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = np.array([values(text.as_py() or b"") for text in batch["text"]], np.int64).reshape(-1, len(names))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, found.T.copy())], ["doc_id", *names])
+            kept = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), *map(pa.array, found.T.copy())], [*kept, *names])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = ", ".join(f"{name} bigint" for name in names)
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(batches, f"doc_id {kind}, {columns}")
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), *([F.struct(*carry).alias("carried")] if carry else []))
+    schema = StructType([field for field in rows.schema if field.name != "text"] + [StructField(name, LongType()) for name in names])
+    return rows.mapInArrow(batches, schema)
 
 
 def features() -> dict[str, Column]:
@@ -197,14 +202,16 @@ def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
     return learn_rules(list(features()), table[:, 1:], table[:, 0] > 0)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the ``STATISTICS``, ``n_toxic_words``, ``base_failed`` and ``kept`` for every row of ``docs``.
 
+    The columns named in ``carry`` come along in the struct ``carried``, so that judged documents need no join with their texts.
+
     ``base_failed``: under 50 words, or over half of the words in repeated three-word
     windows. Such documents aren't kept; the learned rules decide on the others. NULL
     and empty texts fail. Without labels, all that pass the base are kept.
     """
-    statistics = write_parquet(document_statistics(docs, toxic_words(docs, labels)), new_run_folder(docs.sparkSession, "quality"))
+    statistics = write_parquet(document_statistics(docs, toxic_words(docs, labels), carry), new_run_folder(docs.sparkSession, "quality"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = rules_from_labels(statistics, labels)
     return statistics.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
