@@ -47,8 +47,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Documents that the base rules and the learned rules keep, unchanged; those with NULL or empty text go, being too short."""
     rows = _with_row_ids(docs)
     labels = read_table(spark, data_dir, "labels").join(rows.select("doc_id", "_id"), "doc_id")
-    judged = quality.judge_documents(_by_row(rows), labels.drop("doc_id").withColumnRenamed("_id", "doc_id"))
-    return rows.join(judged.filter("kept").select(F.col("doc_id").alias("_id")), "_id", "left_semi").select(*docs.columns)
+    whole = rows.select(F.col("_id").alias("doc_id"), "text", F.struct(*docs.columns).alias("_row"))
+    judged = quality.judge_documents(whole, labels.drop("doc_id").withColumnRenamed("_id", "doc_id"), carry=["_row"])
+    return judged.filter("kept").select("carried._row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
