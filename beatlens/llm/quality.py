@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from beatlens.llm.texts import read_table
-from beatlens.sources.storage import new_run_folder, write_parquet
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -190,15 +189,19 @@ def verdict(rules: Sequence[Rule]) -> Column:
     return F.lit(True) if decided is None else decided.otherwise(F.lit(True))
 
 
-def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
-    """Learn from the labelled documents, at most ``LABELLED_ROWS`` chosen by a hash of the id.
+def rules_from_labels(docs: DataFrame, labels: DataFrame, toxic: frozenset[str] = frozenset()) -> list[Rule]:
+    """Learn from the labelled documents, at most ``LABELLED_ROWS`` chosen by a hash of the id; only their texts are measured.
 
     ``labels`` has ``doc_id``, ``quality`` (1 or 0) and maybe ``toxic`` (1 or 0). Documents of quality 0 and toxic ones are bad.
     """
-    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
-    known = labels.select("doc_id", ((F.col("quality") == 0) | toxic).alias("bad")).filter("bad is not null")
-    sample = drawn_rows(statistics.join(known, "doc_id")).select("bad", *[column.alias(name) for name, column in features().items()]).collect()
-    table = np.array([list(row) for row in sample], np.float64).reshape(-1, 1 + len(features()))
+    is_toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
+    known = labels.select("doc_id", ((F.col("quality") == 0) | is_toxic).alias("bad")).filter("bad is not null")
+    sample = drawn_rows(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = document_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), toxic, carry=["bad"])
+    # Rows that share an id can outnumber the sample, so the bound is set again.
+    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)
+    rows = chosen.select("carried.bad", *[column.alias(name) for name, column in features().items()]).collect()
+    table = np.array([list(row) for row in rows], np.float64).reshape(-1, 1 + len(features()))
     return learn_rules(list(features()), table[:, 1:], table[:, 0] > 0)
 
 
@@ -206,15 +209,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = (
     """``doc_id``, the ``STATISTICS``, ``n_toxic_words``, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     The columns named in ``carry`` come along in the struct ``carried``, so that judged documents need no join with their texts.
-
     ``base_failed``: under 50 words, or over half of the words in repeated three-word
     windows. Such documents aren't kept; the learned rules decide on the others. NULL
     and empty texts fail. Without labels, all that pass the base are kept.
     """
-    statistics = write_parquet(document_statistics(docs, toxic_words(docs, labels), carry), new_run_folder(docs.sparkSession, "quality"))
+    toxic = toxic_words(docs, labels)
+    rules = rules_from_labels(docs, labels, toxic)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rules = rules_from_labels(statistics, labels)
-    return statistics.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
+    return document_statistics(docs, toxic, carry).withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
 
 
 def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
