@@ -503,7 +503,7 @@ def _stream_counts(
 ) -> DataFrame:
     folder = _state_folder(spark, name, data_dir, state)
     raw = streams.read_report_stream(spark, _recent_source(data_dir))
-    streams.run_count_log(raw, count, f"{folder}/log", f"{folder}/checkpoint")
+    streams.run_count_log(raw, count, f"{folder}/log", f"{folder}/checkpoint", keys)
     return streams.read_count_log(spark, f"{folder}/log", keys)
 
 

@@ -9,7 +9,9 @@ stopped job resumes where it left off:
 * counts are kept without streaming state: each micro-batch writes its own
   partial counts into its ``batch_id=N`` folder of a log (a replayed batch
   overwrites its own folder), and reading the log adds them up. Rows that
-  occurred long before they were reported still count in their month.
+  occurred long before they were reported still count in their month. Totals are
+  written beside the log now and then, so that a reader adds up few batches
+  however long the stream has run.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from beatlens.sources.duckdb_views import with_typed_tables
 from beatlens.sources.exports import REPORT_COLUMNS, normalize_headers, read_table, type_reports
 
 REPORT_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in REPORT_COLUMNS])
+# Totals of a count log are written after every so many batches.
+BATCHES_PER_TOTAL = 20
 
 
 def read_report_stream(
@@ -73,18 +77,24 @@ def ingest_typed_reports(
 
 
 def run_count_log(
-    raw_stream: DataFrame, count: Callable[[DataFrame], DataFrame], log_path: str, checkpoint: str
+    raw_stream: DataFrame, count: Callable[[DataFrame], DataFrame], log_path: str, checkpoint: str, keys: Sequence[str] = ()
 ) -> StreamingQuery:
     """Run until the input is drained, writing what ``count`` makes of each batch of raw rows to ``log_path``.
 
-    The log begins with the counts of no rows, so that it can be read before the first file arrives.
+    The log begins with the counts of no rows, so that it can be read before the first file arrives. With
+    ``keys``, the columns that ``count`` groups by, every ``BATCHES_PER_TOTAL``-th batch also writes the totals so far. A
+    batch that is run again after a failure writes both anew from what stood before it.
     """
     spark = raw_stream.sparkSession
     none = count(spark.createDataFrame([], REPORT_TEXT_SCHEMA))
-    none.write.mode("ignore").parquet(f"{log_path}/batch_id=-1")
+    for path in (log_path, _totals_path(log_path)):
+        none.write.mode("ignore").parquet(f"{path}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         count(batch).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        if keys and (batch_id + 1) % BATCHES_PER_TOTAL == 0:
+            total = _add_up(_counts_since_total(spark, log_path, before=batch_id), keys)
+            total.write.mode("overwrite").parquet(f"{_totals_path(log_path)}/batch_id={batch_id}")
 
     query = (
         raw_stream.writeStream.foreachBatch(write_batch)
@@ -96,11 +106,28 @@ def run_count_log(
     return query
 
 
+def _totals_path(log_path: str) -> str:
+    return f"{log_path}_totals"
+
+
+def _counts_since_total(spark: SparkSession, log_path: str, before: int | None = None) -> DataFrame:
+    """The newest totals (of a batch lower than ``before``, if given) and the counts of all batches after them."""
+    totals = spark.read.parquet(_totals_path(log_path))
+    if before is not None:
+        totals = totals.where(F.col("batch_id") < before)
+    newest = totals.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    later = spark.read.parquet(log_path).where(F.col("batch_id") > newest)
+    return totals.where(F.col("batch_id") == newest).unionByName(later).drop("batch_id")
+
+
+def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    combine = lambda name, kind: (F.min if kind == "date" else F.sum)(name).alias(name)
+    return counts.groupBy(*keys).agg(*[combine(name, kind) for name, kind in counts.dtypes if name not in keys])
+
+
 def read_count_log(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
     """Every group over all batches: counts are added up, of dates the earliest is taken."""
-    log = spark.read.parquet(log_path).drop("batch_id")
-    combine = lambda name, kind: (F.min if kind == "date" else F.sum)(name).alias(name)
-    return log.groupBy(*keys).agg(*[combine(name, kind) for name, kind in log.dtypes if name not in keys])
+    return _add_up(_counts_since_total(spark, log_path), keys)
 
 
 def _count(name: str) -> Column:

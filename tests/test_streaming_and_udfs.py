@@ -61,6 +61,30 @@ def test_running_counts_resume(spark):
     assert got == [(2015, 1, 3), (2016, 2, 1)]
 
 
+def test_totals_are_written_anew_after_a_failure(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCHES_PER_TOTAL", 2)
+    source, log, checkpoint, keys = f"{tmp_path}/in", f"{tmp_path}/log", tmp_path / "checkpoint", ["incident_id"]
+
+    def run() -> list[tuple]:
+        raw = streams.read_report_stream(spark, f"{source}/*", max_files_per_trigger=1)
+        streams.run_count_log(raw, streams.first_seen, log, str(checkpoint), keys)
+        return sorted(tuple(r) for r in streams.read_count_log(spark, log, keys).collect())
+
+    assert run() == []
+    for k in range(4):
+        rows = [report("1", date_rptd=f"01/0{9 - k}/2021 12:00:00 AM"), report(f"n{k}", date_rptd="02/01/2021 12:00:00 AM")]
+        raw_export(spark, rows).coalesce(1).write.parquet(f"{source}/part={k}")
+    expected = [("1", 4, dt.date(2021, 1, 6)), *[(f"n{k}", 1, dt.date(2021, 2, 1)) for k in range(4)]]
+    assert run() == expected
+    totals = spark.read.parquet(f"{log}_totals")
+    assert {r.batch_id: r.n for r in totals.groupBy("batch_id").agg(F.sum("row_count").alias("n")).collect()} == {1: 4, 3: 8}
+    # As if the last batch had failed while its totals were written.
+    totals.where("batch_id = 1").drop("batch_id").write.mode("overwrite").parquet(f"{log}_totals/batch_id=3")
+    for name in ("3", ".3.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    assert run() == expected
+
+
 def test_area_alerts_are_the_same_in_any_order_and_after_restarts(spark):
     filed = lambda day, **fields: report("1", date_rptd=f"{day} 12:00:00 AM", **fields)
     usual = [filed(f"01/{k:02}/2019", area="07") for k in range(1, 11)] + [filed("01/01/2019", area="7"), filed("01/05/2019"), filed("01/20/2019", area="8")]
