@@ -9,17 +9,52 @@ which adaptive execution splits where a cell is crowded.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from beatlens.functions.geo import haversine_km, on_globe_km
 
 CELL_REACHES = 4
+TASKS_A_CORE = 4
 # Covers rounding between straight distances and great-circle ones, in km.
 MARGIN_KM = 1e-6
 
 
+def _axes(km: float, days: int | None, day: str) -> list[tuple[Column, float]]:
+    """Each axis of space and time with the reach along it."""
+    axes = [(axis, km + MARGIN_KM) for axis in on_globe_km("lat", "lon")]
+    return axes if days is None else [*axes, (F.unix_date(F.col(day)).cast("double"), float(days))]
+
+
+def _slot(value: Column, reach: float, reaches: int = CELL_REACHES) -> Column:
+    return F.floor(value / (reaches * reach or 1.0))
+
+
+def _touched(value: Column, reach: float, reaches: int = CELL_REACHES) -> Column:
+    return F.sequence(_slot(value - reach, reach, reaches), _slot(value + reach, reach, reaches))
+
+
+def neighbourhoods(rows: DataFrame, km: float, days: int, day: str = "occurred_on", slot_reaches: int = CELL_REACHES) -> GroupedData:
+    """``rows`` grouped by cell, for callers that sum up near pairs instead of listing them.
+
+    Each row is ``at_home`` in one group, which also has every row at most ``km`` and ``days`` from it. ``slot_reaches`` says how many
+    times as long as ``days`` a group's time is.
+    """
+    axes = [(value, reach, CELL_REACHES) for value, reach in _axes(km, None, day)]
+    axes.append((*_axes(km, days, day)[-1], slot_reaches))
+    placed = rows.select("*", *[c for k, axis in enumerate(axes) for c in (_slot(*axis).alias(f"_home{k}"), _touched(*axis).alias(f"_cells{k}"))])
+    for k in range(len(axes)):
+        placed = placed.withColumn(f"_cell{k}", F.explode(f"_cells{k}")).drop(f"_cells{k}")
+    at_home = reduce(and_, [F.col(f"_home{k}") == F.col(f"_cell{k}") for k in range(len(axes))])
+    cells = [f"_cell{k}" for k in range(len(axes))]
+    # Small rows can take long to compare, so their number of tasks doesn't follow from their size.
+    tasks = TASKS_A_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return placed.select(*rows.columns, *cells, at_home.alias("at_home")).repartition(tasks, *cells).groupBy(*cells)
+
+
 def near_pairs(
     rows: DataFrame, order: Sequence[str], km: float, days: int | None = None, on: Sequence[str] = (), day: str = "occurred_on"
 ) -> DataFrame:
@@ -29,14 +64,10 @@ def near_pairs(
     rows as ``a_...`` and ``b_...`` and their ``distance_km``; a's columns ``order`` sort before b's, and rows alike in these
     aren't paired.
     """
-    axes = [(axis, km + MARGIN_KM) for axis in on_globe_km("lat", "lon")]
-    if days is not None:
-        axes.append((F.unix_date(F.col(day)).cast("double"), float(days)))
-    slot = lambda value, reach: F.floor(value / (CELL_REACHES * reach or 1.0))
+    axes = _axes(km, days, day)
     named = lambda side: [F.col(name).alias(f"{side}_{name}") for name in rows.columns]
-    home = rows.select(*named("a"), *on, *[slot(value, reach).alias(f"_cell{k}") for k, (value, reach) in enumerate(axes)])
-    touched = lambda value, reach: F.sequence(slot(value - reach, reach), slot(value + reach, reach))
-    guests = rows.select(*named("b"), *on, *[touched(value, reach).alias(f"_cells{k}") for k, (value, reach) in enumerate(axes)])
+    home = rows.select(*named("a"), *on, *[_slot(value, reach).alias(f"_cell{k}") for k, (value, reach) in enumerate(axes)])
+    guests = rows.select(*named("b"), *on, *[_touched(value, reach).alias(f"_cells{k}") for k, (value, reach) in enumerate(axes)])
     for k in range(len(axes)):
         guests = guests.withColumn(f"_cell{k}", F.explode(f"_cells{k}")).drop(f"_cells{k}")
     key = lambda side: F.struct(*[F.col(f"{side}_{name}") for name in order])

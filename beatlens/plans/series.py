@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.functions.geo import is_located
+from beatlens.functions.geo import EARTH_RADIUS_KM, is_located
 from beatlens.functions.labels import method_codes
 from beatlens.operators.components import connected_components
-from beatlens.operators.nearby import near_pairs
+from beatlens.operators.nearby import near_pairs, neighbourhoods
 from beatlens.sources.storage import new_run_folder, write_parquet
 
 BURGLARY = "310"
 DISTANCE_BANDS_METRES = (100, 200, 400)
 # Days between two crimes, by the last day of each band.
 TIME_BANDS_DAYS = (7, 14, 28)
+# Places compared at a time, and how many times the longest time band a group of days spans.
+PLACE_BLOCK = 1000
+SLOT_REACHES = 13
 
 
 def linked_crime_series(reports: DataFrame, km: float = 1.0, days: int = 30) -> DataFrame:
@@ -47,12 +52,60 @@ def _band(value: Column, ends: Sequence[int]) -> Column:
     return band
 
 
+def _metres(lat: np.ndarray, lon: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Great-circle metres between all places of one list and all of another, given in radians."""
+    a = np.sin((lat2 - lat[:, None]) / 2) ** 2 + np.cos(lat)[:, None] * np.cos(lat2) * np.sin((lon2 - lon[:, None]) / 2) ** 2
+    a = np.minimum(a, 1.0)
+    return 1000 * (EARTH_RADIUS_KM * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a)))
+
+
+def _count_near_repeats(cell: pa.Table) -> pa.Table:
+    """For each band of distance and time, how many crimes lie so from each crime at home in the cell, itself included.
+
+    Places are compared once, whatever their days: with a row of daily counts for each place, the sums over all days of all pairs of
+    places are a matrix product.
+    """
+    lat, lon, n, home = (cell[name].to_numpy() for name in ("lat", "lon", "n", "at_home"))
+    day = cell["occurred_on"].cast(pa.int32()).to_numpy()
+    found = np.zeros((len(TIME_BANDS_DAYS), len(DISTANCE_BANDS_METRES) + 1))
+    if home.any():
+        order = np.lexsort((lon, lat))
+        lat, lon, n, home, day = lat[order], lon[order], n[order].astype(float), home[order], day[order] - day.min()
+        first = np.r_[True, (np.diff(lat) != 0) | (np.diff(lon) != 0)]
+        place, phi, lam = np.cumsum(first) - 1, np.radians(lat[first]), np.radians(lon[first])
+        longest, width = TIME_BANDS_DAYS[-1], int(day.max()) + 1
+        starts = range(0, len(phi), PLACE_BLOCK)
+
+        def daily(start: int, rows: np.ndarray) -> np.ndarray:
+            table = np.zeros((min(PLACE_BLOCK, len(phi) - start), width))
+            table[place[rows] - start, day[rows]] = n[rows]
+            return table
+
+        for a in starts:
+            in_a = np.arange(*np.searchsorted(place, [a, a + PLACE_BLOCK]))
+            if not home[in_a].any():
+                continue
+            own = daily(a, in_a[home[in_a]])
+            for b in starts:
+                band = np.searchsorted(DISTANCE_BANDS_METRES, _metres(*(x[k : k + PLACE_BLOCK] for k in (a, b) for x in (phi, lam))))
+                if band.min() == len(DISTANCE_BANDS_METRES):
+                    continue
+                others = daily(b, np.arange(*np.searchsorted(place, [b, b + PLACE_BLOCK])))
+                until = np.cumsum(np.pad(others, ((0, 0), (longest + 1, longest))), axis=1)
+                for k, days in enumerate(TIME_BANDS_DAYS):
+                    around = until[:, longest + 1 + days :][:, :width] - until[:, longest - days :][:, :width]
+                    found[k] += np.bincount(band.ravel(), (own @ around.T).ravel(), found.shape[1])
+    found = np.diff(found[:, :-1], axis=0, prepend=0).astype(np.int64)
+    metres, days = np.tile(DISTANCE_BANDS_METRES, len(found)), np.repeat(TIME_BANDS_DAYS, found.shape[1])
+    return pa.table({"max_metres": pa.array(metres, pa.int32()), "max_days": pa.array(days, pa.int32()), "times": found.ravel()})
+
+
 def near_repeats(reports: DataFrame, crime_code: str = BURGLARY) -> DataFrame:
     """Pairs of crimes of one code by distance and days apart, against the number expected if the two were unrelated.
 
     ``reports`` has ``crm_cd`` beside the typed columns. Always a row for each band of distance and of time. Crimes are counted by
     place and day before they are paired, and pairs of places or of days alone follow from such counts too: a place or a day
-    with very many crimes is one row.
+    with very many crimes is one row. Pairs near in both are summed up cell by cell and never listed.
     """
     crimes = reports.where(is_located() & F.col("occurred_on").isNotNull() & (F.col("crm_cd") == crime_code))
     crimes = crimes.select("incident_id", "occurred_on", "lat", "lon").distinct()
@@ -60,15 +113,19 @@ def near_repeats(reports: DataFrame, crime_code: str = BURGLARY) -> DataFrame:
         crimes.groupBy("lat", "lon", "occurred_on").agg(F.count("*").alias("n")), new_run_folder(reports.sparkSession, "near_repeats")
     )
     within = lambda rows: rows.select((F.col("n") * (F.col("n") - 1) / 2).cast("bigint").alias("pairs"))
-    product = (F.col("a_n") * F.col("b_n")).alias("pairs")
-    reach = DISTANCE_BANDS_METRES[-1] / 1000
-    metres = _band(F.col("distance_km") * 1000, DISTANCE_BANDS_METRES).alias("max_metres")
     total = lambda rows, *keys: rows.groupBy(*keys).agg(F.sum("pairs").alias("pairs"))
-
-    places = counts.groupBy("lat", "lon").agg(F.sum("n").alias("n"))
     nearest, soonest = F.lit(DISTANCE_BANDS_METRES[0]).alias("max_metres"), F.lit(TIME_BANDS_DAYS[0]).alias("max_days")
-    by_distance = within(places).select(nearest, "pairs").union(near_pairs(places, ["lat", "lon"], reach).select(metres, product))
-    by_distance = total(by_distance, "max_metres").withColumnRenamed("pairs", "near")
+
+    def near_in_both(rows: DataFrame) -> DataFrame:
+        cells = neighbourhoods(rows, DISTANCE_BANDS_METRES[-1] / 1000, TIME_BANDS_DAYS[-1], slot_reaches=SLOT_REACHES)
+        found = cells.applyInArrow(_count_near_repeats, "max_metres int, max_days int, times bigint")
+        # Each pair is found from both of its crimes, and each crime finds itself.
+        found = found.union(rows.select(nearest, soonest, -F.col("n")))
+        return found.groupBy("max_metres", "max_days").agg(F.expr("sum(times) div 2").alias("pairs"))
+
+    # Whatever their days: as if all crimes were of one day.
+    places = counts.groupBy("lat", "lon").agg(F.sum("n").alias("n")).withColumn("occurred_on", F.date_from_unix_date(F.lit(0)))
+    by_distance = near_in_both(places).where(F.col("max_days") == TIME_BANDS_DAYS[0]).select("max_metres", F.col("pairs").alias("near"))
 
     dates = counts.groupBy("occurred_on").agg(F.sum("n").alias("n"))
     later = dates.select(F.explode(F.sequence(F.lit(1), F.lit(TIME_BANDS_DAYS[-1]))).alias("apart"), "occurred_on", F.col("n").alias("m"))
@@ -78,9 +135,7 @@ def near_repeats(reports: DataFrame, crime_code: str = BURGLARY) -> DataFrame:
     )
     by_time = total(by_time, "max_days").withColumnRenamed("pairs", "soon")
 
-    apart = _band(F.abs(F.datediff("a_occurred_on", "b_occurred_on")), TIME_BANDS_DAYS).alias("max_days")
-    both = near_pairs(counts, ["lat", "lon", "occurred_on"], reach, TIME_BANDS_DAYS[-1]).select(metres, apart, product)
-    both = total(within(counts).select(nearest, soonest, "pairs").union(both), "max_metres", "max_days")
+    both = near_in_both(counts)
 
     bands = F.array(*[F.struct(F.lit(m).alias("max_metres"), F.lit(d).alias("max_days")) for m in DISTANCE_BANDS_METRES for d in TIME_BANDS_DAYS])
     crowd = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("n")).select((F.col("n") * (F.col("n") - 1) / 2).alias("all"), F.inline(bands))

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from beatlens.functions.udfs import default_haversine
@@ -63,3 +64,20 @@ def test_no_crimes_give_nine_rows_and_no_series(reports):
     rows = series.near_repeats(reports.limit(0)).collect()
     assert len(rows) == 9 and all((r.pair_count, r.expected_pairs, r.ratio) == (0, None, None) for r in rows)
     assert series.linked_crime_series(reports.limit(0)).collect() == []
+
+
+def test_crowded_cells_are_counted_block_by_block(monkeypatch):
+    rng = random.Random(4)
+    places = [(34.05 + rng.randint(0, 40) / 10_000, -118.24 + rng.randint(0, 40) / 10_000) for _ in range(60)]
+    rows = sorted({(*place, dt.date(2020, 1, 1) + dt.timedelta(rng.randint(0, 90))) for place in places for _ in range(8)})
+    columns = {"lat": [r[0] for r in rows], "lon": [r[1] for r in rows], "occurred_on": [r[2] for r in rows]}
+    cell = pa.table(columns | {"n": [rng.randint(1, 3) for _ in rows], "at_home": [rng.random() < 0.5 for _ in rows]})
+    km, expected = default_haversine(), dict.fromkeys([(m, d) for d in (7, 14, 28) for m in (100, 200, 400)], 0)
+    for a in (row for row in cell.to_pylist() if row["at_home"]):
+        for b in cell.to_pylist():
+            metres, days = 1000 * km(a["lat"], a["lon"], b["lat"], b["lon"]), abs((a["occurred_on"] - b["occurred_on"]).days)
+            if metres <= 400 and days <= 28:
+                expected[min(m for m in (100, 200, 400) if metres <= m), min(d for d in (7, 14, 28) if days <= d)] += a["n"] * b["n"]
+    for block in (7, 1000):
+        monkeypatch.setattr(series, "PLACE_BLOCK", block)
+        assert {(r["max_metres"], r["max_days"]): r["times"] for r in series._count_near_repeats(cell).to_pylist()} == expected
