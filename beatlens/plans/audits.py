@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from beatlens.functions.parsing import (
     parse_report_date,
 )
 from beatlens.operators.ranking import top_k_with_ties
-from beatlens.sources.exports import PARSED_COLUMNS, REPORT_COLUMNS, TYPED_INCIDENT_SCHEMA, type_reports
+from beatlens.sources.exports import EXPORT_TABLES, PARSED_COLUMNS, REPORT_COLUMNS, TYPED_INCIDENT_SCHEMA, row_digest, type_reports
 from beatlens.sources.duckdb_views import LOCATED_DUCKDB, with_typed_tables
 
 
@@ -107,26 +108,21 @@ def quarantine_report(bad: DataFrame) -> DataFrame:
 def duplicate_report_ids(raw_reports: DataFrame) -> DataFrame:
     """Report numbers on more than one row: rows, distinct raw versions (export ignored), exports seen in.
 
-    A narrow aggregate over the report number alone (map-side combined) finds
-    the repeated numbers first; only their rows, a small share of the table,
-    are then compared column by column. Versions collapse with a second
-    map-side-combined aggregate, so a number holding a large share of the rows
-    is reduced before its final shuffle.
+    Rows are compared by a digest of their columns, so the shuffle carries no texts. Equal rows are counted map-side
+    first: a number holding a large share of the rows is reduced before its final shuffle.
     """
-    per_id = raw_reports.groupBy("dr_no").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("export").cast("int").alias("export_count"),
-    )
-    repeated = per_id.where(F.col("row_count") > 1)
-    versions = (
-        raw_reports.join(repeated.select("dr_no"), "dr_no", "left_semi")
-        .groupBy(*REPORT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .groupBy("dr_no")
-        .agg(F.count(F.lit(1)).alias("distinct_versions"))
+    rows = raw_reports.where(F.col("dr_no").isNotNull()).select("dr_no", "export", row_digest(raw_reports, REPORT_COLUMNS).alias("_row"))
+    versions = rows.groupBy("dr_no", "_row").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.bool_or(F.col("export") == export).alias(export) for export in EXPORT_TABLES]
     )
-    return repeated.join(versions, "dr_no", "inner").select(
-        F.col("dr_no").alias("incident_id"), "row_count", "distinct_versions", "export_count"
+    return (
+        versions.groupBy(F.col("dr_no").alias("incident_id"))
+        .agg(
+            F.sum("_rows").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_versions"),
+            reduce(add, [F.bool_or(export).cast("int") for export in EXPORT_TABLES]).alias("export_count"),
+        )
+        .where("row_count > 1")
     )
 
 

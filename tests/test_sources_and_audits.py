@@ -140,3 +140,9 @@ def test_csv_exports_with_published_headers_type_like_parquet(spark, sf0001, tmp
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
     assert sorted(load_stations(spark, csv_dir, "csv").collect()) == sorted(load_stations(spark, sf0001).collect())
     assert sorted(load_zip_income(spark, csv_dir, "csv").collect()) == sorted(load_zip_income(spark, sf0001).collect())
+
+
+def test_repeated_numbers_shuffle_digests_instead_of_whole_rows(spark):
+    found = audits.duplicate_report_ids(raw_export(spark, [report("1"), report("1")]).withColumn("export", F.lit("hist")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and [tuple(r) for r in found.collect()] == [("1", 2, 1, 1)]
