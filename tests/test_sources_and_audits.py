@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatlens.operators.keyed import merge_by_key, one_row_per_key
 from beatlens.plans import audits
-from beatlens.sources.exports import normalize_headers, read_export, require_columns, type_reports, typed_incidents
+from beatlens.sources.exports import normalize_headers, read_export, require_columns, type_reports, typed_incidents, without_repeats
 from tests.builders import raw_export, report
 
 
@@ -142,6 +142,12 @@ def test_csv_exports_with_published_headers_type_like_parquet(spark, sf0001, tmp
     assert sorted(load_zip_income(spark, csv_dir, "csv").collect()) == sorted(load_zip_income(spark, sf0001).collect())
 
 
+def test_rows_are_told_apart_by_columns_that_are_not_kept(spark):
+    rows = [("1", "ab", "c"), ("1", "a", "bc"), ("1", "abc", None), ("1", None, "abc"), ("1", "abc", ""), ("1", "abc", ""), (None, None, None), (None, None, None)]
+    kept = without_repeats(spark.createDataFrame(rows, "dr_no string, location string, cross_street string"), ["dr_no"])
+    assert sorted(kept.collect(), key=str) == sorted([("1",)] * 5 + [(None,)], key=str)
+
+
 def test_repeated_numbers_shuffle_digests_instead_of_whole_rows(spark):
     found = audits.duplicate_report_ids(raw_export(spark, [report("1"), report("1")]).withColumn("export", F.lit("hist")))
     plan = found._jdf.queryExecution().executedPlan().toString()
