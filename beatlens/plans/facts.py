@@ -20,9 +20,11 @@ def incident_facts(incidents: DataFrame, stations: DataFrame, geocodes: DataFram
     zips = geocodes.where("lat is not null and lon is not null and zip is not null").groupBy(F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).agg(
         F.array_sort(F.collect_set("zip")).alias("_zips")
     )
-    placed = with_nearest_station(incidents, stations)
-    joined = placed.join(assigned, F.col("area_id").cast("bigint") == F.col("_area"), "left").join(
-        zips, (F.col("lat") == F.col("_lat")) & (F.col("lon") == F.col("_lon")), "left"
+    # Many reports share a place, so stations are measured and ZIP codes looked up once for each.
+    places = incidents.where("lat is not null and lon is not null").select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).distinct()
+    places = with_nearest_station(places, stations, "_lat", "_lon").join(zips, ["_lat", "_lon"], "left")
+    joined = incidents.join(assigned, F.col("area_id").cast("bigint") == F.col("_area"), "left").join(
+        places, (F.col("lat") == F.col("_lat")) & (F.col("lon") == F.col("_lon")), "left"
     )
     located = lambda name: F.when(is_located(), F.col(f"nearest.{name}"))
     return joined.select(

@@ -13,8 +13,9 @@ import pytest
 
 from beatlens import jobs
 from beatlens.functions.udfs import default_haversine
-from beatlens.plans import addresses, hotspots, outlook, planning, sites
-from tests.builders import stations
+from beatlens.plans import addresses, facts, hotspots, outlook, planning, sites
+from beatlens.sources.exports import type_reports
+from tests.builders import raw_export, report, stations
 
 
 def dated(spark, rows):
@@ -154,3 +155,15 @@ def test_fact_table_keeps_each_clean_row_once(spark, odd_dir, tmp_path):
     ordered = lambda rows: sorted(map(repr, rows.collect()))
     assert ordered(jobs.incident_fact_table_job(spark, odd_dir)) == ordered(facts)
     assert jobs.incident_fact_table_job(spark, str(tmp_path), fmt="csv").count() > 0
+
+
+def test_facts_measure_stations_once_for_each_place(spark, monkeypatch):
+    measured = []
+    nearest = facts.with_nearest_station
+    monkeypatch.setattr(facts, "with_nearest_station", lambda rows, *rest: measured.append(rows.count()) or nearest(rows, *rest))
+    raw = raw_export(spark, [report(f"{k}", lat=lat, lon="-118.2", area="1") for k, lat in enumerate(["34.1", "34.1", "34.1", "34.2", None, "0"])])
+    geocodes = spark.createDataFrame([(34.1, -118.2, "90012"), (34.1, -118.2, "90011")], "lat double, lon double, zip string")
+    found = facts.incident_facts(type_reports(raw, "hist", "crm_cd_desc"), stations(spark, [(1, "A", 1, 34.1, -118.2), (2, "B", 2, 34.2, -118.2)]), geocodes)
+    got = {r.incident_id: (r.assigned_division, r.nearest_division, r.zips) for r in found.collect()}
+    near = ("A", "A", ["90011", "90012"])
+    assert got == {"0": near, "1": near, "2": near, "3": ("A", "B", []), "4": ("A", None, []), "5": ("A", None, [])} and measured == [3]
