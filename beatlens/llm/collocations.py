@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlens.llm.phrase_index import PhraseIndex
@@ -113,18 +113,24 @@ def among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
 
 
-def _sorted_keys(keys: list[int] | None) -> np.ndarray:
-    return np.sort(np.array(keys or [], np.int64).view(np.uint64))
+def _with_frequent(block: pa.Table, keys: pa.Table) -> tuple[Block, np.ndarray]:
+    """A block and those of its keys that are frequent in the whole corpus, sorted."""
+    return Block({name: block[name][0].as_py() for name in block.column_names}), np.sort(keys["key"].to_numpy().view(np.uint64))
 
 
 def _rows(blocks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in blocks for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist())
 
 
-def _frequent(found: DataFrame, least_count: int, name: str) -> DataFrame:
+def _frequent(found: DataFrame, least_count: int) -> DataFrame:
     """For each ``block`` those of its keys that all blocks together hold often enough; a key has one row a block."""
     total = F.sum("times").over(Window.partitionBy("key"))
-    return found.withColumn("total", total).filter(F.col("total") >= least_count).groupBy("block").agg(F.collect_list("key").alias(name))
+    return found.withColumn("total", total).filter(F.col("total") >= least_count).select("block", "key")
+
+
+def _block_by_block(texts: DataFrame, keys: DataFrame) -> PandasCogroupedOps:
+    """Each block with its frequent keys, for functions that hold one block at a time."""
+    return texts.groupBy("block").cogroup(keys.groupBy("block"))
 
 
 def _count_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +143,11 @@ def _count_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "key", "times"])
 
 
-def _count_triples(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_triples(texts: pa.Table, pairs: pa.Table) -> pa.Table:
     """The same of every triple whose pairs are frequent."""
-    for row in _rows(blocks):
-        keys, times = np.unique(Block(row).triples(_sorted_keys(row["pairs"]))[1], return_counts=True)
-        columns = np.full(len(keys), row["block"]), keys.view(np.int64), times.astype(np.int64)
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "key", "times"])
+    block, frequent = _with_frequent(texts, pairs)
+    keys, times = np.unique(block.triples(frequent)[1], return_counts=True)
+    return pa.table({"block": np.full(len(keys), texts["block"][0].as_py()), "key": keys.view(np.int64), "times": times.astype(np.int64)})
 
 
 def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -154,32 +159,34 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int
     folder = new_run_folder(docs.sparkSession, "phrases")
     blocks = write_parquet(phrase_blocks(docs), f"{folder}/blocks")
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(rows):
-            block, frequent = Block(row), _sorted_keys(row["pairs"])
-            word, (first, second, times) = np.flatnonzero(block.counts), block.pairs()
-            word = word[among(block.word_keys[word], frequent)]
-            known = among(block.with_next(block.word_keys[first], second), frequent)
-            tables = [(word[:, None], block.counts[word]), (np.stack([first, second], axis=1)[known], times[known])]
-            at, keys = block.triples(frequent)
-            at = at[among(keys, _sorted_keys(row["triples"]))]
-            if len(at):
-                # Neighbouring triples make a stretch, which ends two words after its last one begins; a 0 follows.
-                last = np.r_[np.diff(at) > 1, True]
-                lengths = np.where(last, 4, 1)
-                offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                text = np.where(offset < 3, np.r_[block.tokens, 0, 0][np.repeat(at, lengths) + offset], 0).astype(np.int64)
-                tables += [(found.letters, found.counts) for found in PhraseIndex(np.r_[0, text], longest).phrases()][1:]
-            for letters, times in tables:
-                phrases = pa.array([b" ".join([block.words[k] for k in own]) for own in letters.tolist()], pa.binary())
-                columns = [pa.array([block.lang] * len(times), pa.string()), phrases, pa.array(np.full(len(times), letters.shape[1], np.int32)), pa.array(times.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "length", "times"])
-
-    texts, counts = blocks.select("block", "lang", "tokens", "words"), "block bigint, key bigint, times bigint"
-    pairs = write_parquet(_frequent(texts.mapInArrow(_count_pairs, counts), least_count, "pairs"), f"{folder}/pairs")
-    texts = texts.join(pairs, "block")
-    triples = write_parquet(_frequent(texts.mapInArrow(_count_triples, counts), least_count, "triples"), f"{folder}/triples")
-    found = texts.join(triples, "block", "left").mapInArrow(count, "lang string, phrase binary, length int, times bigint")
+    def count(texts: pa.Table, keys: pa.Table) -> pa.Table:
+        block, frequent = _with_frequent(texts, keys)
+        word, (first, second, times) = np.flatnonzero(block.counts), block.pairs()
+        word = word[among(block.word_keys[word], frequent)]
+        known = among(block.with_next(block.word_keys[first], second), frequent)
+        tables = [(word[:, None], block.counts[word]), (np.stack([first, second], axis=1)[known], times[known])]
+        at, keys = block.triples(frequent)
+        at = at[among(keys, frequent)]
+        if len(at):
+            # Neighbouring triples make a stretch, which ends two words after its last one begins; a 0 follows.
+            last = np.r_[np.diff(at) > 1, True]
+            lengths = np.where(last, 4, 1)
+            offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            text = np.where(offset < 3, np.r_[block.tokens, 0, 0][np.repeat(at, lengths) + offset], 0)
+            tables += [(found.letters, found.counts) for found in PhraseIndex(np.r_[0, text], longest).phrases()][1:]
+        counted = []
+        for letters, times in tables:
+            phrases = pa.array([b" ".join([block.words[k] for k in own]) for own in letters.tolist()], pa.binary())
+            length = pa.array(np.full(len(times), letters.shape[1], np.int32))
+            columns = [pa.array([block.lang] * len(times), pa.string()), phrases, length, pa.array(times.astype(np.int64))]
+            counted.append(pa.table(columns, ["lang", "phrase", "length", "times"]))
+        return pa.concat_tables(counted)
+
+    texts = blocks.select("block", "lang", "tokens", "words")
+    counts = "block bigint, key bigint, times bigint"
+    pairs = write_parquet(_frequent(texts.mapInArrow(_count_pairs, counts), least_count), f"{folder}/pairs")
+    triples = write_parquet(_frequent(_block_by_block(texts, pairs).applyInArrow(_count_triples, counts), least_count), f"{folder}/triples")
+    found = _block_by_block(texts, pairs.union(triples)).applyInArrow(count, "lang string, phrase binary, length int, times bigint")
     totals = found.groupBy("lang", "phrase", "length").agg(F.sum("times").alias("times")).filter(F.col("times") >= least_count)
     totals = totals.withColumn("phrase", F.col("phrase").cast("string"))
     return write_parquet(totals, f"{folder}/counts"), blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))

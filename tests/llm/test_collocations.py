@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from beatlens.llm import collocations
@@ -47,6 +48,14 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, block_words):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 40, 4)
 
 
+def test_a_function_gets_one_block_at_a_time(spark):
+    texts = spark.range(30).coalesce(1).selectExpr("id as block", "'a b' as words")
+    keys = spark.range(100).selectExpr("id % 20 as block", "id as key")
+    sizes = lambda block, own: pa.table({"blocks": [block.num_rows], "keys": [own.num_rows]})
+    got = collocations._block_by_block(texts, keys).applyInArrow(sizes, "blocks long, keys long").collect()
+    assert Counter(map(tuple, got)) == {(1, 5): 20, (1, 0): 10}
+
+
 def test_nothing_comes_of_nothing(spark):
     docs = spark.createDataFrame([("en", "a b"), ("en", None)], "lang string, text string")
     assert collocations.collocations(docs).collect() == []
