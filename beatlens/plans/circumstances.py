@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.functions.labels import day_part, method_codes
+from beatlens.sources.storage import new_run_folder, write_parquet
 
 # What a circumstance is called, and the column that holds its value.
 CIRCUMSTANCES = {"crime": "crm_cd_desc", "premise": "premise", "weapon": "weapon_desc", "victim": "vict_sex"}
 
 
+def _numbered(held: DataFrame, known: list[str]) -> DataFrame:
+    """The ``items`` of each row that are ``known``, as their places in that list."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            items = batch["items"]
+            number = pc.index_in(items.flatten(), pa.array(known, items.type.value_type))
+            lengths = np.bincount(pc.list_parent_indices(items).filter(number.is_valid()), minlength=len(items))
+            offsets = pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, number.drop_null())], ["items"])
+
+    return held.mapInArrow(batches, "items array<int>")
+
+
 def circumstance_patterns(incidents: DataFrame, least_share: float = 0.01, least_rows: int = 20) -> DataFrame:
     """Every set of two or more circumstances held together by at least ``least_share`` of all rows and ``least_rows`` rows.
 
@@ -26,13 +45,19 @@ def circumstance_patterns(incidents: DataFrame, least_share: float = 0.01, least
     named.append(F.concat(F.lit("period="), day_part("time_hhmm")))
     methods = F.transform(F.coalesce(method_codes("mocodes"), F.array().cast("array<string>")), lambda code: F.concat(F.lit("mo="), code))
     held = incidents.select(F.concat(F.array_compact(F.array(*named)), methods).alias("items"))
+    held = write_parquet(held, new_run_folder(incidents.sparkSession, "circumstances"))
     total = held.count()
     least = max(math.ceil(Fraction(str(least_share)) * total), least_rows, 1)
+    # A row holds few circumstances and each of these has its share of all rows, so there are few.
+    single = held.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq")).where(F.col("freq") >= least).collect()
     # Half a row less, so that rounding never asks for a row more.
     support = min((least - 0.5) / max(total, 1), 1.0)
-    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(held).freqItemsets.where(F.col("freq") >= least)
-    # A row holds few circumstances and each of these has its share of all rows, so there are few.
-    single = frequent.where(F.size("items") == 1).agg(F.map_from_entries(F.collect_list(F.struct(F.col("items")[0], "freq"))).alias("single"))
-    sets = frequent.where(F.size("items") > 1).select(F.array_sort("items").alias("circumstances"), F.col("freq").alias("incident_count"))
-    by_chance = F.aggregate("circumstances", F.lit(1.0), lambda share, item: share * F.col("single")[item] / total)
-    return sets.join(single).select("circumstances", "incident_count", (F.col("incident_count") / total / by_chance).alias("lift"))
+    # The trees' input is held in memory, where numbers take a fraction of the texts' room.
+    numbered = _numbered(held, [row["item"] for row in single])
+    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(numbered).freqItemsets.where((F.col("freq") >= least) & (F.size("items") > 1))
+    names, counts = (F.lit([row[name] for row in single]).cast(kind) for name, kind in (("item", "array<string>"), ("freq", "array<bigint>")))
+    by_chance = F.aggregate("items", F.lit(1.0), lambda share, item: share * F.get(counts, item) / total)
+    return frequent.select(
+        F.array_sort(F.transform("items", lambda item: F.get(names, item))).alias("circumstances"), F.col("freq").alias("incident_count"),
+        (F.col("freq") / total / by_chance).alias("lift"),
+    )

@@ -116,3 +116,9 @@ def test_patterns_equal_counting_every_set(spark):
         assert r.lift == pytest.approx(r.incident_count / 700 / np.prod([single[item] / 700 for item in r.circumstances]))
     assert circumstances.circumstance_patterns(spark.createDataFrame(rows[:15], CIRCUMSTANCES)).collect() == []
     assert circumstances.circumstance_patterns(spark.createDataFrame([], CIRCUMSTANCES)).collect() == []
+
+
+def test_patterns_grow_from_numbers_of_frequent_circumstances(spark):
+    held = spark.createDataFrame([(["b", "x", "a"],), ([],), (["x"],), (["a"],)], "items array<string>").coalesce(1)
+    assert [r["items"] for r in circumstances._numbered(held, ["a", "b"]).collect()] == [[1, 0], [], [], [0]]
+    assert [r["items"] for r in circumstances._numbered(held, []).collect()] == [[]] * 4
