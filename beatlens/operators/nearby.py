@@ -37,22 +37,26 @@ def _touched(value: Column, reach: float, reaches: int = CELL_REACHES) -> Column
     return F.sequence(_slot(value - reach, reach, reaches), _slot(value + reach, reach, reaches))
 
 
-def neighbourhoods(rows: DataFrame, km: float, days: int, day: str = "occurred_on", slot_reaches: int = CELL_REACHES) -> GroupedData:
+def neighbourhoods(
+    rows: DataFrame, km: float, days: int, day: str = "occurred_on", slot_reaches: int = CELL_REACHES, cell_reaches: int = CELL_REACHES,
+    on: Sequence[str] = (),
+) -> GroupedData:
     """``rows`` grouped by cell, for callers that sum up near pairs instead of listing them.
 
-    Each row is ``at_home`` in one group, which also has every row at most ``km`` and ``days`` from it. ``slot_reaches`` says how many
-    times as long as ``days`` a group's time is.
+    Each row is ``at_home`` in one group, which also has every row at most ``km`` and ``days`` from it that agrees in the columns ``on``.
+    ``slot_reaches`` says how many times as long as ``days`` a group's time is, ``cell_reaches`` how many times as wide as ``km`` its space.
     """
-    axes = [(value, reach, CELL_REACHES) for value, reach in _axes(km, None, day)]
+    axes = [(value, reach, cell_reaches) for value, reach in _axes(km, None, day)]
     axes.append((*_axes(km, days, day)[-1], slot_reaches))
     placed = rows.select("*", *[c for k, axis in enumerate(axes) for c in (_slot(*axis).alias(f"_home{k}"), _touched(*axis).alias(f"_cells{k}"))])
     for k in range(len(axes)):
         placed = placed.withColumn(f"_cell{k}", F.explode(f"_cells{k}")).drop(f"_cells{k}")
     at_home = reduce(and_, [F.col(f"_home{k}") == F.col(f"_cell{k}") for k in range(len(axes))])
     cells = [f"_cell{k}" for k in range(len(axes))]
-    # Small rows can take long to compare, so their number of tasks doesn't follow from their size.
-    tasks = TASKS_A_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return placed.select(*rows.columns, *cells, at_home.alias("at_home")).repartition(tasks, *cells).groupBy(*cells)
+    # Small rows can take long to compare, so their number of tasks doesn't follow from their size alone.
+    spark = rows.sparkSession
+    tasks = max(TASKS_A_CORE * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return placed.select(*rows.columns, *cells, at_home.alias("at_home")).repartition(tasks, *on, *cells).groupBy(*on, *cells)
 
 
 def near_pairs(

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.geo import EARTH_RADIUS_KM, is_located
 from beatlens.functions.labels import method_codes
 from beatlens.operators.components import connected_components
-from beatlens.operators.nearby import near_pairs, neighbourhoods
+from beatlens.operators.nearby import neighbourhoods
 from beatlens.sources.storage import new_run_folder, write_parquet
 
 BURGLARY = "310"
@@ -22,6 +23,76 @@ TIME_BANDS_DAYS = (7, 14, 28)
 # Places compared at a time, and how many times the longest time band a group of days spans.
 PLACE_BLOCK = 1000
 SLOT_REACHES = 13
+# For series: how many times as wide as a link a cell is, groups of crime codes, and pairs of rows held at a time.
+SERIES_CELL_REACHES = 8
+CRIME_GROUPS = 16
+PAIRS_AT_A_TIME = 2_000_000
+
+
+def _great_circle_km(lat: np.ndarray, lon: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Great-circle km between places given in radians."""
+    a = np.sin((lat2 - lat) / 2) ** 2 + np.cos(lat) * np.cos(lat2) * np.sin((lon2 - lon) / 2) ** 2
+    a = np.minimum(a, 1.0)
+    return EARTH_RADIUS_KM * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
+
+
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Joins the groups of ``a`` and ``b``, where each member's ``root`` is the lowest of its group."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (further := root[root]).tobytes() != root.tobytes():
+            root[:] = further
+
+
+def _link_cell(cell: pa.Table, km: float, days: int) -> pa.Table:
+    """The linked reports of a cell, the lowest one that links within the cell lead to, and how many each is linked with directly.
+
+    Only rows at home in the cell are counted for. Those of ``scattered`` reports may be at home in other cells too, so these reports
+    get a row for each ``partner`` instead of a number.
+    """
+    names, codes = cell["incident_id"].combine_chunks().dictionary_encode(), cell["codes"].combine_chunks()
+    order = pc.sort_indices(names.dictionary).to_numpy()
+    reports, number = names.dictionary.take(order), np.argsort(order)[names.indices.to_numpy()]
+    crime, code = (x.dictionary_encode().indices.to_numpy().astype(np.int64) for x in (cell["crm_cd"].combine_chunks(), codes.flatten()))
+    phi, lam, day = np.radians(cell["lat"].to_numpy()), np.radians(cell["lon"].to_numpy()), cell["occurred_on"].cast(pa.int32()).to_numpy()
+    home, scattered = cell["at_home"].to_numpy(), cell["scattered"].to_numpy()
+
+    # One entry for each row and code; those that may be linked stand together, by day.
+    row = pc.list_parent_indices(codes).to_numpy()
+    span = int(day.max()) - int(day.min()) + 2 * days + 1
+    when = (crime[row] * (code.max() + 1) + code) * span + (day[row] - int(day.min()) + days)
+    by_time = np.argsort(when, kind="stable")
+    row, when = row[by_time], when[by_time]
+    own = np.flatnonzero(home[row])
+    own = own[np.argsort(number[row[own]], kind="stable")]
+    first, last = np.searchsorted(when, when[own] - days), np.searchsorted(when, when[own] + days, "right")
+
+    root, links, seen = np.arange(len(reports)), np.zeros(len(reports), np.int64), np.zeros(len(reports), bool)
+    listed = [np.zeros((2, 0), np.int64)]
+    # All entries of a report stay in one batch, so that a link found by several codes or rows counts once.
+    until, ends = np.cumsum(last - first), np.flatnonzero(np.diff(number[row[own]], append=-1)) + 1
+    start = 0
+    while start < len(own):
+        done = until[start - 1] if start else 0
+        stop = ends[max(np.searchsorted(until[ends - 1], done + PAIRS_AT_A_TIME, "right") - 1, np.searchsorted(ends, start, "right"))]
+        times = last[start:stop] - first[start:stop]
+        a = np.repeat(row[own[start:stop]], times)
+        b = row[np.arange(times.sum()) + np.repeat(first[start:stop] - np.cumsum(times) + times, times)]
+        other = number[a] != number[b]
+        a, b = a[other], b[other]
+        near = _great_circle_km(phi[a], lam[a], phi[b], lam[b]) <= km
+        a, b = np.divmod(np.unique(number[a[near]] * len(reports) + number[b[near]]), len(reports))
+        _merge(root, a, b)
+        seen[a] = seen[b] = True
+        links += np.bincount(a, minlength=len(reports))
+        listed.append(np.stack([a, b])[:, np.isin(a, number[scattered])])
+        start = stop
+    a, b = np.concatenate(listed, axis=1)
+    links[a] = 0
+    linked = np.flatnonzero(seen)
+    who, partner = np.r_[linked, a], pa.concat_arrays([pa.nulls(len(linked), pa.string()), reports.take(b)])
+    return pa.table({"incident_id": reports.take(who), "lowest": reports.take(root[who]), "links": links[who], "partner": partner})
 
 
 def linked_crime_series(reports: DataFrame, km: float = 1.0, days: int = 30) -> DataFrame:
@@ -30,16 +101,27 @@ def linked_crime_series(reports: DataFrame, km: float = 1.0, days: int = 30) ->
     ``reports`` has ``crm_cd`` and ``mocodes`` beside the typed columns. Two report numbers are linked if rows of theirs have the
     same crime code, a method code in common, and lie within ``km`` and ``days`` of each other. A series is named by its lowest
     report number. Rows without a place, a day, a crime code or a method code link nothing; repeated rows change nothing.
+
+    Links are counted and followed cell by cell and not listed, since their number grows with the square of the reports in a place.
     """
-    rows = reports.where(is_located() & F.col("occurred_on").isNotNull() & F.col("crm_cd").isNotNull()).select(
-        "incident_id", "crm_cd", F.explode(method_codes("mocodes")).alias("code"), "occurred_on", "lat", "lon"
-    ).distinct()
-    pairs = near_pairs(rows, ["incident_id"], km, days, on=["crm_cd", "code"])
-    links = pairs.select(F.col("a_incident_id").alias("a"), F.col("b_incident_id").alias("b")).distinct()
-    links = write_parquet(links, new_run_folder(reports.sparkSession, "crime_links"))
-    direct = links.select(F.explode(F.array("a", "b")).alias("incident_id")).groupBy("incident_id").agg(F.count("*").alias("direct_links"))
-    roots = connected_components(links).select(F.col("node").alias("incident_id"), F.col("root").alias("series_id"))
-    series = direct.join(roots, "incident_id", "left").withColumn("series_id", F.coalesce("series_id", "incident_id"))
+    known = F.col("incident_id").isNotNull() & F.col("occurred_on").isNotNull() & F.col("crm_cd").isNotNull()
+    rows = reports.where(is_located() & known).select(
+        "incident_id", "crm_cd", method_codes("mocodes").alias("codes"), "occurred_on", "lat", "lon"
+    ).where(F.size("codes") > 0)
+    seat, report = F.struct("crm_cd", "occurred_on", "lat", "lon"), Window.partitionBy("incident_id")
+    rows = rows.withColumn("scattered", F.min(seat).over(report) != F.max(seat).over(report))
+    # Crime codes share a few groups, as most have few reports in a cell.
+    rows = rows.withColumn("crimes", F.pmod(F.hash("crm_cd"), F.lit(CRIME_GROUPS)))
+    cells = neighbourhoods(rows, km, days, slot_reaches=SLOT_REACHES, cell_reaches=SERIES_CELL_REACHES, on=["crimes"])
+    found = cells.applyInArrow(lambda cell: _link_cell(cell, km, days), "incident_id string, lowest string, links bigint, partner string")
+    linked = found.groupBy("incident_id").agg(
+        F.min("lowest").alias("lowest"), F.collect_set("lowest").alias("joined"), (F.sum("links") + F.countDistinct("partner")).alias("direct_links")
+    )
+    linked = write_parquet(linked, new_run_folder(reports.sparkSession, "crime_links"))
+    # Cells that share a report continue each other's series.
+    roots = connected_components(linked.where(F.size("joined") > 1).select(F.explode("joined").alias("a"), F.col("lowest").alias("b")))
+    roots = roots.select(F.col("node").alias("lowest"), F.col("root").alias("series_id"))
+    series = linked.join(roots, "lowest", "left").select("incident_id", F.coalesce("series_id", "lowest").alias("series_id"), "direct_links")
     sizes = series.groupBy("series_id").agg(F.count("*").alias("series_size"))
     return series.join(sizes, "series_id").select("incident_id", "series_id", "series_size", "direct_links")
 
@@ -54,9 +136,7 @@ def _band(value: Column, ends: Sequence[int]) -> Column:
 
 def _metres(lat: np.ndarray, lon: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
     """Great-circle metres between all places of one list and all of another, given in radians."""
-    a = np.sin((lat2 - lat[:, None]) / 2) ** 2 + np.cos(lat)[:, None] * np.cos(lat2) * np.sin((lon2 - lon[:, None]) / 2) ** 2
-    a = np.minimum(a, 1.0)
-    return 1000 * (EARTH_RADIUS_KM * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a)))
+    return 1000 * _great_circle_km(lat[:, None], lon[:, None], lat2, lon2)
 
 
 def _count_near_repeats(cell: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from beatlens.functions.udfs import default_haversine
+from beatlens.operators.nearby import near_pairs
 from beatlens.plans import series
 
 
@@ -46,6 +47,44 @@ def test_series_equal_those_of_all_pairs(reports, crimes):
     assert set(map(tuple, got)) == expected and len(got) == len(expected) > 50
 
 
+@pytest.mark.parametrize("at_a_time", [50, 2_000_000])
+def test_links_of_a_crowded_cell_are_counted_and_not_listed(monkeypatch, at_a_time):
+    monkeypatch.setattr(series, "PAIRS_AT_A_TIME", at_a_time)
+    rng = random.Random(8)
+    rows = [
+        {
+            "incident_id": f"r{k % 190}", "crm_cd": rng.choice("ab"), "codes": rng.choice([["1", "2"], ["2", "1", "3"], ["3"], ["4"]]),
+            "occurred_on": dt.date(2020, 1, 1) + dt.timedelta(rng.randint(0, 90)), "lat": 34 + rng.randint(0, 300) / 10_000, "lon": -118.0,
+            "scattered": k % 190 < 10, "at_home": rng.random() < 0.7,
+        }
+        for k in range(200)
+    ]
+    km, links = default_haversine(), set()
+    for a in (row for row in rows if row["at_home"]):
+        for b in rows:
+            alike = a["incident_id"] != b["incident_id"] and a["crm_cd"] == b["crm_cd"] and set(a["codes"]) & set(b["codes"])
+            if alike and abs((a["occurred_on"] - b["occurred_on"]).days) <= 30 and km(a["lat"], a["lon"], b["lat"], b["lon"]) <= 1:
+                links.add((a["incident_id"], b["incident_id"]))
+    lowest = {i: i for link in links for i in link}
+    for _ in lowest:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    scattered = {row["incident_id"] for row in rows if row["scattered"]}
+    expected = [(i, low, 0 if i in scattered else sum(a == i for a, _ in links), None) for i, low in lowest.items()]
+    expected += [(a, lowest[a], 0, b) for a, b in links if a in scattered]
+    got = [tuple(row.values()) for row in series._link_cell(pa.Table.from_pylist(rows), 1.0, 30).to_pylist()]
+    assert sorted(got, key=str) == sorted(expected, key=str) and len(links) > 5 * len(lowest)
+
+
+def test_near_pairs_equal_all_pairs(reports, crimes):
+    km, expected = default_haversine(), set()
+    for (i, code, _, day, lat, lon), (j, code2, _, day2, lat2, lon2) in combinations(crimes, 2):
+        if i != j and code and code == code2 and day and day2 and abs((day - day2).days) <= 30 and km(lat, lon, lat2, lon2) <= 1:
+            expected.add((min(i, j), max(i, j)))
+    pairs = near_pairs(reports, ["incident_id"], 1.0, 30, on=["crm_cd"])
+    assert set(map(tuple, pairs.select("a_incident_id", "b_incident_id").collect())) == expected
+
+
 def test_near_repeats_equal_all_pairs(reports, crimes):
     km = default_haversine()
     distinct = {(i, day, lat, lon) for i, code, _, day, lat, lon in crimes if code == "310" and day and lat}
