@@ -1,9 +1,9 @@
 """Collocations: phrases whose words stand together far more often than their parts would by chance.
 
-Phrases are counted in three passes over blocks of the corpus. The first counts words and pairs of neighbours by their hashes
-and tells each block which of its own are frequent in the whole corpus; the second does the same for triples of frequent
-pairs. Only stretches of frequent triples can hold a longer frequent phrase, so the third indexes these alone, enumerates
-their phrases, and sums the counts of all blocks.
+Phrases are counted in two passes over blocks of the corpus. The first counts words, pairs and triples of neighbours by their
+hashes and tells each block which of its own are frequent in the whole corpus. A pair's row also names the word after it, so a
+block has one row for each of its triples, however many pairs are frequent. Only stretches of frequent triples can hold a longer
+frequent phrase, so the second pass indexes these alone, enumerates their phrases, and sums the counts of all blocks.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from beatlens.sources.storage import new_run_folder, write_parquet
 LONGEST = 5
 LEAST_COUNT = 100
 BLOCK_WORDS = 2_000_000
+BATCH_ROWS = 100_000
 NO_LANGUAGE = "und"
 # Phrases don't reach over these; the mark that replaces them is a byte that UTF-8 never has.
 BREAKS = b".,;:!?\n\v\f\r"
 BREAK = b"\xff"
 TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# The low bits of a key tell the third word of a triple, the others its pair. Keys that collide only let in phrases to be counted.
+THIRD_BITS = 16
 
 
 class Numbers(dict):
@@ -83,27 +86,29 @@ class Block:
         self.lang, self.tokens = row["lang"], np.frombuffer(row["tokens"], np.int32)
         self.words = [BREAK, *row["words"].split(b" ")]
         hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, self.words)), np.uint64)
-        self.word_keys = hashes ^ np.uint64(xxhash.xxh64_intdigest(self.lang))
+        self.hashes = hashes ^ np.uint64(xxhash.xxh64_intdigest(self.lang))
+        self.word_keys = pair_of(self.hashes)
         self.counts = np.bincount(self.tokens, minlength=len(self.words))
         self.counts[0] = 0
 
-    def with_next(self, keys: np.ndarray, next_word: np.ndarray) -> np.ndarray:
-        """The keys of phrases that go on with these words."""
-        keys = (keys * PHRASE_FACTOR) ^ self.word_keys[next_word]
-        return (keys ^ (keys >> np.uint64(29))) * PHRASE_FACTOR
+    def triples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pair stands, and its key with the word or break after it."""
+        at = np.flatnonzero((self.tokens[:-1] > 0) & (self.tokens[1:] > 0)).astype(np.int32)
+        keys = np.empty(len(at), np.uint64)
+        for k in range(0, len(at), BATCH_ROWS):  # a slice at a time, since each step makes an array
+            first, second, third = (self.hashes[self.tokens[at[k : k + BATCH_ROWS] + n]] for n in range(3))
+            mixed = (first * PHRASE_FACTOR) ^ second
+            keys[k : k + BATCH_ROWS] = pair_of((mixed ^ (mixed >> 29)) * PHRASE_FACTOR) | (third >> (64 - THIRD_BITS))
+        return at, keys
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First and second word of each distinct pair, and its count."""
-        inside = (self.tokens[:-1] > 0) & (self.tokens[1:] > 0)
-        pair, times = np.unique(self.tokens[:-1][inside].astype(np.int64) * len(self.words) + self.tokens[1:][inside], return_counts=True)
-        return *np.divmod(pair, len(self.words)), times
+    def pairs(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs that stand there, and how often each does."""
+        pair, times = np.unique(self.tokens[at].astype(np.int64) * len(self.words) + self.tokens[at + 1], return_counts=True)
+        return np.stack(np.divmod(pair, len(self.words)), axis=1), times
 
-    def triples(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the triples of two frequent pairs begin, and their keys."""
-        keys = self.with_next(self.word_keys[self.tokens[:-1]], self.tokens[1:])
-        linked = (self.tokens[:-1] > 0) & (self.tokens[1:] > 0) & among(keys, frequent)
-        at = np.flatnonzero(linked[:-1] & linked[1:])
-        return at, self.with_next(keys[at], self.tokens[at + 2])
+
+def pair_of(keys: np.ndarray) -> np.ndarray:
+    return keys >> THIRD_BITS << THIRD_BITS
 
 
 def among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -113,19 +118,19 @@ def among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
 
 
-def _with_frequent(block: pa.Table, keys: pa.Table) -> tuple[Block, np.ndarray]:
-    """A block and those of its keys that are frequent in the whole corpus, sorted."""
-    return Block({name: block[name][0].as_py() for name in block.column_names}), np.sort(keys["key"].to_numpy().view(np.uint64))
-
-
 def _rows(blocks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in blocks for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist())
 
 
-def _frequent(found: DataFrame, least_count: int) -> DataFrame:
-    """For each ``block`` those of its keys that all blocks together hold often enough; a key has one row a block."""
-    total = F.sum("times").over(Window.partitionBy("key"))
-    return found.withColumn("total", total).filter(F.col("total") >= least_count).select("block", "key")
+def _frequent(found: DataFrame, least_count: int, n_blocks: int) -> DataFrame:
+    """For each ``block`` a ``key`` of every word and pair that all blocks together hold often enough, and of every such ``triple``."""
+    pair = F.shiftright("key", THIRD_BITS)
+    # As many parts as blocks: a task sorts about one block's rows, however large the corpus. Dealt by an expression, so that
+    # the pair isn't shuffled beside the key that holds it.
+    pairs = found.repartition(max(n_blocks, 1), pair).withColumn("pair", pair)
+    known = pairs.withColumn("total", F.sum("times").over(Window.partitionBy("pair"))).filter(F.col("total") >= least_count)
+    known = known.withColumn("triple", F.sum("times").over(Window.partitionBy("pair", "key")) >= least_count)
+    return known.filter("first or triple").select("block", "key", "triple")
 
 
 def _block_by_block(texts: DataFrame, keys: DataFrame) -> PandasCogroupedOps:
@@ -133,21 +138,18 @@ def _block_by_block(texts: DataFrame, keys: DataFrame) -> PandasCogroupedOps:
     return texts.groupBy("block").cogroup(keys.groupBy("block"))
 
 
-def _count_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``block``, ``key`` and ``times`` of every word and every pair."""
+def _count_triples(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``times`` of every word and of every pair with what follows it; ``first`` marks one row of each word and pair."""
     for row in _rows(blocks):
         block = Block(row)
-        word, (first, second, times) = np.flatnonzero(block.counts), block.pairs()
-        keys = np.r_[block.word_keys[word], block.with_next(block.word_keys[first], second)]
-        columns = np.full(len(keys), row["block"]), keys.view(np.int64), np.r_[block.counts[word], times].astype(np.int64)
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "key", "times"])
-
-
-def _count_triples(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-    """The same of every triple whose pairs are frequent."""
-    block, frequent = _with_frequent(texts, pairs)
-    keys, times = np.unique(block.triples(frequent)[1], return_counts=True)
-    return pa.table({"block": np.full(len(keys), texts["block"][0].as_py()), "key": keys.view(np.int64), "times": times.astype(np.int64)})
+        word, (triples, times) = np.flatnonzero(block.counts), np.unique(block.triples()[1], return_counts=True)
+        for keys, counts in (block.word_keys[word], block.counts[word]), (triples, times):
+            pairs = pair_of(keys)
+            first = np.r_[True, pairs[1:] != pairs[:-1]] if keys is triples else np.ones(len(keys), bool)
+            for k in range(0, len(keys), BATCH_ROWS):
+                part = slice(k, k + BATCH_ROWS)
+                columns = np.full(len(keys[part]), row["block"]), keys[part].view(np.int64), first[part], counts[part].astype(np.int64)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "key", "first", "times"])
 
 
 def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -160,13 +162,16 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int
     blocks = write_parquet(phrase_blocks(docs), f"{folder}/blocks")
 
     def count(texts: pa.Table, keys: pa.Table) -> pa.Table:
-        block, frequent = _with_frequent(texts, keys)
-        word, (first, second, times) = np.flatnonzero(block.counts), block.pairs()
+        block = Block({name: texts[name][0].as_py() for name in texts.column_names})
+        own = keys["key"].to_numpy().view(np.uint64)
+        frequent, frequent_triples = np.sort(pair_of(own)), np.sort(own[keys["triple"].to_numpy()])
+        word = np.flatnonzero(block.counts)
         word = word[among(block.word_keys[word], frequent)]
-        known = among(block.with_next(block.word_keys[first], second), frequent)
-        tables = [(word[:, None], block.counts[word]), (np.stack([first, second], axis=1)[known], times[known])]
-        at, keys = block.triples(frequent)
-        at = at[among(keys, frequent)]
+        at, triples = block.triples()
+        known = among(pair_of(triples), frequent)
+        at, triples = at[known], triples[known]
+        tables = [(word[:, None], block.counts[word]), block.pairs(at)]
+        at = at[(block.tokens[at + 2] > 0) & among(triples, frequent_triples)]
         if len(at):
             # Neighbouring triples make a stretch, which ends two words after its last one begins; a 0 follows.
             last = np.r_[np.diff(at) > 1, True]
@@ -183,10 +188,9 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int
         return pa.concat_tables(counted)
 
     texts = blocks.select("block", "lang", "tokens", "words")
-    counts = "block bigint, key bigint, times bigint"
-    pairs = write_parquet(_frequent(texts.mapInArrow(_count_pairs, counts), least_count), f"{folder}/pairs")
-    triples = write_parquet(_frequent(_block_by_block(texts, pairs).applyInArrow(_count_triples, counts), least_count), f"{folder}/triples")
-    found = _block_by_block(texts, pairs.union(triples)).applyInArrow(count, "lang string, phrase binary, length int, times bigint")
+    counted = texts.mapInArrow(_count_triples, "block bigint, key bigint, first boolean, times bigint")
+    frequent = write_parquet(_frequent(counted, least_count, blocks.count()), f"{folder}/frequent")
+    found = _block_by_block(texts, frequent).applyInArrow(count, "lang string, phrase binary, length int, times bigint")
     totals = found.groupBy("lang", "phrase", "length").agg(F.sum("times").alias("times")).filter(F.col("times") >= least_count)
     totals = totals.withColumn("phrase", F.col("phrase").cast("string"))
     return write_parquet(totals, f"{folder}/counts"), blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))

@@ -48,6 +48,31 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, block_words):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 40, 4)
 
 
+def test_frequent_triples_are_found_among_one_row_for_each_triple(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_WORDS", 400)
+    monkeypatch.setattr(collocations, "BATCH_ROWS", 50)
+    rng = random.Random(4)
+    texts = [[rng.choice("aaaabbbccdefghijkl") for _ in range(40)] for _ in range(60)]
+    docs = spark.createDataFrame([("en", " ".join(words)) for words in texts], "lang string, text string").coalesce(2)
+    blocks = collocations.phrase_blocks(docs).collect()
+    assert len(blocks) > 3
+    columns = "block bigint, key bigint, first boolean, times bigint"
+    counted = spark.createDataFrame(blocks).select("block", "lang", "tokens", "words").mapInArrow(collocations._count_triples, columns)
+
+    triples = Counter(tuple([*words, "."][k : k + 3]) for words in texts for k in range(39))
+    found, n_rows = set(), 0
+    frequent = {(row.block, row.key) for row in collocations._frequent(counted, 12, len(blocks)).collect() if row.triple}
+    for row in blocks:
+        block = collocations.Block(row.asDict())
+        spelt = {}
+        for at, key in zip(*block.triples()):
+            spelt[int(key.view(np.int64))] = tuple(block.words[k].decode("latin-1").replace("\xff", ".") for k in block.tokens[at : at + 3])
+        n_rows += len(spelt) + np.count_nonzero(block.counts)
+        found |= {triple for key, triple in spelt.items() if (row.block, key) in frequent}
+    assert found == {triple for triple, times in triples.items() if times >= 12}
+    assert counted.count() == n_rows
+
+
 def test_a_function_gets_one_block_at_a_time(spark):
     texts = spark.range(30).coalesce(1).selectExpr("id as block", "'a b' as words")
     keys = spark.range(100).selectExpr("id % 20 as block", "id as key")
