nearest_station_per_incident: work out distances for the likeliest stations alone

Symptom: matching 2.6 million reports to 21 stations took 645 JVM CPU seconds a GB, nearly all of it in the search of the station list.
Evidence: the plan worked out the whole great-circle distance for every pair of report and station, and the part under its two square roots twice.
Fix: each pair takes the straight line between the two places once; the distance follows only for stations within rounding of the least, so ties still go to the lowest fid.
Effect: at 1 GB of input CPU 668 -> 516 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3642 -> 2367 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 68 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 734 -> 562 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,10 +13,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def half_chord(p1: Column, l1: Column, cos1: Column, p2: Column, l2: Column, cos2: Column) -> Column:
+    """Half the straight line between two points of a globe of radius 1, given as for ``central_angle_km``.
+
+    It grows with the great-circle distance and costs less, so it tells which of many points are near. NULL counts as the far side.
+    """
+    return F.sqrt(_half_chord_squared(p1, l1, cos1, p2, l2, cos2))
+
+
+def _half_chord_squared(p1: Column, l1: Column, cos1: Column, p2: Column, l2: Column, cos2: Column) -> Column:
+    a = F.pow(F.sin((p2 - p1) / 2), 2) + cos1 * cos2 * F.pow(F.sin((l2 - l1) / 2), 2)
+    return F.least(a, F.lit(1.0))
+
+
 def central_angle_km(p1: Column, l1: Column, cos1: Column, p2: Column, l2: Column, cos2: Column) -> Column:
     """Great-circle distance in km from latitudes and longitudes in radians and the latitudes' cosines, for callers that have them."""
-    a = F.pow(F.sin((p2 - p1) / 2), 2) + cos1 * cos2 * F.pow(F.sin((l2 - l1) / 2), 2)
-    a = F.least(a, F.lit(1.0))
+    a = _half_chord_squared(p1, l1, cos1, p2, l2, cos2)
     return F.lit(EARTH_RADIUS_KM) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 

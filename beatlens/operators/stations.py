@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.functions.geo import central_angle_km, haversine_km
+from beatlens.functions.geo import central_angle_km, half_chord, haversine_km
+
+# Covers rounding: stations whose distances come out equal differ by far less in their half chords.
+ROUNDING = 1e-12
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -60,19 +63,22 @@ def with_nearest_station(
     """Every row with ``nearest``, a struct of its nearest station's distance_km, fid and division.
 
     Least distance wins, equal distances go to the lowest fid, stations without coordinates are ignored. NULL for a row
-    without coordinates, and for all where no station has any, unless ``drop_unmatched`` leaves those out. Radians and cosines are taken once for each row and each station.
+    without coordinates, and for all where no station has any, unless ``drop_unmatched`` leaves those out. Every station's half
+    chord is taken once for each row, and the distance only where that is the least.
     """
     phi, lam = F.radians("lat"), F.radians("lon")
     listed = located_stations(stations).select(F.struct("fid", "division", phi.alias("phi"), lam.alias("lam"), F.cos(phi).alias("cos")).alias("_s"))
-    placed = rows.join(listed.agg(F.collect_list("_s").alias("_stations")), how="inner").withColumns(
-        {"_phi": F.radians(lat), "_lam": F.radians(lon), "_cos": F.cos(F.radians(lat))}
-    )
-    distance = lambda s: F.struct(
-        central_angle_km(F.col("_phi"), F.col("_lam"), F.col("_cos"), s["phi"], s["lam"], s["cos"]).alias("distance_km"), s["fid"].alias("fid"), s["division"].alias("division")
-    )
-    nearest = F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.array_min(F.transform("_stations", distance)))
+    listed = listed.agg(F.collect_list("_s").alias("_stations"))
     # Where no station has coordinates, a filter drops the rows before they are measured.
-    placed = placed.where(F.size("_stations") > 0) if drop_unmatched else placed
+    listed = listed.where(F.size("_stations") > 0) if drop_unmatched else listed
+    # Taken ahead of the join, radians and cosines can't be moved into the search, which would take them for every station.
+    placed = rows.withColumns({"_phi": F.radians(lat), "_lam": F.radians(lon), "_cos": F.cos(F.radians(lat))}).join(listed, how="inner")
+    between = lambda measure, s: measure(F.col("_phi"), F.col("_lam"), F.col("_cos"), s["phi"], s["lam"], s["cos"])
+    chords = F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.transform("_stations", lambda s: between(half_chord, s)))
+    placed = placed.withColumn("_chords", chords).withColumn("_reach", F.array_min("_chords") * (1 + ROUNDING))
+    candidates = F.filter("_stations", lambda s, k: F.get("_chords", k) <= F.col("_reach"))
+    distance = lambda s: F.struct(between(central_angle_km, s).alias("distance_km"), s["fid"].alias("fid"), s["division"].alias("division"))
+    nearest = F.when(F.col("_reach").isNotNull(), F.array_min(F.transform(candidates, distance)))
     return placed.select(*rows.columns, nearest.alias("nearest"))
 
 

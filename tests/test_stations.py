@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from beatlens.operators.stations import attach_nearest_station
+from beatlens.operators.stations import attach_nearest_station, explode_station_distances, with_nearest_station
 from beatlens.plans import distances
 from beatlens.sources.exports import typed_incidents
 from tests.builders import raw_export, report, stations
@@ -85,6 +86,30 @@ def test_nearest_plan_does_not_shuffle_reports(spark, sf0001):
     assert plan.count("Exchange SinglePartition") <= 1 and "hashpartitioning" not in plan
 
 
+def test_distances_are_worked_out_for_the_likeliest_stations_alone(spark):
+    points = spark.createDataFrame([(10.0, 1.0)], "lat double, lon double")
+    plan = attach_nearest_station(points, two_stations(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(filter(_stations" in plan and plan.count("ATAN2") == 1
+    # The search itself takes neither radians nor the least chord for each station anew.
+    search = next(line for line in plan.splitlines() if "ATAN2" in line)
+    assert "RADIANS" not in search and search.count("array_min") == 1
+
+
+def test_nearest_station_of_odd_places(spark):
+    # Made-up places: poles, the date line, opposite ends of the globe, numbers that are no places, ties and repeats.
+    odd = [(90.0, 0.0), (-90.0, 10.0), (0.0, 180.0), (0.0, -180.0), (10.0, 1.0), (10.0, 1.0), (-34.0, 62.0), (34.0, -118.0), (1e17, 5.0),
+           (400.0, 1e9), (float("inf"), 1.0), (float("nan"), 1.0), (1e-170, 1e-170), (0.0, 0.0)]
+    s = [(9, "SAME", 9, 34.0, -118.0), (4, "SAME", 4, 34.0, -118.0), (7, "HIGH", 7, 10.0, 2.0), (3, "LOW", 3, 10.0, 0.0), (1, "NONE", 1, None, 0.0),
+         (None, "UNNUMBERED", 2, -10.0, 0.0), (2, "NOWHERE", 2, float("nan"), 0.0)]
+    points = spark.createDataFrame([(k, *place) for k, place in enumerate([*odd, (None, 1.0), (1.0, None)])], "id int, lat double, lon double")
+    for listed in (s, s[:2], s[:1] + s[-1:], s[-1:]):
+        listed = stations(spark, listed)
+        pairs = explode_station_distances(points, listed).groupBy("id").agg(F.min(F.struct("distance_km", "fid", "division")).alias("n"))
+        least = {r.id: str(tuple(r.n)) for r in pairs.collect()}
+        got = {r.id: r.nearest and str(tuple(r.nearest)) for r in with_nearest_station(points, listed).collect()}
+        assert got == least | {len(odd): None, len(odd) + 1: None}
+
+
 def test_radius_counts_include_empty_stations(spark):
     s = stations(spark, [(1, "ALPHA", 1, 34.0, -118.0), (2, "FAR", 2, 40.0, -100.0)])
     got = {r.fid: r.incident_count for r in distances.incidents_within_radius(reports(spark), s, 30.0).collect()}
