@@ -48,9 +48,9 @@ def emerging_hotspots(incidents: DataFrame, level: float = 0.05) -> DataFrame:
     """
     month = 12 * F.year("occurred_on") + F.month("occurred_on") - 1
     crimes = incidents.where(is_located() & F.col("occurred_on").isNotNull()).select(
-        "incident_id", "occurred_on", grid_cell("lat").alias("cell_lat"), grid_cell("lon").alias("cell_lon"), month.alias("month")
+        "incident_id", "occurred_on", grid_cell("lat").alias("cell_lat"), grid_cell("lon").alias("cell_lon")
     ).where("cell_lat is not null and cell_lon is not null").distinct()
-    counts = crimes.groupBy("cell_lat", "cell_lon", "month").agg(F.count("*").alias("n"))
+    counts = crimes.groupBy("cell_lat", "cell_lon", month.alias("month")).agg(F.count("*").alias("n"))
 
     around = F.sequence(F.lit(-1), F.lit(1))
     spread = counts.select("cell_lat", F.explode(around).alias("up"), "cell_lon", "month", "n").select("*", F.explode(around).alias("right"))
@@ -59,17 +59,17 @@ def emerging_hotspots(incidents: DataFrame, level: float = 0.05) -> DataFrame:
     )
     year = lambda window: window.orderBy("month").rangeBetween(-MONTHS_BEFORE, 0)
     blocks = blocks.withColumn("all", F.sum("observed").over(year(Window.partitionBy("cell_lat", "cell_lon")))).where("own")
-    city = counts.groupBy("month").agg(F.sum("n").alias("n"))
-    # One row a month, so the window without a key holds few.
-    city = city.select("month", (F.col("n") / F.sum("n").over(year(Window.partitionBy(F.lit(0))))).alias("share"))
+    # Cells are counted along with crimes: a count of its own would read and type every report again.
+    city = counts.groupBy("month").agg(F.sum("n").alias("n"), F.count("*").alias("cells"))
+    # One row a month, so the windows without a key hold few.
+    months = Window.partitionBy(F.lit(0))
+    city = city.select("month", (F.col("n") / F.sum("n").over(year(months))).alias("share"), F.sum("cells").over(months).alias("tests"))
 
     @F.pandas_udf("double")
     def tail(hits: pd.Series, trials: pd.Series, chance: pd.Series) -> pd.Series:
         return pd.Series(chance_of_at_least(hits.to_numpy(), trials.to_numpy(), chance.to_numpy()))
 
-    scored = blocks.join(city, "month").withColumn("p_value", tail("observed", "all", "share"))
-    tests = counts.agg(F.count("*").alias("tests"))
-    return scored.join(tests).select(
+    return blocks.join(city, "month").withColumn("p_value", tail("observed", "all", "share")).select(
         "cell_lat", "cell_lon", F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"), "observed",
         (F.col("all") * F.col("share")).alias("expected"), "p_value", (F.col("p_value") * F.col("tests") < level).alias("is_hotspot"),
     )

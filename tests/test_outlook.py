@@ -107,6 +107,20 @@ def test_planted_hotspots_are_found_and_even_data_has_none(spark):
     assert {r.month for r in found} == {dt.date(2021, 6, 1)} and (3405, -11806) in {(r.cell_lat, r.cell_lon) for r in found}
 
 
+def test_hotspots_read_reports_once_and_keep_to_known_places_and_days(spark, tmp_path):
+    # Made-up reports: without a number, repeated, and without a day or a place that lies in a cell.
+    june, july = dt.date(2021, 6, 9), dt.date(2021, 7, 1)
+    rows = [(None, june, 34.055, -118.055)] * 2 + [("", june, 34.055, -118.055), ("a", june, 34.055, -118.055), ("a", june, 34.065, -118.055)]
+    rows += [("a", july, 34.055, -118.055)] * 2 + [("b", None, 34.055, -118.055), ("b", june, 0.0, -118.055), ("b", june, None, -118.055), ("b", june, 1e11, 5.0)]
+    spark.createDataFrame(rows, "incident_id string, occurred_on date, lat double, lon double").write.parquet(f"{tmp_path}/reports")
+    # The chance of any month is at most 1, so the level tells how many cells and months were looked at.
+    for level, unlikely in ((3.0, False), (3.001, True)):
+        found = hotspots.emerging_hotspots(spark.read.parquet(f"{tmp_path}/reports"), level)
+        got = {(r.cell_lat, r.cell_lon, r.month.month): (r.observed, round(r.expected, 9), r.p_value, r.is_hotspot) for r in found.collect()}
+        assert got == {(3405, -11806, 6): (4, 4.0, 1.0, unlikely), (3406, -11806, 6): (4, 4.0, 1.0, unlikely), (3405, -11806, 7): (1, 1.0, pytest.approx(1 - 0.8**5), True)}
+        assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan") == 1
+
+
 def one_slip(a: str, b: str) -> bool:
     if len(a) == len(b):
         apart = [k for k in range(len(a)) if a[k] != b[k]]
