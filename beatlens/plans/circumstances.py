crime_circumstance_patterns: number the reports once and count them while writing

Symptom: over 2.6 million reports the job read 18,398,625 rows, seven times its input.
Evidence: the prefix trees released their input before the sets were grown, so reports were read and numbered again, and once more whenever the result was used again; a further pass only counted rows.
Fix: rows are counted while they are written, and their numbers are held on disk until the sets are written too.
Effect: at 1 GB of input CPU 727 -> 558 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.97 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2342 -> 2282 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 17.91 -> 11.80 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 600 -> 622 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.97 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,8 +9,9 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from beatlens.functions.labels import day_part, method_codes
@@ -45,16 +46,22 @@ def circumstance_patterns(incidents: DataFrame, least_share: float = 0.01, least
     named.append(F.concat(F.lit("period="), day_part("time_hhmm")))
     methods = F.transform(F.coalesce(method_codes("mocodes"), F.array().cast("array<string>")), lambda code: F.concat(F.lit("mo="), code))
     held = incidents.select(F.concat(F.array_compact(F.array(*named)), methods).alias("items"))
-    held = write_parquet(held, new_run_folder(incidents.sparkSession, "circumstances"))
-    total = held.count()
+    folder, written = new_run_folder(incidents.sparkSession, "circumstances"), Observation()
+    held = write_parquet(held.observe(written, F.count("*").alias("rows")), f"{folder}/held")
+    total = written.get["rows"]
     least = max(math.ceil(Fraction(str(least_share)) * total), least_rows, 1)
     # A row holds few circumstances and each of these has its share of all rows, so there are few.
     single = held.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq")).where(F.col("freq") >= least).collect()
     # Half a row less, so that rounding never asks for a row more.
     support = min((least - 0.5) / max(total, 1), 1.0)
-    # The trees' input is held in memory, where numbers take a fraction of the texts' room.
-    numbered = _numbered(held, [row["item"] for row in single])
-    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(numbered).freqItemsets.where((F.col("freq") >= least) & (F.size("items") > 1))
+    # The trees' input is held until the sets are written: they are grown only then, and would be grown from the texts again.
+    # It is held on disk, which leaves memory to the trees; numbers take a fraction of the texts' room.
+    numbered = _numbered(held, [row["item"] for row in single]).persist(StorageLevel.DISK_ONLY)
+    try:
+        frequent = FPGrowth(itemsCol="items", minSupport=support).fit(numbered).freqItemsets.where((F.col("freq") >= least) & (F.size("items") > 1))
+        frequent = write_parquet(frequent, f"{folder}/frequent")
+    finally:
+        numbered.unpersist()
     names, counts = (F.lit([row[name] for row in single]).cast(kind) for name, kind in (("item", "array<string>"), ("freq", "array<bigint>")))
     by_chance = F.aggregate("items", F.lit(1.0), lambda share, item: share * F.get(counts, item) / total)
     return frequent.select(

@@ -118,6 +118,17 @@ def test_patterns_equal_counting_every_set(spark):
     assert circumstances.circumstance_patterns(spark.createDataFrame([], CIRCUMSTANCES)).collect() == []
 
 
+def test_patterns_are_grown_once_and_leave_nothing_held(spark):
+    # Made-up rows: repeated, without any circumstance, and with empty texts.
+    rows = [("x", "bank", None, "F", None, None)] * 25 + [(None,) * 6] * 5 + [("", "", None, None, None, "")] * 20
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    found = circumstances.circumstance_patterns(spark.createDataFrame(rows, CIRCUMSTANCES))
+    # What is returned reads the written sets, so that using it twice doesn't grow them twice.
+    assert found.inputFiles() and spark.sparkContext._jsc.getPersistentRDDs().size() == held
+    pairs = {("crime=x", "premise=bank"), ("crime=x", "victim=F"), ("premise=bank", "victim=F"), ("crime=x", "premise=bank", "victim=F")}
+    assert {tuple(r.circumstances): r.incident_count for r in found.collect()} == dict.fromkeys(pairs, 25) | {("crime=", "premise="): 20}
+
+
 def test_patterns_grow_from_numbers_of_frequent_circumstances(spark):
     held = spark.createDataFrame([(["b", "x", "a"],), ([],), (["x"],), (["a"],)], "items array<string>").coalesce(1)
     assert [r["items"] for r in circumstances._numbered(held, ["a", "b"]).collect()] == [[1, 0], [], [], [0]]
